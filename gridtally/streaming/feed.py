@@ -1,0 +1,61 @@
+"""Replaying a stored table into a streaming folder, one arrival range at a time.
+
+A stored topic (or landing table) is replayed the way a broker would deliver
+it: rows are cut into consecutive ranges of an arrival-order column (the
+partition offset for topics, the processing batch for landed readings) and
+each range is appended to the folder as its own write, so a stream that
+runs after each append sees the data arrive in order, late rows included.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+class FolderFeed:
+    """Appends ``rows`` to ``folder`` in ``segments`` ranges of ``order_col``."""
+
+    def __init__(self, rows: DataFrame, folder: str, order_col: str, segments: int,
+                 partition_by: str | None = None):
+        self.rows = rows
+        self.folder = folder
+        self.partition_by = partition_by
+        self.segments = max(1, segments)
+        bounds = rows.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+        lo = 0 if bounds["lo"] is None else int(bounds["lo"])
+        hi = lo if bounds["hi"] is None else int(bounds["hi"])
+        width = (hi - lo + 1) / self.segments
+        position = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("int")
+        self.segment = F.least(F.greatest(position, F.lit(0)), F.lit(self.segments - 1))
+
+    def segment_rows(self, k: int) -> DataFrame:
+        return self.rows.where(self.segment == F.lit(k))
+
+    def append(self, k: int) -> None:
+        writer = self.segment_rows(k).write.mode("append")
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(self.folder)
+
+    def no_drop_delay_seconds(self, event_col: str = "ingest_ts") -> int:
+        """Smallest whole-second watermark delay that drops no row of this replay.
+
+        A row of range k is late if its event time is behind the largest
+        event time of the ranges before it by more than the delay.  Only one
+        row per range reaches the driver.
+        """
+        stats = (self.rows.groupBy(self.segment.alias("k"))
+                 .agg(F.min(F.unix_micros(event_col)).alias("lo"),
+                      F.max(F.unix_micros(event_col)).alias("hi"))
+                 .orderBy("k").collect())
+        worst, seen = 0, None
+        for row in stats:
+            if row["lo"] is None:
+                continue
+            if seen is not None:
+                worst = max(worst, seen - row["lo"])
+            seen = row["hi"] if seen is None else max(seen, row["hi"])
+        return int(math.ceil(worst / 1_000_000)) + 1
