@@ -1,0 +1,58 @@
+"""Plain SQL statements of what the batch jobs return, for cross-checking.
+
+They run on any SQL engine that has ``string_split``, ``regexp_full_match``,
+``arg_max ... FILTER`` and ``time_bucket`` over views named like the input
+tables, and state the results in the most direct way, without any of the
+jobs' scale measures.
+"""
+
+# The two prices: last 'standard' row and last other row by seq, 0.0 if none.
+TARIFF_PRICES_SQL = """
+SELECT coalesce(arg_max(CAST(price AS DOUBLE), seq) FILTER (WHERE teriff_type = 'standard'), 0.0)
+         AS standard_price,
+       coalesce(arg_max(CAST(price AS DOUBLE), seq) FILTER (WHERE teriff_type <> 'standard'), 0.0)
+         AS other_price
+FROM tariffs
+"""
+
+# Landed readings with all five fields, priced.
+PRICED_LANDED_SQL = f"""
+SELECT r.*, r.meter_usage * CASE WHEN r.tariff = 'standard' THEN p.standard_price
+                                 ELSE p.other_price END AS u_price
+FROM meter_readings r CROSS JOIN ({TARIFF_PRICES_SQL}) p
+WHERE r.meter_id IS NOT NULL AND r.tariff IS NOT NULL AND r."timestamp" IS NOT NULL
+  AND r.meter_usage IS NOT NULL AND r.zip_code IS NOT NULL
+"""
+
+# Every valid landed reading compared with its (batch_id, zip_code) average.
+LANDED_RESULTS_SQL = f"""
+SELECT *, CASE WHEN u_price > avg_price THEN 'Y' ELSE 'N' END AS exceed_status
+FROM (SELECT *, avg(u_price) OVER (PARTITION BY batch_id, zip_code) AS avg_price
+      FROM ({PRICED_LANDED_SQL}) priced) compared
+"""
+
+# Parsed topic messages: typed fields, the standard mark and the message's
+# 5-second ingestion interval.  Invalid messages give no row.
+PARSED_MESSAGES_SQL = """
+SELECT seq, ingest_ts, time_bucket(INTERVAL 5 SECOND, ingest_ts) AS window_start,
+       meter_id, tariff, "timestamp", meter_usage, zip_code, list_contains(f, 'standard') AS is_standard
+FROM (SELECT seq, ingest_ts, f,
+        CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS meter_id,
+        f[2] AS tariff, f[3] AS "timestamp",
+        CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END AS meter_usage,
+        CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END AS zip_code
+      FROM (SELECT seq, ingest_ts, string_split(value, ',') AS f
+            FROM topic_messages WHERE value IS NOT NULL) s
+      WHERE len(f) >= 5) t
+WHERE meter_id IS NOT NULL AND meter_usage IS NOT NULL AND zip_code IS NOT NULL
+"""
+
+# Parsed messages compared with the average of their (5-second interval, zip).
+WINDOWED_MESSAGE_RESULTS_SQL = f"""
+SELECT seq, window_start, meter_id, tariff, "timestamp", meter_usage, zip_code, u_price, avg_price,
+       CASE WHEN u_price > avg_price THEN 'Y' ELSE 'N' END AS exceed_status
+FROM (SELECT *, avg(u_price) OVER (PARTITION BY window_start, zip_code) AS avg_price
+      FROM (SELECT m.*, m.meter_usage * CASE WHEN m.is_standard THEN p.standard_price
+                                             ELSE p.other_price END AS u_price
+            FROM ({PARSED_MESSAGES_SQL}) m CROSS JOIN ({TARIFF_PRICES_SQL}) p) priced) compared
+"""

@@ -2,73 +2,290 @@
 
 Each job replays its input table into a streaming folder in arrival order
 (partition offsets for topics, processing batches for landed readings), runs
-the Structured Streaming query after every appended range on one
-checkpoint, ends the bounded input so every window closes, and returns what
-its sinks stored.
+the Structured Streaming query after every appended range on one checkpoint
+(so every range boundary is a stop and a resume), ends the bounded input so
+every window closes, and returns what its sinks stored.
+
+The watermark delay of a replay is the smallest that drops no row of it,
+computed from the ranges; ``usage_status_late_drop`` uses a short one on
+purpose.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from gridtally.operators.tariffs import resolve_prices
+from gridtally.operators.readings import valid_landed
+from gridtally.operators.tariffs import resolve_prices, with_cost
+from gridtally.schemas import LANDED_READING
+from gridtally.sinks.text import read_text_lines, write_raw_lines
 from gridtally.sinks.wide_column import write_version
-from gridtally.sources.topics import STORED_SCHEMA
+from gridtally.sources.topics import STORED_SCHEMA, stream_topics, topic_names
+from gridtally.streaming.aggregates import WindowedAggregate
 from gridtally.streaming.feed import FolderFeed
-from gridtally.streaming.usage_status import JobFolders, WindowedUsageStatus
+from gridtally.streaming.runs import rows_dropped_late, run_available
+from gridtally.streaming.usage_status import (JobFolders, WindowedUsageStatus, priced_messages)
+from gridtally.streaming.windows import window_averages, with_window
 from gridtally.tables import read_table
 from gridtally.workspace import new_run_dir
 
 # Ranges each replay is cut into; every range is one run of the stream.
 REPLAY_SEGMENTS = 4
+# Watermark delay of the late-drop job.
+SHORT_DELAY = "1 second"
+# Topics the tail and the union subscribe to (repeated names count once).
+TAIL_TOPICS = "meter-raw,meter-east,meter-raw,meter-west"
+UNION_TOPICS = "meter-east,meter-west,meter-east"
+SOURCE_TOPIC = "meter-raw"
 
 WINDOWED_COLUMNS = ["seq", "window_start", "meter_id", "tariff", "timestamp", "meter_usage",
                     "zip_code", "u_price", "avg_price", "exceed_status"]
+TOPIC_SCHEMA = T.StructType([*STORED_SCHEMA.fields, T.StructField("topic", T.StringType())])
 
 
-def topic_feed(spark: SparkSession, tables_dir: str, folders: JobFolders,
+def topic_feed(spark: SparkSession, tables_dir: str, root: str,
                segments: int = REPLAY_SEGMENTS) -> FolderFeed:
+    """Topic messages replayed into ``root`` in offset ranges, one folder per topic."""
     messages = read_table(spark, tables_dir, "topic_messages")
-    return FolderFeed(messages, folders.topics, "kafka_offset", segments, partition_by="topic")
+    return FolderFeed(messages, root, "kafka_offset", segments, partition_by="topic")
+
 
+def landed_feed(spark: SparkSession, tables_dir: str, folder: str,
+                segments: int = REPLAY_SEGMENTS) -> FolderFeed:
+    """Landed readings replayed into ``folder`` in ranges of their processing batch."""
+    readings = read_table(spark, tables_dir, "meter_readings")
+    return FolderFeed(readings, folder, "batch_id", segments)
 
-def message_stream(spark: SparkSession, folders: JobFolders):
-    """All topics of the replayed topic root, as one stream."""
-    def source() -> DataFrame:
-        schema = STORED_SCHEMA.add("topic", "string")
-        return spark.readStream.schema(schema).parquet(folders.topics)
-    return source
 
+def all_topics_stream(spark: SparkSession, root: str):
+    return lambda: spark.readStream.schema(TOPIC_SCHEMA).parquet(root)
 
-def landed_stream(spark: SparkSession, folders: JobFolders, schema):
-    def source() -> DataFrame:
-        return spark.readStream.schema(schema).parquet(folders.landing)
-    return source
 
+def landed_stream(spark: SparkSession, folder: str):
+    return lambda: spark.readStream.schema(LANDED_READING).parquet(folder)
 
-def replay(job: WindowedUsageStatus, feed: FolderFeed, stop_after: int | None = None) -> None:
-    """Append each range and run the job; ``stop_after`` stops and restarts mid-way."""
-    for k in range(feed.segments):
+
+def replay(job, feed: FolderFeed, first: int = 0, last: int | None = None,
+           finish: bool = True) -> None:
+    """Append ranges ``first..last-1`` running the job after each; then end the input."""
+    last = feed.segments if last is None else last
+    for k in range(first, last):
         feed.append(k)
         job.run()
-    job.finish()
+    if finish:
+        job.finish()
+
+
+def _windowed_job(spark: SparkSession, tables_dir: str, run: JobFolders, kind: str,
+                  label: str, delay: str | None = None, stores: bool = True):
+    prices = resolve_prices(read_table(spark, tables_dir, "tariffs"))
+    if kind == "messages":
+        feed = topic_feed(spark, tables_dir, run.topics)
+        source = all_topics_stream(spark, run.topics)
+    else:
+        feed = landed_feed(spark, tables_dir, run.landing)
+        source = landed_stream(spark, run.landing)
+    delay = delay or f"{feed.no_drop_delay_seconds()} seconds"
+    version = write_version(read_table(spark, tables_dir, "status_cells")) if stores else 0
+    job = WindowedUsageStatus(spark, run, source, kind, prices, delay, label=label,
+                              write_version=version, stores=stores)
+    return job, feed
 
 
-def windowed_usage_status(spark: SparkSession, tables_dir: str, label: str = "window_start",
-                          segments: int = REPLAY_SEGMENTS) -> DataFrame:
+def usage_status_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windowed main job over the topic, stored to every sink; returns the stored results."""
     run = JobFolders(new_run_dir(spark, "usage_status_windowed"))
+    job, feed = _windowed_job(spark, tables_dir, run, "messages", "window_start")
+    replay(job, feed)
+    return job.results().select(*WINDOWED_COLUMNS)
+
+
+def usage_status_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main job: each message's arrival batch is the 5-second interval of its ingestion.
+
+    Readings are priced, compared with their zip's average in the same batch,
+    flagged, and stored as documents, cells and text; invalid messages are
+    quarantined and empty micro-batches write nothing.
+    """
+    run = JobFolders(new_run_dir(spark, "usage_status_batch"))
+    job, feed = _windowed_job(spark, tables_dir, run, "messages", "batch_start")
+    replay(job, feed)
+    cols = ["batch_start" if c == "window_start" else c for c in WINDOWED_COLUMNS]
+    return job.results().select(*cols)
+
+
+def usage_status_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The windowed job stopped half-way through the topic and restarted on its checkpoint.
+
+    The second run is a new job instance, as after a process restart; the
+    stored output equals one uninterrupted run.
+    """
+    run = JobFolders(new_run_dir(spark, "usage_status_resume"))
+    first, feed = _windowed_job(spark, tables_dir, run, "messages", "window_start")
+    half = feed.segments // 2
+    replay(first, feed, 0, half, finish=False)
+    second = WindowedUsageStatus(spark, run, first.source, "messages", first.prices, first.delay,
+                                 write_version=first.write_version)
+    replay(second, feed, half, feed.segments)
+    return second.results().select(*WINDOWED_COLUMNS)
+
+
+def usage_status_windowed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windowed main job over landed readings, streamed in processing order."""
+    run = JobFolders(new_run_dir(spark, "usage_status_windowed_readings"))
+    job, feed = _windowed_job(spark, tables_dir, run, "landed", "window_start", stores=False)
+    replay(job, feed)
+    return job.results().select(*WINDOWED_COLUMNS)
+
+
+def join_window_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed reading joined to its zip's average in its 5-second window."""
+    run = JobFolders(new_run_dir(spark, "join_window_average"))
+    job, feed = _windowed_job(spark, tables_dir, run, "landed", "window_start", stores=False)
+    replay(job, feed)
+    return job.results().select("seq", "window_start", "zip_code", "u_price", "avg_price")
+
+
+def usage_status_late_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The windowed job with a short watermark delay: how many readings it dropped as late.
+
+    One row: the delay, valid readings read, result rows stored, readings
+    dropped (read but never stored), and the stateful operators' own count
+    of late rows dropped (each operator counts a row it drops).
+    """
+    run = JobFolders(new_run_dir(spark, "usage_status_late_drop"))
+    job, feed = _windowed_job(spark, tables_dir, run, "messages", "window_start",
+                              delay=SHORT_DELAY, stores=False)
+    replay(job, feed)
+    prices = job.prices
+    valid_in = priced_messages(read_table(spark, tables_dir, "topic_messages"), prices).count()
+    stored = job.results().count()
+    return spark.createDataFrame(
+        [(SHORT_DELAY, valid_in, stored, valid_in - stored, rows_dropped_late(job.progress))],
+        "watermark_delay string, readings_in bigint, readings_out bigint, "
+        "dropped_late bigint, operator_late_drops bigint")
+
+
+def _landed_aggregate(spark: SparkSession, tables_dir: str, job_name: str, build,
+                      split: bool = False) -> DataFrame:
+    root = new_run_dir(spark, job_name)
+    feed = landed_feed(spark, tables_dir, f"{root}/landing")
+    delay = f"{feed.no_drop_delay_seconds()} seconds"
+    source = landed_stream(spark, f"{root}/landing")
+    job = WindowedAggregate(spark, root, source, build, delay)
+    if split:
+        half = feed.segments // 2
+        replay(job, feed, 0, half, finish=False)
+        job = WindowedAggregate(spark, root, source, build, delay)
+        replay(job, feed, half, feed.segments)
+    else:
+        replay(job, feed)
+    return job.rows()
+
+
+def _zip_window_averages(prices):
+    def build(stream: DataFrame) -> DataFrame:
+        priced = with_cost(valid_landed(stream), prices)
+        averages = window_averages(with_window(priced), ["zip_code"])
+        return averages.select(F.col("window.start").alias("window_start"), "zip_code",
+                               "readings", "avg_price")
+    return build
+
+
+def agg_zip_average_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings and mean cost per zip code and 5-second ingestion window, as windows close."""
+    prices = resolve_prices(read_table(spark, tables_dir, "tariffs"))
+    return _landed_aggregate(spark, tables_dir, "agg_zip_average_window",
+                             _zip_window_averages(prices))
+
+
+def stream_checkpoint_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window averages from two runs on one checkpoint, stopped inside open windows."""
     prices = resolve_prices(read_table(spark, tables_dir, "tariffs"))
-    feed = topic_feed(spark, tables_dir, run, segments)
+    return _landed_aggregate(spark, tables_dir, "stream_checkpoint_resume",
+                             _zip_window_averages(prices), split=True)
+
+
+def stream_tumbling_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed readings per half-open, epoch-aligned 5-second ingestion window."""
+    def build(stream: DataFrame) -> DataFrame:
+        counts = with_window(stream).groupBy("window").agg(F.count(F.lit(1)).alias("readings"))
+        return counts.select(F.col("window.start").alias("window_start"),
+                             F.col("window.end").alias("window_end"), "readings")
+    return _landed_aggregate(spark, tables_dir, "stream_tumbling_window", build)
+
+
+def stream_micro_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and seq range of each non-empty 5-second arrival batch of the topic stream."""
+    root = new_run_dir(spark, "stream_micro_batch")
+    feed = topic_feed(spark, tables_dir, f"{root}/topics")
     delay = f"{feed.no_drop_delay_seconds()} seconds"
-    stored = read_table(spark, tables_dir, "status_cells")
-    job = WindowedUsageStatus(spark, run, message_stream(spark, run), "messages", prices, delay,
-                              label=label, write_version=write_version(stored))
+
+    def build(stream: DataFrame) -> DataFrame:
+        batches = with_window(stream).groupBy("window").agg(
+            F.count(F.lit(1)).alias("messages"), F.min("seq").alias("min_seq"),
+            F.max("seq").alias("max_seq"))
+        return batches.select(F.col("window.start").alias("batch_start"), "messages",
+                              "min_seq", "max_seq")
+
+    job = WindowedAggregate(spark, root, all_topics_stream(spark, f"{root}/topics"), build, delay)
     replay(job, feed)
-    cols = [label if c == "window_start" else c for c in WINDOWED_COLUMNS]
-    return job.results().select(*cols)
+    return job.rows()
 
 
-def usage_status_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Windowed main job over the topic: flags per zip and 5-second ingestion window."""
-    return windowed_usage_status(spark, tables_dir)
+class _StatelessReplay:
+    """A stateless stream appended to a Parquet folder after each range."""
+
+    def __init__(self, stream, root: str):
+        self.stream, self.root = stream, root
+
+    def run(self) -> None:
+        run_available(self.stream(), f"{self.root}/checkpoint", path=f"{self.root}/output")
+
+    def finish(self) -> None:
+        pass
+
+
+def stream_topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message of one topic as (seq, value), offsets kept in a checkpoint."""
+    root = new_run_dir(spark, "stream_topic_source")
+    feed = topic_feed(spark, tables_dir, f"{root}/topics")
+    job = _StatelessReplay(lambda: stream_topics(spark, f"{root}/topics", SOURCE_TOPIC)
+                           .select("seq", F.col("value").cast("string").alias("value")), root)
+    replay(job, feed)
+    return spark.read.parquet(f"{root}/output")
+
+
+def stream_multi_topic_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages of a comma-separated topic list merged into one stream (UNION ALL)."""
+    root = new_run_dir(spark, "stream_multi_topic_union")
+    feed = topic_feed(spark, tables_dir, f"{root}/topics")
+    job = _StatelessReplay(lambda: stream_topics(spark, f"{root}/topics", UNION_TOPICS)
+                           .select("topic", "seq", "value"), root)
+    replay(job, feed)
+    return spark.read.parquet(f"{root}/output")
+
+
+def topic_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw message of several topics printed as text, micro-batch by micro-batch."""
+    root = new_run_dir(spark, "topic_tail")
+    feed = topic_feed(spark, tables_dir, f"{root}/topics")
+
+    def print_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.where(F.col("value").isNotNull()).select(F.col("value").alias("line"))
+        if lines.isEmpty():
+            return
+        write_raw_lines(lines.withColumn("batch_id", F.lit(batch_id)), f"{root}/text")
+
+    class Tail:
+        def run(self) -> None:
+            run_available(stream_topics(spark, f"{root}/topics", topic_names(TAIL_TOPICS)),
+                          f"{root}/checkpoint", sink=print_batch)
+
+        def finish(self) -> None:
+            pass
+
+    replay(Tail(), feed)
+    return read_text_lines(spark, f"{root}/text").select("line")
