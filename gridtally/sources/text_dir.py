@@ -1,10 +1,11 @@
 """Every line of every regular file directly inside a directory.
 
-Spark's file listing leaves out names starting with ``_`` or ``.``; this
-reader lists the directory itself (metadata only, on the driver) and hands
-Spark the explicit file paths, so hidden files are read too, while
-subdirectories are never entered.  Files that cannot be read are skipped and
-logged by Spark (``ignoreCorruptFiles``).
+The directory itself is listed on the driver (metadata only) and
+subdirectories are never entered.  Regular files go to Spark's splittable
+text scan.  Spark's file index leaves out names starting with ``_`` or
+``.`` even when they are named explicitly, so those hidden files are read
+by a small Arrow-batched task each, a file per task.  Files that cannot be
+read are skipped and logged (``ignoreCorruptFiles`` for the scan).
 """
 
 from __future__ import annotations
@@ -19,6 +20,11 @@ from gridtally.functions.parsing import strip_line_ending
 LOG = logging.getLogger(__name__)
 
 
+def is_hidden(path: str) -> bool:
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
 def list_regular_files(spark: SparkSession, directory: str) -> list[str]:
     """Paths of the regular files directly in ``directory``; raises if it is missing."""
     jvm = spark.sparkContext._jvm
@@ -30,15 +36,59 @@ def list_regular_files(spark: SparkSession, directory: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(path) if s.isFile())
 
 
+def _local_uri(path: str) -> str:
+    return "file://" + path[len("file:"):] if path.startswith("file:/") and \
+        not path.startswith("file:///") else path
+
+
+def _split_lines(text: str) -> list[str]:
+    lines = text.split("\n")
+    if text.endswith("\n"):
+        lines.pop()
+    return [line[:-1] if line.endswith("\r") else line for line in lines]
+
+
+def _read_whole_files(batches):
+    import pandas as pd
+    import pyarrow.fs as pafs
+
+    for batch in batches:
+        paths, values = [], []
+        for path in batch["file_path"]:
+            try:
+                fs, inner = pafs.FileSystem.from_uri(path)
+                with fs.open_input_stream(inner) as f:
+                    text = f.read().decode("utf-8", errors="replace")
+            except OSError as err:
+                LOG.warning("skipping unreadable file %s: %s", path, err)
+                continue
+            for line in _split_lines(text):
+                paths.append(path)
+                values.append(line)
+        yield pd.DataFrame({"file_path": paths, "value": values}, dtype=object)
+
+
 def read_text_dir(spark: SparkSession, directory: str) -> DataFrame:
     """Rows ``(file_path, value)``, one per line of each regular file in ``directory``.
 
     Lines split at ``\\n`` only and a carriage return ending a line is removed;
-    nothing is trimmed.  The read is split across tasks like any text scan.
+    nothing is trimmed.  ``file_path`` is the file's URI.
     """
-    files = list_regular_files(spark, directory)
-    if not files:
-        return spark.createDataFrame([], "file_path string, value string")
-    raw = spark.read.option("ignoreCorruptFiles", "true").option("lineSep", "\n").text(files)
-    return raw.select(F.col("_metadata.file_path").alias("file_path"),
-                      strip_line_ending(F.col("value")).alias("value"))
+    files = [_local_uri(p) for p in list_regular_files(spark, directory)]
+    schema = "file_path string, value string"
+    parts = []
+    visible = [p for p in files if not is_hidden(p)]
+    hidden = [p for p in files if is_hidden(p)]
+    if visible:
+        raw = spark.read.option("ignoreCorruptFiles", "true").option("lineSep", "\n").text(visible)
+        parts.append(raw.select(F.col("_metadata.file_path").alias("file_path"),
+                                strip_line_ending(F.col("value")).alias("value")))
+    if hidden:
+        names = spark.createDataFrame([(p,) for p in hidden], "file_path string")
+        parts.append(names.repartition(len(hidden)).mapInPandas(_read_whole_files, schema))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
+    return out
