@@ -277,7 +277,8 @@ def topic_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
         lines = batch.where(F.col("value").isNotNull()).select(F.col("value").alias("line"))
         if lines.isEmpty():
             return
-        write_raw_lines(lines.withColumn("batch_id", F.lit(batch_id)), f"{root}/text")
+        write_raw_lines(lines.withColumn("batch_id", F.lit(batch_id)), f"{root}/text",
+                        only_batch=batch_id)
 
     class Tail:
         def run(self) -> None:

@@ -5,6 +5,8 @@ single field ``meter_data``.  Documents are never merged: repeated results
 stay repeated.  A replayed batch rewrites only its own folder.
 """
 
+from __future__ import annotations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,11 @@ from gridtally.operators.exports import documents
 from gridtally.sinks.files import replace_partitions
 
 
-def append_documents(results: DataFrame, store: str, batch_col: str = "batch_id") -> None:
+def append_documents(results: DataFrame, store: str, batch_col: str = "batch_id",
+                     only_batch: int | None = None) -> None:
+    """Add one document per result row; ``only_batch`` when all rows share one batch id."""
     docs = documents(results, F.col(batch_col).alias("batch_id"))
-    replace_partitions(docs, store, "batch_id", fmt="text")
+    replace_partitions(docs, store, "batch_id", fmt="text", only_value=only_batch)
 
 
 def read_documents(spark: SparkSession, store: str) -> DataFrame:

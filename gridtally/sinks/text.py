@@ -1,5 +1,7 @@
 """Console-style text output: one ``MeterReading(...)`` line per result row."""
 
+from __future__ import annotations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +9,17 @@ from gridtally.operators.exports import text_lines
 from gridtally.sinks.files import replace_partitions
 
 
-def write_text_lines(results: DataFrame, folder: str, batch_col: str = "batch_id") -> None:
+def write_text_lines(results: DataFrame, folder: str, batch_col: str = "batch_id",
+                     only_batch: int | None = None) -> None:
     lines = text_lines(results, F.col(batch_col).alias("batch_id"))
-    replace_partitions(lines, folder, "batch_id", fmt="text")
+    replace_partitions(lines, folder, "batch_id", fmt="text", only_value=only_batch)
 
 
-def write_raw_lines(lines: DataFrame, folder: str, batch_col: str = "batch_id") -> None:
+def write_raw_lines(lines: DataFrame, folder: str, batch_col: str = "batch_id",
+                    only_batch: int | None = None) -> None:
     """Write a ``line`` column unchanged, one folder per batch."""
     replace_partitions(lines.select(F.col(batch_col).alias("batch_id"), "line"),
-                       folder, "batch_id", fmt="text")
+                       folder, "batch_id", fmt="text", only_value=only_batch)
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:

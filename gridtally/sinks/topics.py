@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from gridtally.sinks.files import folder_exists
 from gridtally.sources.topics import STORED_SCHEMA, topic_folder
 
 
@@ -34,10 +35,7 @@ def publish(lines: DataFrame, root: str, topic: str, value: str = "value") -> in
 
 
 def _next_offset(spark, folder: str) -> int:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    if not folder_exists(spark, folder):
         return 0
     row = spark.read.schema(STORED_SCHEMA).parquet(folder).agg(F.max("kafka_offset")).first()
     return 0 if row[0] is None else int(row[0]) + 1

@@ -30,7 +30,7 @@ def upsert_results(results: DataFrame, writes: str, write_id: int, version: int)
     winners = latest_result_per_key(with_row_key(results))
     cells = wide_column_cells(winners).withColumn("version", F.lit(version).cast("bigint"))
     replace_partitions(cells.withColumn("write_id", F.lit(write_id).cast("bigint")),
-                       writes, "write_id")
+                       writes, "write_id", only_value=write_id)
 
 
 def write_version(stored: DataFrame | None) -> int:

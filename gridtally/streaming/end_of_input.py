@@ -17,6 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from gridtally.sinks.files import folder_exists
+
 # Event time of the heartbeat: far beyond any real reading, with room for
 # window arithmetic below the largest timestamp.
 END_OF_TIME = dt.datetime(9999, 1, 1)
@@ -42,7 +44,8 @@ def write_heartbeat(spark: SparkSession, folder: str, schema: T.StructType,
 
 def open_control(spark: SparkSession, folder: str, schema: T.StructType) -> None:
     """Create the control folder, empty, so its stream can start before any heartbeat."""
-    spark.createDataFrame([], schema).write.mode("append").parquet(folder)
+    if not folder_exists(spark, folder):
+        spark.createDataFrame([], schema).write.mode("append").parquet(folder)
 
 
 def with_control(stream: DataFrame, spark: SparkSession, folder: str) -> DataFrame:

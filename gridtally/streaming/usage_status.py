@@ -21,6 +21,7 @@ from gridtally.operators.readings import (landed_missing_reason, parse_lines, re
 from gridtally.operators.tariffs import with_cost
 from gridtally.schemas import READING_FIELDS
 from gridtally.sinks.documents import append_documents
+from gridtally.sinks.files import replace_partitions
 from gridtally.sinks.text import write_text_lines
 from gridtally.sinks.wide_column import upsert_results
 from gridtally.streaming.end_of_input import with_control, write_heartbeat
@@ -106,17 +107,17 @@ class WindowedUsageStatus:
             "avg_price", above_average(F.col("u_price"), F.col("avg_price")).alias("exceed_status"))
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        """Store one micro-batch once in every sink; a replay rewrites the same folders."""
         batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
         try:
-            from gridtally.sinks.files import replace_partitions
-            replace_partitions(batch, self.folders.results, "batch_id")
+            if batch.isEmpty():
+                return
+            replace_partitions(batch, self.folders.results, "batch_id", only_value=batch_id)
             if self.stores:
-                append_documents(batch, self.folders.documents)
-                write_text_lines(batch, self.folders.text)
-                upsert_results(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                               self.folders.cells, batch_id, self.write_version + batch_id)
+                append_documents(batch, self.folders.documents, only_batch=batch_id)
+                write_text_lines(batch, self.folders.text, only_batch=batch_id)
+                upsert_results(batch, self.folders.cells, batch_id,
+                               self.write_version + batch_id)
         finally:
             batch.unpersist()
 
