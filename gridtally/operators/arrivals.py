@@ -31,11 +31,15 @@ def window_start(ts: F.Column, seconds: int = 5) -> F.Column:
 def with_lateness(messages: DataFrame, offset_block: int = OFFSET_BLOCK) -> DataFrame:
     """One row per distinct seq, with ``late_by_us`` (0 when not late).
 
-    Copies of a message share its seq and are collapsed first.
+    Copies of a message are identical rows, so they collapse with a plain
+    distinct.  Rows are hash-partitioned once by offset block; the distinct
+    and the in-block running maximum both reuse that partitioning, so the
+    messages are shuffled only once.
     """
-    distinct = messages.dropDuplicates(["seq"])
-    blocked = distinct.withColumn("_block", F.floor(F.col("kafka_offset") / F.lit(offset_block)))
     block_key = PARTITION + ["_block"]
+    blocked = (messages.select("seq", *PARTITION, "kafka_offset", "ingest_ts")
+               .withColumn("_block", F.floor(F.col("kafka_offset") / F.lit(offset_block))))
+    blocked = blocked.repartition(*block_key).distinct()
     in_block = Window.partitionBy(*block_key).orderBy("kafka_offset").rowsBetween(
         Window.unboundedPreceding, -1)
     # Copies are gone, and one (topic, partition, offset) is one message, so

@@ -1,5 +1,7 @@
 """Turning raw lines and landed rows into valid readings, and setting the rest aside."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +47,8 @@ def landed_missing_reason(readings: DataFrame) -> DataFrame:
 
 def valid_landed(readings: DataFrame) -> DataFrame:
     """Landed readings with all five fields present, marked standard or not."""
-    complete = readings.dropna(subset=READING_FIELDS)
+    present = [F.col(c).isNotNull() for c in READING_FIELDS]
+    complete = readings.where(reduce(lambda a, b: a & b, present))
     return complete.withColumn("is_standard", F.col("tariff") == F.lit("standard"))
 
 
