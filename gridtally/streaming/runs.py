@@ -11,13 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 def run_available(stream: DataFrame, checkpoint: str,
                   sink: Callable[[DataFrame, int], None] | None = None,
                   path: str | None = None, output_mode: str = "append",
-                  name: str | None = None) -> list[dict]:
+                  name: str | None = None, state_partitions: int | None = None) -> list[dict]:
     """Process everything that has arrived, then stop; returns the progress reports.
 
     Offsets, watermark and state live in ``checkpoint``, so a later call on
     the same checkpoint resumes where this one stopped.  ``sink`` is a
     ``foreachBatch`` function; otherwise rows are appended as Parquet under
     ``path``.
+
+    ``state_partitions`` fixes how many partitions the query's stateful
+    operators use; it is recorded in the checkpoint on the first run and
+    kept on every restart.  The default is one per core of the cluster
+    (``defaultParallelism``), which grows with the cluster instead of
+    following the session's batch shuffle setting.
     """
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
@@ -28,7 +34,15 @@ def run_available(stream: DataFrame, checkpoint: str,
         writer = writer.foreachBatch(sink)
     else:
         writer = writer.format("parquet").option("path", path)
-    query: StreamingQuery = writer.start()
+    spark = stream.sparkSession
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    # The query clones the session's settings when it starts.
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        query: StreamingQuery = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -122,8 +122,12 @@ class WindowedUsageStatus:
             batch.unpersist()
 
     def run(self) -> None:
+        """Price, compare and store everything that has arrived."""
         self.progress += run_available(self.results_stream(), self.folders.checkpoint,
-                                       sink=self._write_batch, name=None)
+                                       sink=self._write_batch)
+
+    def set_aside_invalid(self) -> None:
+        """Quarantine invalid input that has arrived (a stateless stream of its own)."""
         run_available(self._rejected(), self.folders.quarantine_checkpoint,
                       path=self.folders.quarantine)
 
@@ -131,6 +135,7 @@ class WindowedUsageStatus:
         """End of a bounded input: close every open window and flush it."""
         write_heartbeat(self.spark, self.folders.control, self._priced().schema)
         self.run()
+        self.set_aside_invalid()
 
     def results(self) -> DataFrame:
         return self.spark.read.parquet(self.folders.results)
