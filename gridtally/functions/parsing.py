@@ -31,31 +31,56 @@ def ascii_int(text: Column) -> Column:
     return F.when(text.rlike(INT_TEXT), text.try_cast("int"))
 
 
+# Shape of a valid line: integer, two comma-free fields, integer, integer,
+# then a comma or the end.  Fields 2 and 3 cannot hold a comma because the
+# line splits at every comma.
+LINE_SHAPE = r"\A[+-]?[0-9]+,[^,]*,[^,]*,[+-]?[0-9]+,[+-]?[0-9]+(,|\z)"
+
+# A field equal to the standard word, anywhere in the line.
+STANDARD_FIELD = r"(\A|,)standard(,|\z)"
+
+
+def field(value: Column, n: int) -> Column:
+    """The ``n``-th comma-separated field (1-based) of a line with at least ``n`` fields."""
+    return F.substring_index(F.substring_index(value, ",", n), ",", -1)
+
+
 def parsed_line(value: Column) -> Column:
-    """A struct with the typed fields, ``is_standard`` and a reject ``reason``.
+    """A struct with the typed fields, ``is_standard`` and ``valid``.
 
-    ``reason`` is null for a valid line.
+    Validity is one anchored pattern plus three range-checked casts, so the
+    line is scanned a handful of times however often the plan refers to it;
+    the fields of a valid line are cut out with plain substring search.
     """
-    fields = split_fields(value)
-    meter_id = ascii_int(F.get(fields, 0))
-    meter_usage = ascii_int(F.get(fields, 3))
-    zip_code = ascii_int(F.get(fields, 4))
-    reason = (F.when(value.isNull(), F.lit("null"))
-              .when(F.size(fields) < 5, F.lit("too_few_fields"))
-              .when(meter_id.isNull(), F.lit("bad_meter_id"))
-              .when(meter_usage.isNull(), F.lit("bad_usage"))
-              .when(zip_code.isNull(), F.lit("bad_zip")))
+    meter_id = field(value, 1).try_cast("int")
+    meter_usage = field(value, 4).try_cast("int")
+    zip_code = field(value, 5).try_cast("int")
+    valid = (F.coalesce(value.rlike(LINE_SHAPE), F.lit(False))
+             & meter_id.isNotNull() & meter_usage.isNotNull() & zip_code.isNotNull())
     return F.struct(
         meter_id.alias("meter_id"),
-        F.get(fields, 1).alias("tariff"),
-        F.get(fields, 2).alias("timestamp"),
+        field(value, 2).alias("tariff"),
+        field(value, 3).alias("timestamp"),
         meter_usage.alias("meter_usage"),
         zip_code.alias("zip_code"),
-        F.array_contains(fields, STANDARD).alias("is_standard"),
-        reason.alias("reason"),
+        F.coalesce(value.rlike(STANDARD_FIELD), F.lit(False)).alias("is_standard"),
+        valid.alias("valid"),
     )
 
 
+def reject_reason(value: Column) -> Column:
+    """The first check a line fails, in order, or null when it is a valid reading."""
+    fields = split_fields(value)
+    meter_id = ascii_int(F.get(fields, 0))
+    meter_usage = ascii_int(F.get(fields, 3))
+    zip_code = ascii_int(F.get(fields, 4))
+    return (F.when(value.isNull(), F.lit("null"))
+            .when(F.size(fields) < 5, F.lit("too_few_fields"))
+            .when(meter_id.isNull(), F.lit("bad_meter_id"))
+            .when(meter_usage.isNull(), F.lit("bad_usage"))
+            .when(zip_code.isNull(), F.lit("bad_zip")))
+
+
 def strip_line_ending(value: Column) -> Column:
     """Remove one carriage return that ends a line read from a file."""
     return F.regexp_replace(value, r"\r\z", "")

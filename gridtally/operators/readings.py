@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.parsing import first_missing_field, parsed_line
+from gridtally.functions.parsing import first_missing_field, parsed_line, reject_reason
 from gridtally.schemas import READING_FIELDS
 
 
@@ -13,20 +13,22 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add the parsed fields of ``value`` to every row.
 
     Adds ``meter_id``, ``tariff``, ``timestamp``, ``meter_usage``,
-    ``zip_code``, ``is_standard`` and ``reason`` (null when the line is valid).
-    Rows are neither dropped nor multiplied.
+    ``zip_code``, ``is_standard`` and ``valid``; the fields are meaningful
+    only for valid lines.  Rows are neither dropped nor multiplied.
     """
     parsed = lines.withColumn("_parsed", parsed_line(F.col(value)))
     kept = [c for c in lines.columns if c not in READING_FIELDS]
     return parsed.select(*kept, "_parsed.*")
 
 
-def valid_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).drop("reason")
+def valid_lines(parsed: DataFrame, value: str = "value") -> DataFrame:
+    return parsed.where(F.col("valid")).drop("valid")
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull())
+def rejected_lines(parsed: DataFrame, value: str = "value") -> DataFrame:
+    """Invalid lines with ``reason``, the first check each fails."""
+    rejected = parsed.where(~F.col("valid")).drop("valid")
+    return rejected.withColumn("reason", reject_reason(F.col(value)))
 
 
 def parse_readings(messages: DataFrame) -> DataFrame:

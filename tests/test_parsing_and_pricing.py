@@ -59,7 +59,7 @@ def test_parse_keeps_repeats_and_fields_verbatim(spark):
 def test_int_bounds(spark):
     rows = parse_lines(messages(spark, ["-2147483648,x,t,2147483647,0"])).collect()
     assert rows[0].meter_id == -2147483648 and rows[0].meter_usage == 2147483647
-    assert rows[0].reason is None
+    assert rows[0].valid is True
 
 
 def tariffs(spark, rows):
