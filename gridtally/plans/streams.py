@@ -22,11 +22,11 @@ from gridtally.operators.tariffs import resolve_prices, with_cost
 from gridtally.schemas import LANDED_READING
 from gridtally.sinks.text import read_text_lines, write_raw_lines
 from gridtally.sinks.wide_column import write_version
-from gridtally.sources.topics import STORED_SCHEMA, stream_topics, topic_names
+from gridtally.sources.topics import STORED_SCHEMA, stream_topics
 from gridtally.streaming.aggregates import WindowedAggregate
 from gridtally.streaming.feed import FolderFeed
-from gridtally.streaming.runs import rows_dropped_late, run_available
-from gridtally.streaming.usage_status import (JobFolders, WindowedUsageStatus, priced_messages)
+from gridtally.streaming.runs import StatelessStream, rows_dropped_late
+from gridtally.streaming.usage_status import JobFolders, WindowedUsageStatus, price_messages
 from gridtally.streaming.windows import window_averages, with_window
 from gridtally.tables import read_table
 from gridtally.workspace import new_run_dir
@@ -160,7 +160,7 @@ def usage_status_late_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
                               delay=SHORT_DELAY, stores=False)
     replay(job, feed)
     prices = job.prices
-    valid_in = priced_messages(read_table(spark, tables_dir, "topic_messages"), prices).count()
+    valid_in = price_messages(read_table(spark, tables_dir, "topic_messages"), prices).count()
     stored = job.results().count()
     return spark.createDataFrame(
         [(SHORT_DELAY, valid_in, stored, valid_in - stored, rows_dropped_late(job.progress))],
@@ -235,37 +235,25 @@ def stream_micro_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.rows()
 
 
-class _StatelessReplay:
-    """A stateless stream appended to a Parquet folder after each range."""
-
-    def __init__(self, stream, root: str):
-        self.stream, self.root = stream, root
-
-    def run(self) -> None:
-        run_available(self.stream(), f"{self.root}/checkpoint", path=f"{self.root}/output")
-
-    def finish(self) -> None:
-        pass
-
-
 def stream_topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of one topic as (seq, value), offsets kept in a checkpoint."""
     root = new_run_dir(spark, "stream_topic_source")
     feed = topic_feed(spark, tables_dir, f"{root}/topics")
-    job = _StatelessReplay(lambda: stream_topics(spark, f"{root}/topics", SOURCE_TOPIC)
-                           .select("seq", F.col("value").cast("string").alias("value")), root)
+    job = StatelessStream(spark, lambda: stream_topics(spark, f"{root}/topics", SOURCE_TOPIC)
+                          .select("seq", F.col("value").cast("string").alias("value")),
+                          root)
     replay(job, feed)
-    return spark.read.parquet(f"{root}/output")
+    return job.rows()
 
 
 def stream_multi_topic_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages of a comma-separated topic list merged into one stream (UNION ALL)."""
     root = new_run_dir(spark, "stream_multi_topic_union")
     feed = topic_feed(spark, tables_dir, f"{root}/topics")
-    job = _StatelessReplay(lambda: stream_topics(spark, f"{root}/topics", UNION_TOPICS)
-                           .select("topic", "seq", "value"), root)
+    job = StatelessStream(spark, lambda: stream_topics(spark, f"{root}/topics", UNION_TOPICS)
+                          .select("topic", "seq", "value"), root)
     replay(job, feed)
-    return spark.read.parquet(f"{root}/output")
+    return job.rows()
 
 
 def topic_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,13 +268,7 @@ def topic_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_raw_lines(lines.withColumn("batch_id", F.lit(batch_id)), f"{root}/text",
                         only_batch=batch_id)
 
-    class Tail:
-        def run(self) -> None:
-            run_available(stream_topics(spark, f"{root}/topics", topic_names(TAIL_TOPICS)),
-                          f"{root}/checkpoint", sink=print_batch)
-
-        def finish(self) -> None:
-            pass
-
-    replay(Tail(), feed)
+    tail = StatelessStream(spark, lambda: stream_topics(spark, f"{root}/topics", TAIL_TOPICS), root,
+                           sink=print_batch)
+    replay(tail, feed)
     return read_text_lines(spark, f"{root}/text").select("line")

@@ -53,8 +53,3 @@ def stream_topics(spark: SparkSession, root: str, topics: str | list[str],
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         parts.append(_with_topic(reader.parquet(topic_folder(root, t)), t))
     return reduce(DataFrame.unionByName, parts)
-
-
-def messages_value(messages: DataFrame) -> DataFrame:
-    """Only the message value as a string; the key is never kept."""
-    return messages.select(F.col("value").cast("string").alias("value"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -56,3 +56,25 @@ def rows_dropped_late(progress: list[dict]) -> int:
         for op in report.get("stateOperators", []) or []:
             total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
     return total
+
+
+class StatelessStream:
+    """A stream without state, stored after every run.
+
+    ``stream`` builds the streaming DataFrame; rows go to ``sink``
+    (``foreachBatch``) or are appended as Parquet under ``<root>/output``.
+    """
+
+    def __init__(self, spark: SparkSession, stream: Callable[[], DataFrame], root: str,
+                 sink: Callable[[DataFrame, int], None] | None = None):
+        self.spark, self.stream, self.root, self.sink = spark, stream, root, sink
+
+    def run(self) -> None:
+        run_available(self.stream(), f"{self.root}/checkpoint", sink=self.sink,
+                      path=None if self.sink else f"{self.root}/output")
+
+    def finish(self) -> None:
+        """A stateless stream has nothing left open at end of input."""
+
+    def rows(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/output")

@@ -31,35 +31,75 @@ from gridtally.streaming.windows import SALT_BUCKETS, window_peer_average, with_
 PRICED_COLUMNS = ["seq", *READING_FIELDS, "u_price", "ingest_ts"]
 
 
-def priced_messages(messages: DataFrame, prices: TariffPrices) -> DataFrame:
+def price_messages(messages: DataFrame, prices: TariffPrices) -> DataFrame:
     """Valid messages as priced readings (stream or batch)."""
     return with_cost(valid_lines(parse_lines(messages)), prices).select(*PRICED_COLUMNS)
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
+def reject_messages(messages: DataFrame) -> DataFrame:
     return rejected_lines(parse_lines(messages)).select("seq", "value", "reason")
 
 
-def priced_landed(readings: DataFrame, prices: TariffPrices) -> DataFrame:
+def price_landed(readings: DataFrame, prices: TariffPrices) -> DataFrame:
     return with_cost(valid_landed(readings), prices).select(*PRICED_COLUMNS)
 
 
-def rejected_landed(readings: DataFrame) -> DataFrame:
+def reject_landed(readings: DataFrame) -> DataFrame:
     marked = landed_missing_reason(readings)
     return marked.where(F.col("reason").isNotNull()).select("seq", "batch_id", "reason")
 
 
-@dataclass
+@dataclass(frozen=True)
 class JobFolders:
-    """Where one deployment of the job keeps its state and outputs."""
+    """Where one deployment of a streaming job keeps its state and outputs."""
 
     root: str
 
-    def __getattr__(self, name: str) -> str:
-        if name.startswith("_"):
-            raise AttributeError(name)
+    def _sub(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    @property
+    def checkpoint(self) -> str:
+        return self._sub("checkpoint")
+
+    @property
+    def control(self) -> str:
+        return self._sub("control")
+
+    @property
+    def results(self) -> str:
+        return self._sub("results")
+
+    @property
+    def documents(self) -> str:
+        return self._sub("documents")
+
+    @property
+    def text(self) -> str:
+        return self._sub("text")
+
+    @property
+    def cells(self) -> str:
+        return self._sub("cells")
+
+    @property
+    def quarantine(self) -> str:
+        return self._sub("quarantine")
+
+    @property
+    def quarantine_checkpoint(self) -> str:
+        return self._sub("quarantine_checkpoint")
+
+    @property
+    def topics(self) -> str:
+        """Input topic root, when the job replays stored topic messages."""
+        return self._sub("topics")
+
+    @property
+    def landing(self) -> str:
+        """Input landing folder, when the job replays landed readings."""
+        return self._sub("landing")
+
 
 class WindowedUsageStatus:
     """Builds and runs the windowed job over an input stream.
@@ -89,12 +129,12 @@ class WindowedUsageStatus:
     def _priced(self) -> DataFrame:
         raw = self.source()
         if self.kind == "messages":
-            return priced_messages(raw, self.prices)
-        return priced_landed(raw, self.prices)
+            return price_messages(raw, self.prices)
+        return price_landed(raw, self.prices)
 
     def _rejected(self) -> DataFrame:
         raw = self.source()
-        return rejected_messages(raw) if self.kind == "messages" else rejected_landed(raw)
+        return reject_messages(raw) if self.kind == "messages" else reject_landed(raw)
 
     def results_stream(self) -> DataFrame:
         priced = self._priced()
