@@ -31,9 +31,21 @@ def rejected_lines(parsed: DataFrame, value: str = "value") -> DataFrame:
     return rejected.withColumn("reason", reject_reason(F.col(value)))
 
 
-def parse_readings(messages: DataFrame) -> DataFrame:
-    """Typed readings of the valid messages: seq, the five fields and is_standard."""
+def parse_readings(messages: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    """Typed readings of the valid messages: seq, the five fields and is_standard.
+
+    ``on_error="quarantine"`` leaves invalid messages out (see
+    :func:`reject_bad_lines` for them); ``on_error="fail"`` makes the first
+    invalid message fail the job with its reason instead.
+    """
     parsed = parse_lines(messages)
+    if on_error == "fail":
+        failure = F.raise_error(F.concat(F.lit("invalid reading ("),
+                                         F.coalesce(reject_reason(F.col("value")), F.lit("?")),
+                                         F.lit("): "), F.coalesce(F.col("value"), F.lit("null"))))
+        parsed = parsed.withColumn("valid", F.when(F.col("valid"), F.lit(True)).otherwise(failure))
+    elif on_error != "quarantine":
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
     return valid_lines(parsed).select("seq", *READING_FIELDS, "is_standard")
 
 

@@ -39,3 +39,22 @@ def _next_offset(spark, folder: str) -> int:
         return 0
     row = spark.read.schema(STORED_SCHEMA).parquet(folder).agg(F.max("kafka_offset")).first()
     return 0 if row[0] is None else int(row[0]) + 1
+
+
+def publish_kafka(lines: DataFrame, bootstrap_servers: str, topic: str,
+                  value: str = "value", options: dict[str, str] | None = None) -> int:
+    """Send each row's ``value`` as a keyless message to a broker topic.
+
+    Returns the number of messages handed to the producer; a failed send
+    fails the write.  Needs the Kafka connector on the classpath, which this
+    library's tests do not have.
+    """
+    sent = Observation(f"sent_kafka_{topic}")
+    messages = lines.select(F.col(value).cast("string").alias("value")).observe(
+        sent, F.count(F.lit(1)).alias("messages"))
+    writer = (messages.write.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic))
+    for key, opt in (options or {}).items():
+        writer = writer.option(key, opt)
+    writer.save()
+    return int(sent.get.get("messages", 0))

@@ -53,3 +53,24 @@ def stream_topics(spark: SparkSession, root: str, topics: str | list[str],
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         parts.append(_with_topic(reader.parquet(topic_folder(root, t)), t))
     return reduce(DataFrame.unionByName, parts)
+
+
+def stream_kafka_topics(spark: SparkSession, bootstrap_servers: str, topics: str | list[str],
+                        options: dict[str, str] | None = None) -> DataFrame:
+    """The listed topics of a broker as a stream of topic messages.
+
+    The key is dropped; ``seq`` is left null, since a broker identifies a
+    message by (topic, partition, offset).  Needs the Kafka connector on the
+    classpath, which this library's tests do not have.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", ",".join(topic_names(topics))))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    raw = reader.load()
+    return raw.select(F.lit(None).cast("bigint").alias("seq"), "topic",
+                      F.col("partition").alias("kafka_partition"),
+                      F.col("offset").alias("kafka_offset"),
+                      F.col("timestamp").alias("ingest_ts"),
+                      F.col("value").cast("string").alias("value"))

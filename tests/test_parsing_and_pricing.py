@@ -84,3 +84,11 @@ def test_tariff_reduction(spark, rows, expected):
 def test_tariff_reduction_fails_on_bad_price(spark, price):
     with pytest.raises((PySparkException, AnalysisException, Exception)):
         resolve_prices(tariffs(spark, [(1, "standard", "", "10"), (2, "peak", "", price)]))
+
+
+def test_fail_mode_raises_on_first_invalid_line(spark):
+    ok = parse_readings(messages(spark, ["1,standard,t,3,7"]), on_error="fail").collect()
+    assert len(ok) == 1
+    with pytest.raises(Exception, match="too_few_fields"):
+        parse_readings(messages(spark, ["1,standard,t,3,7", "1,standard"]),
+                       on_error="fail").collect()
