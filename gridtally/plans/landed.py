@@ -18,6 +18,7 @@ from gridtally.operators.status_store import status_rows
 from gridtally.operators.tariffs import resolve_prices, with_cost
 from gridtally.schemas import RESULT_FIELDS
 from gridtally.sinks.documents import append_documents, read_documents
+from gridtally.sinks.fan_out import fan_out
 from gridtally.sinks.files import replace_partitions
 from gridtally.sinks.text import read_text_lines, write_text_lines
 from gridtally.sinks.wide_column import (read_written_cells, store_view, upsert_results,
@@ -114,14 +115,14 @@ def sink_document_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same results sent to the console text and to the document store.
 
-    Results are computed once: they are written to the job's result table,
-    and both sinks read that table.
+    Results are computed once and persisted; both sinks write from that copy
+    at the same time.
     """
     run = new_run_dir(spark, "sink_fan_out")
-    replace_partitions(landed_results(spark, tables_dir), f"{run}/results", "batch_id")
-    results = spark.read.parquet(f"{run}/results")
-    write_text_lines(results, f"{run}/console")
-    append_documents(results, f"{run}/documents")
+    fan_out(landed_results(spark, tables_dir), [
+        lambda rows: write_text_lines(rows, f"{run}/console"),
+        lambda rows: append_documents(rows, f"{run}/documents"),
+    ], skip_empty=False)
     console = read_text_lines(spark, f"{run}/console").select(
         F.lit("console").alias("sink"), F.col("line").alias("payload"))
     docs = read_documents(spark, f"{run}/documents").select(
@@ -151,11 +152,12 @@ def usage_status_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "usage_status_readings")
     readings = read_table(spark, tables_dir, "meter_readings")
+    version = write_version(read_table(spark, tables_dir, "status_cells"))
     missing_field_rows(readings).write.mode("overwrite").parquet(f"{run}/quarantine")
     replace_partitions(landed_results(spark, tables_dir), f"{run}/results", "batch_id")
     results = spark.read.parquet(f"{run}/results")
-    append_documents(results, f"{run}/documents")
-    stored = read_table(spark, tables_dir, "status_cells")
-    upsert_results(results, f"{run}/cells", 0, write_version(stored))
+    fan_out(results, [
+        lambda rows: append_documents(rows, f"{run}/documents"),
+        lambda rows: upsert_results(rows, f"{run}/cells", 0, version),
+    ], skip_empty=False)
     return results.select(*RESULT_COLUMNS)
-

@@ -21,6 +21,7 @@ from gridtally.operators.readings import (landed_missing_reason, parse_lines, re
 from gridtally.operators.tariffs import with_cost
 from gridtally.schemas import READING_FIELDS
 from gridtally.sinks.documents import append_documents
+from gridtally.sinks.fan_out import fan_out
 from gridtally.sinks.files import replace_partitions
 from gridtally.sinks.text import write_text_lines
 from gridtally.sinks.wide_column import upsert_results
@@ -148,18 +149,16 @@ class WindowedUsageStatus:
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch once in every sink; a replay rewrites the same folders."""
-        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-        try:
-            if batch.isEmpty():
-                return
-            replace_partitions(batch, self.folders.results, "batch_id", only_value=batch_id)
-            if self.stores:
-                append_documents(batch, self.folders.documents, only_batch=batch_id)
-                write_text_lines(batch, self.folders.text, only_batch=batch_id)
-                upsert_results(batch, self.folders.cells, batch_id,
-                               self.write_version + batch_id)
-        finally:
-            batch.unpersist()
+        sinks = [lambda rows: replace_partitions(rows, self.folders.results, "batch_id",
+                                                 only_value=batch_id)]
+        if self.stores:
+            sinks += [
+                lambda rows: append_documents(rows, self.folders.documents, only_batch=batch_id),
+                lambda rows: write_text_lines(rows, self.folders.text, only_batch=batch_id),
+                lambda rows: upsert_results(rows, self.folders.cells, batch_id,
+                                            self.write_version + batch_id),
+            ]
+        fan_out(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), sinks)
 
     def run(self) -> None:
         """Price, compare and store everything that has arrived."""
