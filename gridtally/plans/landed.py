@@ -146,18 +146,19 @@ def read_status_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_status_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main job over landed readings: price, average, flag, and store every result.
 
-    Rows lacking a field go to a quarantine; results go to the result table,
-    the document store and the wide-column store (computed once, then read
-    by each store writer).  Returns the stored result rows.
+    Results are computed once and persisted; the result table, the document
+    store and the wide-column store write from that copy concurrently, as
+    does the quarantine of rows lacking a field.  Returns the stored result
+    rows.
     """
     run = new_run_dir(spark, "usage_status_readings")
     readings = read_table(spark, tables_dir, "meter_readings")
     version = write_version(read_table(spark, tables_dir, "status_cells"))
-    missing_field_rows(readings).write.mode("overwrite").parquet(f"{run}/quarantine")
-    replace_partitions(landed_results(spark, tables_dir), f"{run}/results", "batch_id")
-    results = spark.read.parquet(f"{run}/results")
-    fan_out(results, [
+    quarantine = missing_field_rows(readings)
+    fan_out(landed_results(spark, tables_dir), [
+        lambda rows: replace_partitions(rows, f"{run}/results", "batch_id"),
         lambda rows: append_documents(rows, f"{run}/documents"),
         lambda rows: upsert_results(rows, f"{run}/cells", 0, version),
+        lambda rows: quarantine.write.mode("overwrite").parquet(f"{run}/quarantine"),
     ], skip_empty=False)
-    return results.select(*RESULT_COLUMNS)
+    return spark.read.parquet(f"{run}/results").select(*RESULT_COLUMNS)
