@@ -19,7 +19,6 @@ from gridtally.operators.tariffs import resolve_prices, with_cost
 from gridtally.schemas import RESULT_FIELDS
 from gridtally.sinks.documents import append_documents, read_documents
 from gridtally.sinks.fan_out import fan_out
-from gridtally.sinks.files import replace_partitions
 from gridtally.sinks.text import read_text_lines, write_text_lines
 from gridtally.sinks.wide_column import (read_written_cells, store_view, upsert_results,
                                          write_version)
@@ -27,6 +26,8 @@ from gridtally.tables import read_table
 from gridtally.workspace import new_run_dir
 
 BATCH_GROUP = ["batch_id", "zip_code"]
+# A batch job writes each store once per run: its one write unit.
+RUN_WRITE_ID = 0
 RESULT_COLUMNS = ["seq", "batch_id", *RESULT_FIELDS]
 
 
@@ -101,14 +102,14 @@ def export_wide_column_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result rows printed as ``MeterReading(...)`` lines into a text folder, read back."""
     folder = f"{new_run_dir(spark, 'sink_text_lines')}/text"
-    write_text_lines(landed_results(spark, tables_dir), folder)
-    return read_text_lines(spark, folder).select("line")
+    write_text_lines(landed_results(spark, tables_dir), folder, RUN_WRITE_ID)
+    return read_text_lines(spark, folder)
 
 
 def sink_document_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result rows appended to the document store, one document each, read back."""
     store = f"{new_run_dir(spark, 'sink_document_append')}/documents"
-    append_documents(landed_results(spark, tables_dir), store)
+    append_documents(landed_results(spark, tables_dir), store, RUN_WRITE_ID)
     return read_documents(spark, store)
 
 
@@ -120,8 +121,8 @@ def sink_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "sink_fan_out")
     fan_out(landed_results(spark, tables_dir), [
-        lambda rows: write_text_lines(rows, f"{run}/console"),
-        lambda rows: append_documents(rows, f"{run}/documents"),
+        lambda rows: write_text_lines(rows, f"{run}/console", RUN_WRITE_ID),
+        lambda rows: append_documents(rows, f"{run}/documents", RUN_WRITE_ID),
     ], skip_empty=False)
     console = read_text_lines(spark, f"{run}/console").select(
         F.lit("console").alias("sink"), F.col("line").alias("payload"))
@@ -134,7 +135,7 @@ def sink_keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The status store after merging the results; the last write per key wins."""
     stored = read_table(spark, tables_dir, "status_cells")
     writes = f"{new_run_dir(spark, 'sink_keyed_upsert')}/cells"
-    upsert_results(landed_results(spark, tables_dir), writes, 0, write_version(stored))
+    upsert_results(landed_results(spark, tables_dir), writes, RUN_WRITE_ID, write_version(stored))
     return store_view(stored, read_written_cells(spark, writes))
 
 
@@ -156,9 +157,9 @@ def usage_status_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     version = write_version(read_table(spark, tables_dir, "status_cells"))
     quarantine = missing_field_rows(readings)
     fan_out(landed_results(spark, tables_dir), [
-        lambda rows: replace_partitions(rows, f"{run}/results", "batch_id"),
-        lambda rows: append_documents(rows, f"{run}/documents"),
-        lambda rows: upsert_results(rows, f"{run}/cells", 0, version),
+        lambda rows: rows.write.mode("overwrite").parquet(f"{run}/results"),
+        lambda rows: append_documents(rows, f"{run}/documents", RUN_WRITE_ID),
+        lambda rows: upsert_results(rows, f"{run}/cells", RUN_WRITE_ID, version),
         lambda rows: quarantine.write.mode("overwrite").parquet(f"{run}/quarantine"),
     ], skip_empty=False)
     return spark.read.parquet(f"{run}/results").select(*RESULT_COLUMNS)

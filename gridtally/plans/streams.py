@@ -265,8 +265,7 @@ def topic_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
         lines = batch.where(F.col("value").isNotNull()).select(F.col("value").alias("line"))
         if lines.isEmpty():
             return
-        write_raw_lines(lines.withColumn("batch_id", F.lit(batch_id)), f"{root}/text",
-                        only_batch=batch_id)
+        write_raw_lines(lines, f"{root}/text", batch_id)
 
     tail = StatelessStream(spark, lambda: stream_topics(spark, f"{root}/topics", TAIL_TOPICS), root,
                            sink=print_batch)

@@ -1,8 +1,11 @@
-"""Document store in file form: JSON Lines, one folder per batch id.
-
-Each document is one line holding the compact JSON object under the store's
-single field ``meter_data``.  Documents are never merged: repeated results
-stay repeated.  A replayed batch rewrites only its own folder.
+"""Document store in file form.
+
+Documents are Parquet rows ``(batch_id, meter_data)``, where ``meter_data``
+holds the compact JSON object.  Each write unit (a micro-batch, or one run
+of a batch job) owns one folder ``write_id=<id>``, and a replayed unit
+rewrites only its folder.  Within a folder, documents are clustered by
+``batch_id``, so reading one batch skips the rest by row-group statistics.
+Documents are never merged: repeated results stay repeated.
 """
 
 from __future__ import annotations
@@ -14,14 +17,13 @@ from gridtally.operators.exports import documents
 from gridtally.sinks.files import replace_partitions
 
 
-def append_documents(results: DataFrame, store: str, batch_col: str = "batch_id",
-                     only_batch: int | None = None) -> None:
-    """Add one document per result row; ``only_batch`` when all rows share one batch id."""
+def append_documents(results: DataFrame, store: str, write_id: int,
+                     batch_col: str = "batch_id") -> None:
     docs = documents(results, F.col(batch_col).alias("batch_id"))
-    replace_partitions(docs, store, "batch_id", fmt="text", only_value=only_batch)
+    clustered = docs.sortWithinPartitions("batch_id").withColumn("write_id", F.lit(write_id))
+    replace_partitions(clustered, store, "write_id", only_value=write_id)
 
 
 def read_documents(spark: SparkSession, store: str) -> DataFrame:
     """``batch_id`` and ``meter_data`` of every stored document."""
-    docs = spark.read.format("text").load(store)
-    return docs.select(F.col("batch_id").cast("bigint"), F.col("value").alias("meter_data"))
+    return spark.read.parquet(store).select("batch_id", "meter_data")

@@ -1,4 +1,4 @@
-"""Console-style text output: one ``MeterReading(...)`` line per result row."""
+"""Console-style text output: one line per row, one folder per write unit."""
 
 from __future__ import annotations
 
@@ -9,20 +9,18 @@ from gridtally.operators.exports import text_lines
 from gridtally.sinks.files import replace_partitions
 
 
-def write_text_lines(results: DataFrame, folder: str, batch_col: str = "batch_id",
-                     only_batch: int | None = None) -> None:
-    lines = text_lines(results, F.col(batch_col).alias("batch_id"))
-    replace_partitions(lines, folder, "batch_id", fmt="text", only_value=only_batch)
+def write_raw_lines(lines: DataFrame, folder: str, write_id: int) -> None:
+    """Write a ``line`` column unchanged; a repeated write unit replaces its folder."""
+    replace_partitions(lines.select("line", F.lit(write_id).alias("write_id")),
+                       folder, "write_id", fmt="text", only_value=write_id)
 
 
-def write_raw_lines(lines: DataFrame, folder: str, batch_col: str = "batch_id",
-                    only_batch: int | None = None) -> None:
-    """Write a ``line`` column unchanged, one folder per batch."""
-    replace_partitions(lines.select(F.col(batch_col).alias("batch_id"), "line"),
-                       folder, "batch_id", fmt="text", only_value=only_batch)
+def write_text_lines(results: DataFrame, folder: str, write_id: int) -> None:
+    """``MeterReading(...)`` lines of result rows."""
+    write_raw_lines(text_lines(results), folder, write_id)
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     # lineSep "\n" keeps a carriage return that belongs to the text itself.
     return (spark.read.format("text").option("lineSep", "\n").load(folder)
-            .select(F.col("batch_id").cast("bigint"), F.col("value").alias("line")))
+            .select(F.col("value").alias("line")))

@@ -153,8 +153,8 @@ class WindowedUsageStatus:
                                                  only_value=batch_id)]
         if self.stores:
             sinks += [
-                lambda rows: append_documents(rows, self.folders.documents, only_batch=batch_id),
-                lambda rows: write_text_lines(rows, self.folders.text, only_batch=batch_id),
+                lambda rows: append_documents(rows, self.folders.documents, batch_id),
+                lambda rows: write_text_lines(rows, self.folders.text, batch_id),
                 lambda rows: upsert_results(rows, self.folders.cells, batch_id,
                                             self.write_version + batch_id),
             ]
