@@ -2,60 +2,88 @@
 
 A stored topic (or landing table) is replayed the way a broker would deliver
 it: rows are cut into consecutive ranges of an arrival-order column (the
-partition offset for topics, the processing batch for landed readings) and
-each range is appended to the folder as its own write, so a stream that
-runs after each append sees the data arrive in order, late rows included.
+partition offset for topics, the processing batch for landed readings).
+All ranges are staged in one pass, written side by side under a staging
+folder, and each range is published by moving its files into the watched
+folder, so a stream never sees half a range (file sources expect files to
+appear atomically).  The same pass observes each range's earliest and
+latest event time, which gives the watermark delay that drops no row.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
 class FolderFeed:
-    """Appends ``rows`` to ``folder`` in ``segments`` ranges of ``order_col``."""
+    """Publishes ``rows`` into ``folder`` in ``segments`` ranges of ``order_col``."""
 
     def __init__(self, rows: DataFrame, folder: str, order_col: str, segments: int,
-                 partition_by: str | None = None):
-        self.rows = rows
-        self.folder = folder
-        self.partition_by = partition_by
+                 partition_by: str | None = None, event_col: str = "ingest_ts"):
+        self.spark = rows.sparkSession
+        self.folder = folder.rstrip("/")
+        self.staging = f"{self.folder}-staging"
         self.segments = max(1, segments)
         bounds = rows.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
         lo = 0 if bounds["lo"] is None else int(bounds["lo"])
         hi = lo if bounds["hi"] is None else int(bounds["hi"])
         width = (hi - lo + 1) / self.segments
         position = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("int")
-        self.segment = F.least(F.greatest(position, F.lit(0)), F.lit(self.segments - 1))
-
-    def segment_rows(self, k: int) -> DataFrame:
-        return self.rows.where(self.segment == F.lit(k))
+        segment = F.least(F.greatest(position, F.lit(0)), F.lit(self.segments - 1))
+        micros = F.unix_micros(F.col(event_col))
+        stats = Observation("feed_ranges")
+        metrics = []
+        for k in range(self.segments):
+            mine = segment == F.lit(k)
+            metrics += [F.min(F.when(mine, micros)).alias(f"lo{k}"),
+                        F.max(F.when(mine, micros)).alias(f"hi{k}")]
+        staged = rows.withColumn("_range", segment).observe(stats, *metrics)
+        columns = ["_range"] + ([partition_by] if partition_by else [])
+        staged.write.mode("overwrite").partitionBy(*columns).parquet(self.staging)
+        observed = stats.get
+        self.ranges = [(observed.get(f"lo{k}"), observed.get(f"hi{k}"))
+                       for k in range(self.segments)]
 
     def append(self, k: int) -> None:
-        writer = self.segment_rows(k).write.mode("append")
-        if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
-        writer.parquet(self.folder)
+        """Publish range ``k``: move its staged files into the watched folder."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        source = jvm.org.apache.hadoop.fs.Path(f"{self.staging}/_range={k}")
+        fs = source.getFileSystem(conf)
+        if not fs.exists(source):
+            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(self.folder))
+            return
+        source = fs.makeQualified(source)
+        prefix = source.toUri().getPath().rstrip("/") + "/"
+        files = fs.listFiles(source, True)
+        while files.hasNext():
+            status = files.next()
+            path = status.getPath()
+            name = path.getName()
+            if name.startswith("_") or name.startswith("."):
+                continue
+            relative = path.toUri().getPath()[len(prefix):]
+            parent = relative.rsplit("/", 1)[0] + "/" if "/" in relative else ""
+            # One write names its files alike in every range; keep them apart.
+            target = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{parent}range{k}-{name}")
+            fs.mkdirs(target.getParent())
+            if not fs.rename(path, target):
+                raise OSError(f"could not publish {path} to {target}")
 
-    def no_drop_delay_seconds(self, event_col: str = "ingest_ts") -> int:
+    def no_drop_delay_seconds(self) -> int:
         """Smallest whole-second watermark delay that drops no row of this replay.
 
         A row of range k is late if its event time is behind the largest
-        event time of the ranges before it by more than the delay.  Only one
-        row per range reaches the driver.
+        event time of the ranges before it by more than the delay.
         """
-        stats = (self.rows.groupBy(self.segment.alias("k"))
-                 .agg(F.min(F.unix_micros(event_col)).alias("lo"),
-                      F.max(F.unix_micros(event_col)).alias("hi"))
-                 .orderBy("k").collect())
         worst, seen = 0, None
-        for row in stats:
-            if row["lo"] is None:
+        for lo, hi in self.ranges:
+            if lo is None:
                 continue
             if seen is not None:
-                worst = max(worst, seen - row["lo"])
-            seen = row["hi"] if seen is None else max(seen, row["hi"])
+                worst = max(worst, seen - lo)
+            seen = hi if seen is None else max(seen, hi)
         return int(math.ceil(worst / 1_000_000)) + 1
