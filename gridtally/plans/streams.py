@@ -49,7 +49,8 @@ def topic_feed(spark: SparkSession, tables_dir: str, root: str,
                segments: int = REPLAY_SEGMENTS) -> FolderFeed:
     """Topic messages replayed into ``root`` in offset ranges, one folder per topic."""
     messages = read_table(spark, tables_dir, "topic_messages")
-    return FolderFeed(messages, root, "kafka_offset", segments, partition_by="topic")
+    return FolderFeed(messages, root, "kafka_offset", segments, partition_by="topic",
+                      per=["topic", "kafka_partition"])
 
 
 def landed_feed(spark: SparkSession, tables_dir: str, folder: str,

@@ -3,6 +3,9 @@
 A stored topic (or landing table) is replayed the way a broker would deliver
 it: rows are cut into consecutive ranges of an arrival-order column (the
 partition offset for topics, the processing batch for landed readings).
+With ``per`` columns (a topic partition), each of their groups is cut into
+the same number of ranges on its own, so a range takes the same share of
+every partition, as a consumer does that reads all partitions at once.
 All ranges are staged in one pass, written side by side under a staging
 folder, and each range is published by moving its files into the watched
 folder, so a stream never sees half a range (file sources expect files to
@@ -17,30 +20,45 @@ import math
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from gridtally.operators.peers import BROADCAST_MAX_GROUPS, materialize_groups
+
 
 class FolderFeed:
     """Publishes ``rows`` into ``folder`` in ``segments`` ranges of ``order_col``."""
 
     def __init__(self, rows: DataFrame, folder: str, order_col: str, segments: int,
-                 partition_by: str | None = None, event_col: str = "ingest_ts"):
+                 partition_by: str | None = None, event_col: str = "ingest_ts",
+                 per: list[str] | None = None):
         self.spark = rows.sparkSession
         self.folder = folder.rstrip("/")
         self.staging = f"{self.folder}-staging"
         self.segments = max(1, segments)
-        bounds = rows.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-        lo = 0 if bounds["lo"] is None else int(bounds["lo"])
-        hi = lo if bounds["hi"] is None else int(bounds["hi"])
-        width = (hi - lo + 1) / self.segments
-        position = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("int")
+        columns = rows.columns
+        order = F.col(order_col)
+        if per:
+            bounds = rows.groupBy(*per).agg(F.min(order_col).alias("_lo"),
+                                            F.max(order_col).alias("_hi"))
+            bounds, n_groups = materialize_groups(bounds)
+            if n_groups <= BROADCAST_MAX_GROUPS:
+                bounds = F.broadcast(bounds)
+            rows = rows.join(bounds, on=per, how="inner")
+            lo, hi = F.col("_lo"), F.col("_hi")
+        else:
+            bounds = rows.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+            lo = F.lit(0 if bounds["lo"] is None else int(bounds["lo"]))
+            hi = lo if bounds["hi"] is None else F.lit(int(bounds["hi"]))
+        width = (hi - lo + F.lit(1)).cast("double") / F.lit(self.segments)
+        position = F.floor((order - lo) / width).cast("int")
         segment = F.least(F.greatest(position, F.lit(0)), F.lit(self.segments - 1))
         micros = F.unix_micros(F.col(event_col))
         stats = Observation("feed_ranges")
         metrics = []
         for k in range(self.segments):
-            mine = segment == F.lit(k)
+            mine = F.col("_range") == F.lit(k)
             metrics += [F.min(F.when(mine, micros)).alias(f"lo{k}"),
                         F.max(F.when(mine, micros)).alias(f"hi{k}")]
-        staged = rows.withColumn("_range", segment).observe(stats, *metrics)
+        staged = rows.withColumn("_range", segment).select(*columns, "_range") \
+            .observe(stats, *metrics)
         columns = ["_range"] + ([partition_by] if partition_by else [])
         staged.write.mode("overwrite").partitionBy(*columns).parquet(self.staging)
         observed = stats.get
