@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from gridtally.operators.readings import valid_landed
 from gridtally.operators.tariffs import resolve_prices, with_cost
 from gridtally.schemas import LANDED_READING
+from gridtally.sinks.fan_out import fan_out
 from gridtally.sinks.text import read_text_lines, write_raw_lines
 from gridtally.sinks.wide_column import write_version
 from gridtally.sources.topics import STORED_SCHEMA, stream_topics
@@ -264,9 +265,7 @@ def topic_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def print_batch(batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("value").isNotNull()).select(F.col("value").alias("line"))
-        if lines.isEmpty():
-            return
-        write_raw_lines(lines, f"{root}/text", batch_id)
+        fan_out(lines, [lambda rows: write_raw_lines(rows, f"{root}/text", batch_id)])
 
     tail = StatelessStream(spark, lambda: stream_topics(spark, f"{root}/topics", TAIL_TOPICS), root,
                            sink=print_batch)

@@ -1,0 +1,44 @@
+"""Replay feeds: every row published once, per-partition ranges, and the no-drop delay."""
+
+import datetime as dt
+
+from gridtally.plans import streams
+from gridtally.streaming.feed import FolderFeed
+
+T0 = dt.datetime(2026, 3, 2, 6, 0, 0)
+
+
+def test_every_row_is_published_once_in_range_order(spark, scratch):
+    # Two partitions of very different sizes over the same time span.
+    rows = [(p * 1000 + o, "t", p, 1000 + o, T0 + dt.timedelta(seconds=o * (10 if p else 1)),
+             f"v{p}-{o}") for p, n in ((0, 40), (1, 4)) for o in range(n)]
+    df = spark.createDataFrame(rows, "seq long, topic string, kafka_partition int, "
+                                     "kafka_offset long, ingest_ts timestamp, value string")
+    feed = FolderFeed(df, f"{scratch}/topics", "kafka_offset", 4, partition_by="topic",
+                      per=["topic", "kafka_partition"])
+    seen = []
+    for k in range(feed.segments):
+        feed.append(k)
+        now = {r.seq for r in spark.read.parquet(f"{scratch}/topics").collect()}
+        seen.append(now)
+    assert seen[-1] == {r[0] for r in rows}
+    assert all(a < b for a, b in zip(seen, seen[1:]))
+    # Each range holds a quarter of each partition, so both advance together.
+    first = seen[0]
+    assert sum(1 for s in first if s < 1000) == 10 and sum(1 for s in first if s >= 1000) == 1
+    assert feed.no_drop_delay_seconds() == 1
+
+
+def test_no_drop_delay_covers_the_latest_earlier_row(spark, scratch):
+    rows = [(i, i // 3, T0 + dt.timedelta(seconds=s)) for i, s in
+            enumerate([0, 1, 2, 30, 31, 32, 3.5, 40, 41])]
+    df = spark.createDataFrame(rows, "seq long, batch_id long, ingest_ts timestamp")
+    feed = FolderFeed(df, f"{scratch}/landing", "batch_id", 3)
+    # Range 2 holds a row at 3.5 s after range 1 reached 32 s: 28.5 s late.
+    assert feed.no_drop_delay_seconds() == 30
+
+
+def test_late_drop_report_adds_up(spark, small_tables):
+    row = streams.usage_status_late_drop(spark, small_tables).first()
+    assert row.readings_in == row.readings_out + row.dropped_late
+    assert row.dropped_late >= 0 and row.operator_late_drops >= row.dropped_late
