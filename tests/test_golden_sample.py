@@ -1,4 +1,4 @@
-"""The eight sample readings of the original job, priced 10 (standard) and 20 (other)."""
+"""Eight sample readings priced 10 (standard) and 20 (other): meters 102 and 106 stand out."""
 
 from pyspark.sql import functions as F
 

@@ -8,7 +8,7 @@ import pytest
 
 from compare import diff
 from gridtally.plans import files, landed, messages, streams
-from gridtally.plans import oracle_sql as sql
+from gridtally.plans import sql_statements as sql
 
 BATCH = [
     (landed.usage_status_readings, sql.LANDED_USAGE_STATUS_SQL),
