@@ -67,3 +67,15 @@ def test_publish_counts_and_reads_back(spark, scratch):
     assert sorted(r.value for r in back.collect()) == sorted(["a", "a", "a", " ", "b\r"])
     offsets = [r.kafka_offset for r in back.collect()]
     assert len(set(offsets)) == len(offsets)
+
+
+def test_publish_continues_offsets_from_the_log_end(spark, scratch):
+    df = spark.createDataFrame([(f"m{i}",) for i in range(50)], "value string").repartition(3)
+    root = f"{scratch}/topics"
+    assert publish(df, root, "t2") == 50
+    first = read_topics(spark, root, "t2").collect()
+    assert publish(df, root, "t2") == 50
+    both = read_topics(spark, root, "t2").collect()
+    assert len(both) == 100
+    assert len({r.kafka_offset for r in both}) == 100
+    assert min(r.kafka_offset for r in both if r not in first) > max(r.kafka_offset for r in first)
