@@ -16,6 +16,7 @@ from gridtally.operators.readings import parse_lines, rejected_lines, valid_line
 from gridtally.operators.tariffs import resolve_prices, with_cost
 from gridtally.schemas import RESULT_FIELDS
 from gridtally.sinks.topics import publish
+from gridtally.sources.text_dir import read_text_dir
 from gridtally.sources.topics import read_topics
 from gridtally.tables import read_table
 from gridtally.workspace import new_run_dir
@@ -51,6 +52,16 @@ def files_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topics(spark, root, LOAD_TOPIC).select("value", "topic")
 
 
+def load_directory_to_topic(spark: SparkSession, directory: str, root: str,
+                           topic: str = LOAD_TOPIC) -> int:
+    """Loader over a live directory: publish its non-empty lines; returns messages sent.
+
+    Reads every regular file directly in ``directory`` (hidden files too,
+    subfolders not) in one distributed read and raises if it is missing.
+    """
+    return publish(dir_lines.non_empty(read_text_dir(spark, directory)), root, topic)
+
+
 def sink_topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Republish the audit topic's message texts to another topic; read it back."""
     messages = read_table(spark, tables_dir, "topic_messages")

@@ -79,3 +79,14 @@ def test_publish_continues_offsets_from_the_log_end(spark, scratch):
     assert len(both) == 100
     assert len({r.kafka_offset for r in both}) == 100
     assert min(r.kafka_offset for r in both if r not in first) > max(r.kafka_offset for r in first)
+
+
+def test_load_directory_to_topic(spark, scratch):
+    from gridtally.plans.files import load_directory_to_topic
+
+    root = make_drop_dir()
+    sent = load_directory_to_topic(spark, root, f"{scratch}/topics", "load")
+    back = sorted(r.value for r in read_topics(spark, f"{scratch}/topics", "load").collect())
+    assert sent == 6 and back == sorted(["a", " ", "b", "h1", "h2", "u"])
+    with pytest.raises(FileNotFoundError):
+        load_directory_to_topic(spark, f"{root}/missing", f"{scratch}/topics", "load")
