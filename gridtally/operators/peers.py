@@ -6,8 +6,8 @@ reading: repeated rows count every time.
 
 At scale the group table is far smaller than the readings.  It is computed
 with partial (map-side) aggregation, written once under the shared
-checkpoint folder, counted, and broadcast only when its row count is below
-a bound; beyond the bound the readings are shuffle-joined to it, where
+checkpoint folder with its row count observed on that write, and broadcast
+only when the count is below a bound; beyond the bound the readings are shuffle-joined to it, where
 adaptive execution splits any hot group across tasks.  The readings are
 never sorted or gathered by group, so a zip code holding a third of all
 rows costs no more than any other.
@@ -15,11 +15,11 @@ rows costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridtally.functions.pricing import above_average
-from gridtally.workspace import ensure_checkpoint_dir
+from gridtally.workspace import new_run_dir
 
 # Groups up to this many rows are broadcast to every task (about 40 bytes a
 # row, so at most ~80 MB); larger group tables are shuffle-joined.
@@ -34,14 +34,17 @@ def group_average(priced: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def materialize_groups(groups: DataFrame) -> tuple[DataFrame, int]:
-    """Write the group table under the checkpoint folder and count it.
+    """Write a small derived table under the checkpoint folder; return it and its row count.
 
-    The reliable checkpoint cuts the lineage, so a lost executor re-reads the
-    written groups instead of re-aggregating the input.
+    The count is observed on the write itself, so the table is computed once.
+    The written table cuts the lineage: a lost executor re-reads it instead
+    of re-aggregating the input.
     """
-    ensure_checkpoint_dir(groups.sparkSession)
-    written = groups.checkpoint(eager=True)
-    return written, written.count()
+    spark = groups.sparkSession
+    path = new_run_dir(spark, "groups")
+    size = Observation("group_rows")
+    groups.observe(size, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path), int(size.get.get("rows", 0))
 
 
 def attach_group_average(priced: DataFrame, keys: list[str],
