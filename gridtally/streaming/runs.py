@@ -8,6 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+def start_stream(stream: DataFrame, checkpoint: str,
+                 sink: Callable[[DataFrame, int], None] | None = None,
+                 path: str | None = None, interval: str = "5 seconds",
+                 state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query that runs one micro-batch every ``interval`` until stopped.
+
+    Checkpoint, sinks and state partitions work as in :func:`run_available`.
+    """
+    writer = (stream.writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint)
+              .trigger(processingTime=interval))
+    writer = writer.foreachBatch(sink) if sink is not None else \
+        writer.format("parquet").option("path", path)
+    spark = stream.sparkSession
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def run_available(stream: DataFrame, checkpoint: str,
                   sink: Callable[[DataFrame, int], None] | None = None,
                   path: str | None = None, output_mode: str = "append",

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gridtally.functions.pricing import TariffPrices, above_average
 from gridtally.operators.readings import (landed_missing_reason, parse_lines, rejected_lines,
@@ -26,7 +27,7 @@ from gridtally.sinks.files import replace_partitions
 from gridtally.sinks.text import write_text_lines
 from gridtally.sinks.wide_column import upsert_results
 from gridtally.streaming.end_of_input import with_control, write_heartbeat
-from gridtally.streaming.runs import run_available
+from gridtally.streaming.runs import run_available, start_stream
 from gridtally.streaming.windows import SALT_BUCKETS, window_peer_average, with_window
 
 PRICED_COLUMNS = ["seq", *READING_FIELDS, "u_price", "ingest_ts"]
@@ -165,6 +166,17 @@ class WindowedUsageStatus:
         self.progress += run_available(self.results_stream(), self.folders.checkpoint,
                                        sink=self._write_batch)
 
+    def start(self, interval: str = "5 seconds") -> list[StreamingQuery]:
+        """Run live: results and quarantine queries with one micro-batch per ``interval``.
+
+        Returns both running queries; stop them to end the job, and a later
+        :meth:`start` or :meth:`run` resumes from the checkpoints.
+        """
+        return [start_stream(self.results_stream(), self.folders.checkpoint,
+                             sink=self._write_batch, interval=interval),
+                start_stream(self._rejected(), self.folders.quarantine_checkpoint,
+                             path=self.folders.quarantine, interval=interval)]
+
     def set_aside_invalid(self) -> None:
         """Quarantine invalid input that has arrived (a stateless stream of its own)."""
         run_available(self._rejected(), self.folders.quarantine_checkpoint,
