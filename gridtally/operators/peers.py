@@ -43,7 +43,8 @@ def materialize_groups(groups: DataFrame) -> tuple[DataFrame, int]:
     spark = groups.sparkSession
     path = new_run_dir(spark, "groups")
     size = Observation("group_rows")
-    groups.observe(size, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    counted = groups.observe(size, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path), int(size.get.get("rows", 0))
 
 

@@ -81,7 +81,7 @@ def usage_status_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parse_lines(drop_dir_lines(spark, tables_dir))
     quarantine = f"{new_run_dir(spark, 'usage_status_files')}/quarantine"
     rejected_lines(parsed).select("file_path", "line_no", "value", "reason") \
-        .write.mode("overwrite").parquet(quarantine)
+        .write.mode("errorifexists").parquet(quarantine)
     priced = with_cost(valid_lines(parsed), prices)
     flagged = peers.compare_with_peers(priced, ["zip_code"])
     return flagged.select("file_path", "line_no", *RESULT_FIELDS)

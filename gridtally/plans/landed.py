@@ -79,7 +79,7 @@ def validate_landed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed readings lacking a needed field, with the first missing one, quarantined."""
     readings = read_table(spark, tables_dir, "meter_readings")
     quarantine = f"{new_run_dir(spark, 'validate_landed_readings')}/quarantine"
-    missing_field_rows(readings).write.mode("overwrite").parquet(quarantine)
+    missing_field_rows(readings).write.mode("errorifexists").parquet(quarantine)
     return spark.read.parquet(quarantine)
 
 
@@ -157,9 +157,9 @@ def usage_status_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     version = write_version(read_table(spark, tables_dir, "status_cells"))
     quarantine = missing_field_rows(readings)
     fan_out(landed_results(spark, tables_dir), [
-        lambda rows: rows.write.mode("overwrite").parquet(f"{run}/results"),
+        lambda rows: rows.write.mode("errorifexists").parquet(f"{run}/results"),
         lambda rows: append_documents(rows, f"{run}/documents", RUN_WRITE_ID),
         lambda rows: upsert_results(rows, f"{run}/cells", RUN_WRITE_ID, version),
-        lambda rows: quarantine.write.mode("overwrite").parquet(f"{run}/quarantine"),
+        lambda rows: quarantine.write.mode("errorifexists").parquet(f"{run}/quarantine"),
     ], skip_empty=False)
     return spark.read.parquet(f"{run}/results").select(*RESULT_COLUMNS)

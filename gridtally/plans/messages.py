@@ -18,7 +18,7 @@ def parse_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed readings of the valid topic messages; invalid ones go to a quarantine."""
     messages = read_table(spark, tables_dir, "topic_messages")
     quarantine = f"{new_run_dir(spark, 'parse_readings')}/quarantine"
-    readings.reject_bad_lines(messages).write.mode("overwrite").parquet(quarantine)
+    readings.reject_bad_lines(messages).write.mode("errorifexists").parquet(quarantine)
     return readings.parse_readings(messages)
 
 

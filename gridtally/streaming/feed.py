@@ -6,9 +6,9 @@ partition offset for topics, the processing batch for landed readings).
 With ``per`` columns (a topic partition), each of their groups is cut into
 the same number of ranges on its own, so a range takes the same share of
 every partition, as a consumer does that reads all partitions at once.
-All ranges are staged in one pass, written side by side under a staging
-folder, and each range is published by moving its files into the watched
-folder, so a stream never sees half a range (file sources expect files to
+All ranges are staged in one pass, written side by side in a fresh staging
+folder of the feed's own, and each range is published by moving its files
+into the watched folder, so a stream never sees half a range (file sources expect files to
 appear atomically).  The same pass observes each range's earliest and
 latest event time, which gives the watermark delay that drops no row.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridtally.operators.peers import BROADCAST_MAX_GROUPS, materialize_groups
+from gridtally.workspace import new_run_dir
 
 
 class FolderFeed:
@@ -31,7 +32,7 @@ class FolderFeed:
                  per: list[str] | None = None):
         self.spark = rows.sparkSession
         self.folder = folder.rstrip("/")
-        self.staging = f"{self.folder}-staging"
+        self.staging = new_run_dir(self.spark, "feed-staging")
         self.segments = max(1, segments)
         columns = rows.columns
         order = F.col(order_col)
@@ -60,7 +61,7 @@ class FolderFeed:
         staged = rows.withColumn("_range", segment).select(*columns, "_range") \
             .observe(stats, *metrics)
         columns = ["_range"] + ([partition_by] if partition_by else [])
-        staged.write.mode("overwrite").partitionBy(*columns).parquet(self.staging)
+        staged.write.mode("errorifexists").partitionBy(*columns).parquet(self.staging)
         observed = stats.get
         self.ranges = [(observed.get(f"lo{k}"), observed.get(f"hi{k}"))
                        for k in range(self.segments)]
