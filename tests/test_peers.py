@@ -65,3 +65,24 @@ def test_same_zip_in_two_batches_is_independent(spark):
     got = {r.seq: r.avg_price for r in peers.compare_with_peers(df, ["batch_id", "zip_code"])
            .collect()}
     assert got == {0: 20.0, 1: 20.0, 2: 100.0}
+
+
+def physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_group_table_is_broadcast_only_below_the_bound(spark):
+    df = priced(spark, [(i % 3, i % 5, i) for i in range(100)])
+    small = peers.attach_group_average(df, ["batch_id", "zip_code"])
+    assert "BroadcastHashJoin" in physical_plan(small)
+    # Above the bound no broadcast is asked for; with Spark's own size-based
+    # broadcast switched off, the readings are shuffle-joined.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = peers.attach_group_average(df, ["batch_id", "zip_code"], broadcast_max_groups=0)
+        plan = physical_plan(big)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" not in plan
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
