@@ -7,9 +7,10 @@ reading: repeated rows count every time.
 At scale the group table is far smaller than the readings.  It is computed
 with partial (map-side) aggregation, written once under the shared
 checkpoint folder with its row count observed on that write, and broadcast
-only when the count is below a bound.  Beyond the bound the readings are
-shuffle-joined to it, and adaptive execution splits any hot group across
-tasks.  The readings are never sorted or gathered by group, so a zip code
+only when the count is below a bound.  Beyond the bound no broadcast is
+requested: Spark may still broadcast the written table if its measured file
+size is under its own threshold, and otherwise shuffle-joins the readings
+to it, with adaptive execution splitting any hot group across tasks.  The readings are never sorted or gathered by group, so a zip code
 holding a third of all rows costs no more than any other.
 """
 
