@@ -7,11 +7,12 @@ the operators in this package return the texts and spans themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.llm.compression_rules import compression_verdict
 from gridtally.llm.exact_dedup import group_exact_copies
+from gridtally.llm.language_id import fit_language_model, predict_language
 from gridtally.tables import read_table
 
 
@@ -25,3 +26,17 @@ def compression_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     return (docs.select("doc_id", compression_verdict(F.col("text")).alias("v"))
             .select("doc_id", "v.*"))
+
+
+def is_held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept out of training: one in five, by the checksum of its id."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled documents not held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = fit_language_model(docs.where(~is_held_out()))
+    return (docs.select("doc_id", is_held_out().alias("held_out"),
+                        predict_language(spark, model, F.col("text")).alias("p"))
+            .select("doc_id", "held_out", "p.*"))
