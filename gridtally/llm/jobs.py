@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from gridtally.llm.compression_rules import compression_verdict
 from gridtally.llm.exact_dedup import group_exact_copies
 from gridtally.llm.language_id import fit_language_model, predict_language
+from gridtally.llm.packing import pack_documents
+from gridtally.llm.token_files import tokenizer_file
 from gridtally.tables import read_table
 
 
@@ -40,3 +42,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (docs.select("doc_id", is_held_out().alias("held_out"),
                         predict_language(spark, model, F.col("text")).alias("p"))
             .select("doc_id", "held_out", "p.*"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 1,024 tokens."""
+    return pack_documents(spark, read_table(spark, tables_dir, "documents"),
+                          tokenizer_file("byte_bpe_50k.tiktoken"))
