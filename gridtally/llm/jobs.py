@@ -14,7 +14,9 @@ from gridtally.llm.compression_rules import compression_verdict
 from gridtally.llm.exact_dedup import group_exact_copies
 from gridtally.llm.language_id import fit_language_model, predict_language
 from gridtally.llm.packing import pack_documents
+from gridtally.llm.sentencepiece_codec import encode_and_decode
 from gridtally.llm.token_files import tokenizer_file
+from gridtally.llm.wordpiece import count_word_pieces
 from gridtally.tables import read_table
 
 
@@ -48,3 +50,19 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document's tokens lie in training sequences of 1,024 tokens."""
     return pack_documents(spark, read_table(spark, tables_dir, "documents"),
                           tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def word_piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many greedy word pieces every document takes."""
+    docs = read_table(spark, tables_dir, "documents")
+    counts = count_word_pieces(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
+    return docs.select("doc_id", counts.alias("c")).select("doc_id", "c.*")
+
+
+def sentencepiece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    coded = encode_and_decode(read_table(spark, tables_dir, "documents"),
+                              tokenizer_file("piece_bpe_32k.model"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))

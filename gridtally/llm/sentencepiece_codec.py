@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import re
+import string
 from collections.abc import Iterator
 
 import ahocorasick
@@ -41,18 +42,31 @@ class PieceCodec:
             if self._merge(piece) == [piece]:
                 self._matches.add_word(piece, piece)
         self._matches.make_automaton()
-        # Units end where no piece can reach across: before a space mark, and around each
-        # character that no longer piece holds next to another.
-        if any(SPACE in piece.lstrip(SPACE) for piece in self._ids):
-            self._units = re.compile(r"(?s).+")
-        else:
-            joined = {c for piece in self._ids if len(piece) > 1 for c in piece}
-            alone = "".join(c for c in map(chr, range(128)) if c not in joined)
-            alone = f"[{re.escape(alone)}]" if alone else r"(?!)"
-            self._units = re.compile(rf"(?s){alone}|{SPACE}*(?:(?!{alone})[^{SPACE}])+|{SPACE}+")
+        self._units = re.compile(self._unit_pattern())
         self._apart = functools.lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
         self._unit_ids = functools.lru_cache(REMEMBERED_UNITS)(self._encode_unit)
 
+    def _unit_pattern(self) -> str:
+        """Cuts a text only where no piece can reach across, so that units encode on their own.
+
+        Those places are before a run of space marks, around a character that no
+        longer piece holds, and between a letter and a sign that no piece joins.
+        """
+        if any(SPACE in piece.lstrip(SPACE) for piece in self._ids):
+            return r"(?s).+"
+        joined, by_letter = set(), set()
+        for piece in self._ids:
+            for a, b in zip(piece, piece[1:]):
+                joined |= {a, b}
+                by_letter |= {b} if a.isalpha() else {a} if b.isalpha() else set()
+        single = re.escape("".join(c for c in map(chr, range(128)) if c not in joined))
+        signs = re.escape("".join(c for c in string.punctuation if c not in by_letter))
+        single, signs, letter = (f"[{single}]" if single else "(?!)", f"[{signs}]" if signs else "(?!)",
+                                 r"[^\W\d_]")
+        edge = rf"{SPACE}|{single}|\Z"
+        return (rf"(?s){single}|{SPACE}*{letter}+(?={signs}|{edge})|{SPACE}*{signs}+(?={letter}|{edge})"
+                rf"|{SPACE}*(?:(?!{single})[^{SPACE}])+|{SPACE}+")
+
     def _merge(self, text: str) -> list[str]:
         """The pieces that merging leaves: the best-scored pair first, the leftmost between equals."""
         parts = list(text)
