@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridtally.llm.compression_rules import compression_verdict
 from gridtally.llm.exact_dedup import group_exact_copies
 from gridtally.llm.language_id import fit_language_model, predict_language
+from gridtally.llm.near_dedup import near_duplicate_classes
 from gridtally.llm.packing import pack_documents
 from gridtally.llm.sentencepiece_codec import encode_and_decode
 from gridtally.llm.token_files import tokenizer_file
@@ -66,3 +67,8 @@ def sentencepiece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies of every document, and which one stays."""
+    return near_duplicate_classes(spark, read_table(spark, tables_dir, "documents"))
