@@ -12,9 +12,24 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.compression_rules import compression_verdict
 from gridtally.llm.exact_dedup import drop_exact_copies
+from gridtally.llm.language_id import UNDETERMINED, fit_language_model, predict_language
+from gridtally.llm.near_dedup import drop_near_copies
+from gridtally.llm.packing import pack_documents
+from gridtally.llm.token_files import tokenizer_file
 from gridtally.tables import read_table
 from gridtally.workspace import new_run_dir
 
+#: A document stays if one language is at least this likely.
+LEAST_LANGUAGE_SCORE = 0.5
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents without letters or without a clear language."""
+    model = fit_language_model(docs)
+    judged = docs.withColumn("_language", predict_language(spark, model, F.col("text")))
+    return judged.where((F.col("_language.lang_pred") != UNDETERMINED)
+                        & (F.col("_language.score") >= LEAST_LANGUAGE_SCORE)).drop("_language")
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -27,9 +42,22 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     return drop_exact_copies(docs)
 
 
+def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each class of near copies."""
+    return drop_near_copies(spark, docs)
+
+
+def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Place the documents' tokens in training sequences."""
+    return pack_documents(spark, docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
 STAGES = [
+    ("language_id", keep_known_languages),
     ("quality_rules", keep_good_text),
     ("exact_dedup", drop_copies),
+    ("near_dedup", drop_similar),
+    ("packing", pack),
 ]
 
 

@@ -15,10 +15,12 @@ from gridtally.llm.exact_dedup import group_exact_copies
 from gridtally.llm.language_id import fit_language_model, predict_language
 from gridtally.llm.near_dedup import near_duplicate_classes
 from gridtally.llm.packing import pack_documents
+from gridtally.llm.rule_ensemble import document_statistics, fit_rules
 from gridtally.llm.sentencepiece_codec import encode_and_decode
 from gridtally.llm.token_files import tokenizer_file
 from gridtally.llm.wordpiece import count_word_pieces
 from gridtally.tables import read_table
+from gridtally.workspace import new_run_dir
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,3 +74,17 @@ def sentencepiece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near copies of every document, and which one stays."""
     return near_duplicate_classes(spark, read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, learned from the labels of those not held out.
+
+    A document counts as good from a score of 0.3 on.
+    """
+    path = new_run_dir(spark, "statistics")
+    document_statistics(read_table(spark, tables_dir, "documents")).write.parquet(path)
+    statistics = spark.read.parquet(path)
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = fit_rules(spark, statistics.join(labels.where(~is_held_out()), "doc_id"))
+    return (statistics.select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
