@@ -91,12 +91,13 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Other columns are ignored; an empty table gives an empty result.
     """
     folder = new_run_dir(spark, "near-copies")
+    docs = docs.select("doc_id", "text")
 
     def stored(name: str, frame: DataFrame) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    sketches = stored("sketches", docs.select("doc_id", "text").mapInPandas(
+    sketches = stored("sketches", docs.mapInPandas(
         _sketch_documents, "doc_id bigint, digest binary, sketch array<bigint>"))
     first = sketches.groupBy("digest").agg(F.min("doc_id").alias("id"))
     texts = (sketches.join(first.select("id"), sketches["doc_id"] == first["id"], "left_semi")
