@@ -68,8 +68,8 @@ def place(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np
         size = int(lengths[i])
         gaps = np.flatnonzero(count[size:capacity]) + size if size < capacity else []
         if len(gaps):
-            # Sum of squares after the move, less what it is now, halved.
-            rise = np.where(gaps > size, count[gaps - size] + 1, 0) - count[gaps]
+            # By how much each choice changes the sum of squares, but for a constant.
+            rise = np.where(gaps > size, 2 * count[gaps - size] + 1, 0) - 2 * count[gaps]
             gap = int(gaps[rise.argmin()])
             chosen = by_gap[gap].pop()
             count[gap] -= 1
