@@ -26,7 +26,7 @@ ORDER = 4
 #: About this many labelled documents of each language are read to fit the model.
 SAMPLE_DOCS = 2000
 #: The model keeps this many contexts, the most frequent ones.
-MAX_CONTEXTS = 20_000
+MAX_CONTEXTS = 10_000
 BLOCK_BYTES = 1 << 20
 UNDETERMINED = "und"
 
@@ -104,10 +104,12 @@ def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 
 def build_model(counts: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> LanguageModel:
     """Freeze the counts (lang, gram, seen) into a context tree with code lengths."""
+    if not len(counts):
+        return LanguageModel([], np.zeros(256, np.int32), np.zeros((2, 1), np.int32), np.zeros((2, 0), np.float32))
     languages = sorted(counts["lang"].unique())
     gram = counts["gram"].to_numpy(np.int64)
     seen = counts["seen"].to_numpy(np.float64)
-    lang = np.searchsorted(languages, counts["lang"].to_numpy(str)) if languages else gram
+    lang = np.searchsorted(languages, counts["lang"].to_numpy(str))
     classes = np.zeros(256, np.int32)
     known = np.unique(gram & 255)
     classes[known] = np.arange(1, len(known) + 1)
@@ -123,7 +125,7 @@ def build_model(counts: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> Langu
     kept = kept.head(max_contexts).sort_values(["depth", "name"])
 
     child = np.zeros((len(kept) + 2, width), np.int32)
-    chance = np.zeros((len(languages), len(kept) + 2, width))
+    chance = np.zeros((len(kept) + 2, width, len(languages)), np.float32)
     at = np.ones(len(gram), np.int64)  # each gram's context of the current depth, 0: not kept
     first, names, parents = 1, np.zeros(1, np.int64), np.zeros(1, np.int64)
     for depth in range(ORDER + 1):
@@ -141,11 +143,12 @@ def build_model(counts: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> Langu
             mine = (lang == k) & (at > 0)
             cell = (at[mine] - first) * width + classes[gram[mine] & 255]
             table = np.bincount(cell, seen[mine], len(names) * width).reshape(len(names), width)
-            shorter = chance[k][parents] if depth else np.full((1, width), 1 / width)
-            chance[k, first:first + len(names)] = _blend(table, shorter)
+            shorter = chance[parents, :, k] if depth else np.full((1, width), 1 / width)
+            chance[first:first + len(names), :, k] = _blend(table, shorter)
     child[0] = 0
-    bits = -np.log2(np.maximum(chance, 1e-12)).transpose(1, 2, 0).reshape(-1, len(languages))
-    return LanguageModel(languages, classes, child, np.ascontiguousarray(bits, np.float32))
+    np.maximum(chance, 1e-12, out=chance)
+    bits = np.negative(np.log2(chance, out=chance), out=chance).reshape(-1, len(languages))
+    return LanguageModel(languages, classes, child, bits)
 
 
 def fit_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
