@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.operators.peers import BROADCAST_MAX_GROUPS, materialize_groups
+from gridtally.operators.peers import materialize_groups
 
 # Offsets per block of the running maximum; bounds the rows one task sorts.
 OFFSET_BLOCK = 1 << 20
@@ -33,12 +33,14 @@ def with_lateness(messages: DataFrame, offset_block: int = OFFSET_BLOCK) -> Data
 
     Copies of a message are identical rows, so they collapse with a plain
     distinct.  Rows are hash-partitioned once by offset block; the distinct
-    and the in-block running maximum both reuse that partitioning, so the
+    and the in-block running maximum both reuse that partitioning.  The blocks'
+    maxima come from the raw messages, where copies change nothing, so the
     messages are shuffled only once.
     """
     block_key = PARTITION + ["_block"]
     blocked = (messages.select("seq", *PARTITION, "kafka_offset", "ingest_ts")
                .withColumn("_block", F.floor(F.col("kafka_offset") / F.lit(offset_block))))
+    block_max = blocked.groupBy(*block_key).agg(F.max("ingest_ts").alias("_block_max"))
     blocked = blocked.repartition(*block_key).distinct()
     in_block = Window.partitionBy(*block_key).orderBy("kafka_offset").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -46,15 +48,10 @@ def with_lateness(messages: DataFrame, offset_block: int = OFFSET_BLOCK) -> Data
     # "smaller offset" is exactly "earlier row" in this order.
     local = blocked.withColumn("_prev_in_block", F.max("ingest_ts").over(in_block))
 
-    block_max = blocked.groupBy(*block_key).agg(F.max("ingest_ts").alias("_block_max"))
     earlier = Window.partitionBy(*PARTITION).orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     carry = block_max.select(*block_key, F.max("_block_max").over(earlier).alias("_carry"))
-    carry, n_blocks = materialize_groups(carry)
-    if n_blocks <= BROADCAST_MAX_GROUPS:
-        carry = F.broadcast(carry)
-
-    joined = local.join(carry, on=block_key, how="inner")
+    joined = local.join(materialize_groups(carry), on=block_key, how="inner")
     before = F.greatest(F.col("_prev_in_block"), F.col("_carry"))
     late = F.unix_micros(before) - F.unix_micros(F.col("ingest_ts"))
     late_by = F.when(late > 0, late).otherwise(F.lit(0)).cast("bigint")

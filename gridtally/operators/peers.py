@@ -4,29 +4,22 @@ A group is a zip code within a micro-batch (batch jobs) or within a 5-second
 ingestion-time window (streaming jobs).  The average is a plain mean per
 reading: repeated rows count every time.
 
-At scale the group table is far smaller than the readings.  It is computed
-with partial (map-side) aggregation, written once under the shared
-checkpoint folder with its row count observed on that write, and broadcast
-only when the count is below a bound.  Beyond the bound no broadcast is
-requested: Spark may still broadcast the written table if its measured file
-size is under its own threshold, and otherwise shuffle-joins the readings
-to it, with adaptive execution splitting any hot group across tasks.  The readings are never sorted or gathered by group, so a zip code
-holding a third of all rows costs no more than any other.
+The group table is far smaller than the readings.  It comes from a partial
+(map-side) aggregation and is written once under the shared checkpoint folder,
+so Spark knows its size when it joins: a small one is broadcast, a large one is
+shuffle-joined, with adaptive execution splitting hot groups across tasks.  The
+readings are never gathered by group, so a zip code holding a third of all rows
+costs no more than any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.pricing import above_average
 from gridtally.workspace import new_run_dir
 
-# Groups up to this many rows are broadcast to every task (about 40 bytes a
-# row, so at most ~80 MB); larger group tables are shuffle-joined.
-BROADCAST_MAX_GROUPS = 2_000_000
-
-
 def group_average(priced: DataFrame, keys: list[str]) -> DataFrame:
     """``keys``, ``readings`` (row count) and ``avg_price`` (mean u_price) per group."""
     return (priced.groupBy(*keys)
@@ -34,27 +27,20 @@ def group_average(priced: DataFrame, keys: list[str]) -> DataFrame:
                  F.avg("u_price").alias("avg_price")))
 
 
-def materialize_groups(groups: DataFrame) -> tuple[DataFrame, int]:
-    """Write a small derived table under the checkpoint folder; return it and its row count.
+def materialize_groups(groups: DataFrame) -> DataFrame:
+    """Write a small derived table under the checkpoint folder and read it back.
 
-    The count is observed on the write itself, so the table is computed once.
-    The written table cuts the lineage: a lost executor re-reads it instead
-    of re-aggregating the input.
+    A lost executor then re-reads it instead of aggregating the input again.
     """
     spark = groups.sparkSession
     path = new_run_dir(spark, "groups")
-    size = Observation("group_rows")
-    counted = groups.observe(size, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path), int(size.get.get("rows", 0))
+    groups.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
-def attach_group_average(priced: DataFrame, keys: list[str],
-                         broadcast_max_groups: int = BROADCAST_MAX_GROUPS) -> DataFrame:
+def attach_group_average(priced: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``avg_price`` of each row's group; every row finds its group once."""
-    groups, n_groups = materialize_groups(group_average(priced, keys).drop("readings"))
-    if n_groups <= broadcast_max_groups:
-        groups = F.broadcast(groups)
+    groups = materialize_groups(group_average(priced, keys).drop("readings"))
     return priced.join(groups, on=keys, how="inner")
 
 
@@ -64,7 +50,6 @@ def flag_above_average(with_average: DataFrame) -> DataFrame:
         "exceed_status", above_average(F.col("u_price"), F.col("avg_price")))
 
 
-def compare_with_peers(priced: DataFrame, keys: list[str],
-                       broadcast_max_groups: int = BROADCAST_MAX_GROUPS) -> DataFrame:
+def compare_with_peers(priced: DataFrame, keys: list[str]) -> DataFrame:
     """Average per group, attached to each row, and the flag."""
-    return flag_above_average(attach_group_average(priced, keys, broadcast_max_groups))
+    return flag_above_average(attach_group_average(priced, keys))

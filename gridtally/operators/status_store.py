@@ -43,21 +43,8 @@ def status_rows(cells: DataFrame) -> DataFrame:
     return per_key.select(*decoded)
 
 
-def latest_result_per_key(results: DataFrame) -> DataFrame:
-    """Of results sharing a row key, the one with the highest (batch_id, seq)."""
+def latest_result_per_key(results: DataFrame, order: tuple[str, ...] = ("batch_id", "seq")) -> DataFrame:
+    """Of results sharing a row key, the one that is last in ``order``."""
     fields = ["meter_id", "tariff", "timestamp", "meter_usage", "zip_code", "exceed_status"]
-    winner = F.max_by(F.struct(*fields), F.struct("batch_id", "seq")).alias("w")
+    winner = F.max_by(F.struct(*fields), F.struct(*order)).alias("w")
     return results.groupBy("row_key").agg(winner).select("row_key", "w.*")
-
-
-def merge_cells(stored: DataFrame, written: DataFrame) -> DataFrame:
-    """The store after ``written`` cells, which are newer than every stored cell.
-
-    ``stored`` carries versions; ``written`` cells outrank all of them.  One
-    aggregation over the union keeps the newest value per cell.
-    """
-    rank = F.struct(F.col("_newer"), F.col("version"))
-    both = (stored.select(*CELL_KEY, "value", "version", F.lit(0).alias("_newer"))
-            .unionByName(written.select(*CELL_KEY, "value", "version",
-                                        F.lit(1).alias("_newer"))))
-    return both.groupBy(*CELL_KEY).agg(F.max_by("value", rank).alias("value"))

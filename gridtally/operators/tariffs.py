@@ -17,7 +17,7 @@ def tariff_prices(tariffs: DataFrame) -> DataFrame:
     Rows count in ``seq`` order: the last row named exactly ``standard`` sets
     the standard price and the last other row the other price; a missing
     class costs 0.0.  A price that is not a finite decimal number fails the
-    job when the row is computed.
+    job, whichever of the two columns is read.
     """
     text = F.col("price")
     number = text.try_cast("double")
@@ -33,11 +33,9 @@ def tariff_prices(tariffs: DataFrame) -> DataFrame:
     )
     failure = F.raise_error(F.concat(F.lit("tariff price is not a finite number: "),
                                      F.coalesce(F.col("bad_example"), F.lit("null"))))
-    return summary.select(
-        F.when(F.col("bad_prices") > 0, failure)
-         .otherwise(F.coalesce(F.col("standard_price"), F.lit(0.0))).alias("standard_price"),
-        F.coalesce(F.col("other_price"), F.lit(0.0)).alias("other_price"),
-    )
+    return summary.select(*(
+        F.when(F.col("bad_prices") > 0, failure).otherwise(F.coalesce(F.col(name), F.lit(0.0))).alias(name)
+        for name in ("standard_price", "other_price")))
 
 
 def resolve_prices(tariffs: DataFrame) -> TariffPrices:

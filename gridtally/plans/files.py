@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions.pricing import TariffPrices
 from gridtally.operators import lines as dir_lines
 from gridtally.operators import peers
 from gridtally.operators.readings import parse_lines, rejected_lines, valid_lines
@@ -72,16 +73,24 @@ def sink_topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topics(spark, root, REPLAY_TOPIC).select("topic", "value")
 
 
+def status_of_lines(lines: DataFrame, prices: TariffPrices, quarantine: str) -> DataFrame:
+    """Price and flag reading lines as one batch; invalid ones go to ``quarantine``.
+
+    ``lines`` has ``file_path, line_no, value``, as from a table of lines or from
+    :func:`gridtally.sources.text_dir.read_text_dir`.
+    """
+    parsed = parse_lines(lines)
+    rejected_lines(parsed).select("file_path", "line_no", "value", "reason") \
+        .write.mode("errorifexists").parquet(quarantine)
+    flagged = peers.compare_with_peers(with_cost(valid_lines(parsed), prices), ["zip_code"])
+    return flagged.select("file_path", "line_no", *RESULT_FIELDS)
+
+
 def usage_status_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill: price and flag every reading line of the drop directory as one batch.
 
     Invalid lines go to a quarantine with their file and line number.
     """
     prices = resolve_prices(read_table(spark, tables_dir, "tariffs"))
-    parsed = parse_lines(drop_dir_lines(spark, tables_dir))
-    quarantine = f"{new_run_dir(spark, 'usage_status_files')}/quarantine"
-    rejected_lines(parsed).select("file_path", "line_no", "value", "reason") \
-        .write.mode("errorifexists").parquet(quarantine)
-    priced = with_cost(valid_lines(parsed), prices)
-    flagged = peers.compare_with_peers(priced, ["zip_code"])
-    return flagged.select("file_path", "line_no", *RESULT_FIELDS)
+    return status_of_lines(drop_dir_lines(spark, tables_dir), prices,
+                           f"{new_run_dir(spark, 'usage_status_files')}/quarantine")

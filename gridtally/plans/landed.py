@@ -17,17 +17,17 @@ from gridtally.operators.readings import missing_field_rows, valid_landed
 from gridtally.operators.status_store import status_rows
 from gridtally.operators.tariffs import resolve_prices, with_cost
 from gridtally.schemas import RESULT_FIELDS
+from gridtally.sinks.batches import BatchStore
 from gridtally.sinks.documents import append_documents, read_documents
 from gridtally.sinks.fan_out import fan_out
 from gridtally.sinks.text import read_text_lines, write_text_lines
-from gridtally.sinks.wide_column import (read_written_cells, store_view, upsert_results,
-                                         write_version)
+from gridtally.sinks.wide_column import StatusStore, current_values
 from gridtally.tables import read_table
 from gridtally.workspace import new_run_dir
 
 BATCH_GROUP = ["batch_id", "zip_code"]
-# A batch job writes each store once per run: its one write unit.
-RUN_WRITE_ID = 0
+# The text of a batch job's run is one batch.
+RUN_TEXT = 0
 RESULT_COLUMNS = ["seq", "batch_id", *RESULT_FIELDS]
 
 
@@ -99,31 +99,39 @@ def export_wide_column_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.wide_column_cells(landed_results(spark, tables_dir))
 
 
-def sink_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stored_results(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Compute the results once, store them at ``folder`` and return this run's rows."""
+    results = landed_results(spark, tables_dir)
+    return BatchStore(spark, folder, results.schema).append(results)
+
+
+def sink_text_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Result rows printed as ``MeterReading(...)`` lines into a text folder, read back."""
-    folder = f"{new_run_dir(spark, 'sink_text_lines')}/text"
-    write_text_lines(landed_results(spark, tables_dir), folder, RUN_WRITE_ID)
+    folder = f"{output or new_run_dir(spark, 'sink_text_lines')}/text"
+    write_text_lines(landed_results(spark, tables_dir), folder, RUN_TEXT)
     return read_text_lines(spark, folder)
 
 
-def sink_document_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Result rows appended to the document store, one document each, read back."""
-    store = f"{new_run_dir(spark, 'sink_document_append')}/documents"
-    append_documents(landed_results(spark, tables_dir), store, RUN_WRITE_ID)
+def sink_document_append(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Result rows added to the document store at ``output``, one document each; returns the store.
+
+    Batches stored by earlier runs stay; one that is stored again replaces its own documents.
+    """
+    store = f"{output or new_run_dir(spark, 'sink_document_append')}/documents"
+    append_documents(landed_results(spark, tables_dir), store)
     return read_documents(spark, store)
 
 
-def sink_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sink_fan_out(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The same results sent to the console text and to the document store.
 
-    Results are computed once and persisted; both sinks write from that copy
-    at the same time.
+    Results are computed and stored once; both sinks write from that copy.
     """
-    run = new_run_dir(spark, "sink_fan_out")
-    fan_out(landed_results(spark, tables_dir), [
-        lambda rows: write_text_lines(rows, f"{run}/console", RUN_WRITE_ID),
-        lambda rows: append_documents(rows, f"{run}/documents", RUN_WRITE_ID),
-    ], skip_empty=False)
+    run = output or new_run_dir(spark, "sink_fan_out")
+    fan_out(stored_results(spark, tables_dir, f"{run}/results"), [
+        lambda rows: write_text_lines(rows, f"{run}/console", RUN_TEXT),
+        lambda rows: append_documents(rows, f"{run}/documents"),
+    ])
     console = read_text_lines(spark, f"{run}/console").select(
         F.lit("console").alias("sink"), F.col("line").alias("payload"))
     docs = read_documents(spark, f"{run}/documents").select(
@@ -131,12 +139,16 @@ def sink_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     return console.unionByName(docs)
 
 
-def sink_keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The status store after merging the results; the last write per key wins."""
-    stored = read_table(spark, tables_dir, "status_cells")
-    writes = f"{new_run_dir(spark, 'sink_keyed_upsert')}/cells"
-    upsert_results(landed_results(spark, tables_dir), writes, RUN_WRITE_ID, write_version(stored))
-    return store_view(stored, read_written_cells(spark, writes))
+def sink_keyed_upsert(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The status store at ``output`` after merging the results; the last write per key wins.
+
+    A new store starts from the table ``status_cells``.  The merged store is
+    written, and the next run starts from it.
+    """
+    folder = f"{output or new_run_dir(spark, 'sink_keyed_upsert')}/cells"
+    store = StatusStore(spark, folder, read_table(spark, tables_dir, "status_cells"))
+    store.upsert(landed_results(spark, tables_dir))
+    return current_values(store.merge())
 
 
 def read_status_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,22 +156,20 @@ def read_status_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_rows(read_table(spark, tables_dir, "status_cells"))
 
 
-def usage_status_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def usage_status_readings(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Main job over landed readings: price, average, flag, and store every result.
 
-    Results are computed once and persisted; the result table, the document
-    store and the wide-column store write from that copy concurrently, as
-    does the quarantine of rows lacking a field.  Returns the stored result
-    rows.
+    Results are computed and stored once; the document store and the status
+    store write from that copy, while rows lacking a field go to a quarantine.
+    All stores lie under ``output`` and keep what earlier runs stored.  Returns
+    this run's result rows.
     """
-    run = new_run_dir(spark, "usage_status_readings")
-    readings = read_table(spark, tables_dir, "meter_readings")
-    version = write_version(read_table(spark, tables_dir, "status_cells"))
-    quarantine = missing_field_rows(readings)
-    fan_out(landed_results(spark, tables_dir), [
-        lambda rows: rows.write.mode("errorifexists").parquet(f"{run}/results"),
-        lambda rows: append_documents(rows, f"{run}/documents", RUN_WRITE_ID),
-        lambda rows: upsert_results(rows, f"{run}/cells", RUN_WRITE_ID, version),
-        lambda rows: quarantine.write.mode("errorifexists").parquet(f"{run}/quarantine"),
-    ], skip_empty=False)
-    return spark.read.parquet(f"{run}/results").select(*RESULT_COLUMNS)
+    run = output or new_run_dir(spark, "usage_status_readings")
+    missing = missing_field_rows(read_table(spark, tables_dir, "meter_readings"))
+    results = stored_results(spark, tables_dir, f"{run}/results")
+    fan_out(results, [
+        lambda rows: append_documents(rows, f"{run}/documents"),
+        lambda rows: StatusStore(spark, f"{run}/cells").upsert(rows),
+        lambda rows: BatchStore(spark, f"{run}/quarantine", missing.schema).append(missing),
+    ])
+    return results.select(*RESULT_COLUMNS)

@@ -1,107 +1,66 @@
-"""Streaming jobs over the topic and the landing table, replayed from storage.
+"""Streaming jobs over stored tables of topic messages and landed readings.
 
-Each job replays its input table into a streaming folder in arrival order
-(partition offsets for topics, processing batches for landed readings), runs
-the Structured Streaming query after every appended range on one checkpoint
-(so every range boundary is a stop and a resume), ends the bounded input so
-every window closes, and returns what its sinks stored.
-
-The watermark delay of a replay is the smallest that drops no row of it,
-computed from the ranges; ``usage_status_late_drop`` uses a short one on
-purpose.
+Each job streams its table as it is stored, oldest files first and a bounded
+number per micro-batch, with offsets and open windows in a checkpoint.  At the end
+of the table every window closes, and the job returns what its sinks stored.  A
+job that must keep every row takes its watermark delay from the files' times and
+raises an error if a row is dropped all the same.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from gridtally.functions.pricing import TariffPrices
 from gridtally.operators.readings import valid_landed
 from gridtally.operators.tariffs import resolve_prices, with_cost
-from gridtally.schemas import LANDED_READING
-from gridtally.sinks.fan_out import fan_out
+from gridtally.schemas import LANDED_READING, TOPIC_MESSAGE
 from gridtally.sinks.text import read_text_lines, write_raw_lines
-from gridtally.sinks.wide_column import write_version
-from gridtally.sources.topics import STORED_SCHEMA, stream_topics
+from gridtally.sources.stored_streams import delay_without_drops, stream_table
+from gridtally.sources.topics import in_topics
 from gridtally.streaming.aggregates import WindowedAggregate
-from gridtally.streaming.feed import FolderFeed
 from gridtally.streaming.runs import StatelessStream, rows_dropped_late
 from gridtally.streaming.usage_status import JobFolders, WindowedUsageStatus, price_messages
 from gridtally.streaming.windows import window_averages, with_window
 from gridtally.tables import read_table
 from gridtally.workspace import new_run_dir
 
-# Ranges each replay is cut into; every range is one run of the stream.
-REPLAY_SEGMENTS = 4
-# Watermark delay of the late-drop job.
-SHORT_DELAY = "1 second"
-# Topics the tail and the union subscribe to (repeated names count once).
 TAIL_TOPICS = "meter-raw,meter-east,meter-raw,meter-west"
 UNION_TOPICS = "meter-east,meter-west,meter-east"
 SOURCE_TOPIC = "meter-raw"
 
 WINDOWED_COLUMNS = ["seq", "window_start", "meter_id", "tariff", "timestamp", "meter_usage",
                     "zip_code", "u_price", "avg_price", "exceed_status"]
-TOPIC_SCHEMA = T.StructType([*STORED_SCHEMA.fields, T.StructField("topic", T.StringType())])
-
-
-def topic_feed(spark: SparkSession, tables_dir: str, root: str,
-               segments: int = REPLAY_SEGMENTS) -> FolderFeed:
-    """Topic messages replayed into ``root`` in offset ranges, one folder per topic."""
-    messages = read_table(spark, tables_dir, "topic_messages")
-    return FolderFeed(messages, root, "kafka_offset", segments, partition_by="topic",
-                      per=["topic", "kafka_partition"])
-
-
-def landed_feed(spark: SparkSession, tables_dir: str, folder: str,
-                segments: int = REPLAY_SEGMENTS) -> FolderFeed:
-    """Landed readings replayed into ``folder`` in ranges of their processing batch."""
-    readings = read_table(spark, tables_dir, "meter_readings")
-    return FolderFeed(readings, folder, "batch_id", segments)
-
 
-def all_topics_stream(spark: SparkSession, root: str):
-    return lambda: spark.readStream.schema(TOPIC_SCHEMA).parquet(root)
 
+def topic_stream(spark: SparkSession, tables_dir: str) -> Callable[[], DataFrame]:
+    return lambda: stream_table(spark, tables_dir, "topic_messages", TOPIC_MESSAGE)
 
-def landed_stream(spark: SparkSession, folder: str):
-    return lambda: spark.readStream.schema(LANDED_READING).parquet(folder)
 
+def landed_stream(spark: SparkSession, tables_dir: str) -> Callable[[], DataFrame]:
+    return lambda: stream_table(spark, tables_dir, "meter_readings", LANDED_READING)
 
-def replay(job, feed: FolderFeed, first: int = 0, last: int | None = None,
-           finish: bool = True) -> None:
-    """Append ranges ``first..last-1`` running the job after each; then end the input."""
-    last = feed.segments if last is None else last
-    for k in range(first, last):
-        feed.append(k)
-        job.run()
-    if finish:
-        job.finish()
 
-
-def _windowed_job(spark: SparkSession, tables_dir: str, run: JobFolders, kind: str,
-                  label: str, delay: str | None = None, stores: bool = True):
+def windowed_results(spark: SparkSession, tables_dir: str, job_name: str, kind: str,
+                     label: str = "window_start", stores: bool = True, output: str | None = None) -> DataFrame:
+    """Run the windowed main job over a whole stored table and return the stored results."""
+    name, stream = (("topic_messages", topic_stream) if kind == "messages" else
+                    ("meter_readings", landed_stream))
     prices = resolve_prices(read_table(spark, tables_dir, "tariffs"))
-    if kind == "messages":
-        feed = topic_feed(spark, tables_dir, run.topics)
-        source = all_topics_stream(spark, run.topics)
-    else:
-        feed = landed_feed(spark, tables_dir, run.landing)
-        source = landed_stream(spark, run.landing)
-    delay = delay or f"{feed.no_drop_delay_seconds()} seconds"
-    version = write_version(read_table(spark, tables_dir, "status_cells")) if stores else 0
-    job = WindowedUsageStatus(spark, run, source, kind, prices, delay, label=label,
-                              write_version=version, stores=stores)
-    return job, feed
+    job = WindowedUsageStatus(
+        spark, JobFolders(output or new_run_dir(spark, job_name)), stream(spark, tables_dir), kind, prices,
+        delay_without_drops(read_table(spark, tables_dir, name)), label, stores, keep_all=True)
+    job.run()
+    job.finish()
+    return job.results()
 
 
 def usage_status_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windowed main job over the topic, stored to every sink; returns the stored results."""
-    run = JobFolders(new_run_dir(spark, "usage_status_windowed"))
-    job, feed = _windowed_job(spark, tables_dir, run, "messages", "window_start")
-    replay(job, feed)
-    return job.results().select(*WINDOWED_COLUMNS)
+    return windowed_results(spark, tables_dir, "usage_status_windowed", "messages").select(*WINDOWED_COLUMNS)
 
 
 def usage_status_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,83 +70,48 @@ def usage_status_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     flagged, and stored as documents, cells and text; invalid messages are
     quarantined and empty micro-batches write nothing.
     """
-    run = JobFolders(new_run_dir(spark, "usage_status_batch"))
-    job, feed = _windowed_job(spark, tables_dir, run, "messages", "batch_start")
-    replay(job, feed)
-    cols = ["batch_start" if c == "window_start" else c for c in WINDOWED_COLUMNS]
-    return job.results().select(*cols)
-
-
-def usage_status_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The windowed job stopped half-way through the topic and restarted on its checkpoint.
-
-    The second run is a new job instance, as after a process restart; the
-    stored output equals one uninterrupted run.
-    """
-    run = JobFolders(new_run_dir(spark, "usage_status_resume"))
-    first, feed = _windowed_job(spark, tables_dir, run, "messages", "window_start")
-    half = feed.segments // 2
-    replay(first, feed, 0, half, finish=False)
-    second = WindowedUsageStatus(spark, run, first.source, "messages", first.prices, first.delay,
-                                 write_version=first.write_version)
-    replay(second, feed, half, feed.segments)
-    return second.results().select(*WINDOWED_COLUMNS)
+    results = windowed_results(spark, tables_dir, "usage_status_batch", "messages", "batch_start")
+    return results.select(*("batch_start" if c == "window_start" else c for c in WINDOWED_COLUMNS))
 
 
 def usage_status_windowed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Windowed main job over landed readings, streamed in processing order."""
-    run = JobFolders(new_run_dir(spark, "usage_status_windowed_readings"))
-    job, feed = _windowed_job(spark, tables_dir, run, "landed", "window_start", stores=False)
-    replay(job, feed)
-    return job.results().select(*WINDOWED_COLUMNS)
+    """Windowed main job over landed readings."""
+    return windowed_results(spark, tables_dir, "usage_status_windowed_readings", "landed",
+                            stores=False).select(*WINDOWED_COLUMNS)
 
 
 def join_window_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed reading joined to its zip's average in its 5-second window."""
-    run = JobFolders(new_run_dir(spark, "join_window_average"))
-    job, feed = _windowed_job(spark, tables_dir, run, "landed", "window_start", stores=False)
-    replay(job, feed)
-    return job.results().select("seq", "window_start", "zip_code", "u_price", "avg_price")
+    results = windowed_results(spark, tables_dir, "join_window_average", "landed", stores=False)
+    return results.select("seq", "window_start", "zip_code", "u_price", "avg_price")
 
 
-def usage_status_late_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The windowed job with a short watermark delay: how many readings it dropped as late.
+def late_drop_report(job: WindowedUsageStatus, messages: DataFrame) -> DataFrame:
+    """How many readings a finished job dropped as late, of the ``messages`` it was given.
 
     One row: the delay, valid readings read, result rows stored, readings
     dropped (read but never stored), and the stateful operators' own count
     of late rows dropped (each operator counts a row it drops).
     """
-    run = JobFolders(new_run_dir(spark, "usage_status_late_drop"))
-    job, feed = _windowed_job(spark, tables_dir, run, "messages", "window_start",
-                              delay=SHORT_DELAY, stores=False)
-    replay(job, feed)
-    prices = job.prices
-    valid_in = price_messages(read_table(spark, tables_dir, "topic_messages"), prices).count()
+    valid_in = price_messages(messages, job.prices).count()
     stored = job.results().count()
-    return spark.createDataFrame(
-        [(SHORT_DELAY, valid_in, stored, valid_in - stored, rows_dropped_late(job.progress))],
+    return job.spark.createDataFrame(
+        [(job.delay, valid_in, stored, valid_in - stored, rows_dropped_late(job.progress))],
         "watermark_delay string, readings_in bigint, readings_out bigint, "
         "dropped_late bigint, operator_late_drops bigint")
 
 
-def _landed_aggregate(spark: SparkSession, tables_dir: str, job_name: str, build,
-                      split: bool = False) -> DataFrame:
-    root = new_run_dir(spark, job_name)
-    feed = landed_feed(spark, tables_dir, f"{root}/landing")
-    delay = f"{feed.no_drop_delay_seconds()} seconds"
-    source = landed_stream(spark, f"{root}/landing")
-    job = WindowedAggregate(spark, root, source, build, delay)
-    if split:
-        half = feed.segments // 2
-        replay(job, feed, 0, half, finish=False)
-        job = WindowedAggregate(spark, root, source, build, delay)
-        replay(job, feed, half, feed.segments)
-    else:
-        replay(job, feed)
+def _aggregated(spark: SparkSession, tables_dir: str, job_name: str, table: str,
+                source: Callable[[], DataFrame], build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    delay = delay_without_drops(read_table(spark, tables_dir, table))
+    job = WindowedAggregate(spark, new_run_dir(spark, job_name), source, build, delay, keep_all=True)
+    job.run()
+    job.finish()
     return job.rows()
 
 
-def _zip_window_averages(prices):
+def zip_window_averages(prices: TariffPrices) -> Callable[[DataFrame], DataFrame]:
+    """Readings and mean cost per window and zip code of a stream of landed readings."""
     def build(stream: DataFrame) -> DataFrame:
         priced = with_cost(valid_landed(stream), prices)
         averages = window_averages(with_window(priced), ["zip_code"])
@@ -199,15 +123,8 @@ def _zip_window_averages(prices):
 def agg_zip_average_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings and mean cost per zip code and 5-second ingestion window, as windows close."""
     prices = resolve_prices(read_table(spark, tables_dir, "tariffs"))
-    return _landed_aggregate(spark, tables_dir, "agg_zip_average_window",
-                             _zip_window_averages(prices))
-
-
-def stream_checkpoint_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Window averages from two runs on one checkpoint, stopped inside open windows."""
-    prices = resolve_prices(read_table(spark, tables_dir, "tariffs"))
-    return _landed_aggregate(spark, tables_dir, "stream_checkpoint_resume",
-                             _zip_window_averages(prices), split=True)
+    return _aggregated(spark, tables_dir, "agg_zip_average_window", "meter_readings",
+                       landed_stream(spark, tables_dir), zip_window_averages(prices))
 
 
 def stream_tumbling_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,58 +133,55 @@ def stream_tumbling_window(spark: SparkSession, tables_dir: str) -> DataFrame:
         counts = with_window(stream).groupBy("window").agg(F.count(F.lit(1)).alias("readings"))
         return counts.select(F.col("window.start").alias("window_start"),
                              F.col("window.end").alias("window_end"), "readings")
-    return _landed_aggregate(spark, tables_dir, "stream_tumbling_window", build)
+    return _aggregated(spark, tables_dir, "stream_tumbling_window", "meter_readings",
+                       landed_stream(spark, tables_dir), build)
 
 
 def stream_micro_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and seq range of each non-empty 5-second arrival batch of the topic stream."""
-    root = new_run_dir(spark, "stream_micro_batch")
-    feed = topic_feed(spark, tables_dir, f"{root}/topics")
-    delay = f"{feed.no_drop_delay_seconds()} seconds"
-
     def build(stream: DataFrame) -> DataFrame:
         batches = with_window(stream).groupBy("window").agg(
             F.count(F.lit(1)).alias("messages"), F.min("seq").alias("min_seq"),
             F.max("seq").alias("max_seq"))
         return batches.select(F.col("window.start").alias("batch_start"), "messages",
                               "min_seq", "max_seq")
+    return _aggregated(spark, tables_dir, "stream_micro_batch", "topic_messages",
+                       topic_stream(spark, tables_dir), build)
 
-    job = WindowedAggregate(spark, root, all_topics_stream(spark, f"{root}/topics"), build, delay)
-    replay(job, feed)
+
+def _subscribed(spark: SparkSession, tables_dir: str, job_name: str, topics: str, *columns: str) -> DataFrame:
+    job = StatelessStream(spark, lambda: topic_stream(spark, tables_dir)().where(in_topics(topics))
+                          .select(*columns), new_run_dir(spark, job_name))
+    job.run()
     return job.rows()
 
 
 def stream_topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of one topic as (seq, value), offsets kept in a checkpoint."""
-    root = new_run_dir(spark, "stream_topic_source")
-    feed = topic_feed(spark, tables_dir, f"{root}/topics")
-    job = StatelessStream(spark, lambda: stream_topics(spark, f"{root}/topics", SOURCE_TOPIC)
-                          .select("seq", F.col("value").cast("string").alias("value")),
-                          root)
-    replay(job, feed)
-    return job.rows()
+    return _subscribed(spark, tables_dir, "stream_topic_source", SOURCE_TOPIC, "seq", "value")
 
 
 def stream_multi_topic_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages of a comma-separated topic list merged into one stream (UNION ALL)."""
-    root = new_run_dir(spark, "stream_multi_topic_union")
-    feed = topic_feed(spark, tables_dir, f"{root}/topics")
-    job = StatelessStream(spark, lambda: stream_topics(spark, f"{root}/topics", UNION_TOPICS)
-                          .select("topic", "seq", "value"), root)
-    replay(job, feed)
-    return job.rows()
+    """Messages of a comma-separated topic list merged into one stream, repeats included."""
+    return _subscribed(spark, tables_dir, "stream_multi_topic_union", UNION_TOPICS, "topic", "seq", "value")
 
 
-def topic_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw message of several topics printed as text, micro-batch by micro-batch."""
-    root = new_run_dir(spark, "topic_tail")
-    feed = topic_feed(spark, tables_dir, f"{root}/topics")
+def tail_topics(spark: SparkSession, messages: Callable[[], DataFrame], topics: str, root: str) -> StatelessStream:
+    """A tail of several topics that prints every raw message as text under ``<root>/text``.
 
+    ``run()`` prints what has arrived and ``start()`` follows live; either resumes
+    from the checkpoint.  Micro-batches without messages print nothing.
+    """
     def print_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.where(F.col("value").isNotNull()).select(F.col("value").alias("line"))
-        fan_out(lines, [lambda rows: write_raw_lines(rows, f"{root}/text", batch_id)])
+        if not batch.isEmpty():
+            write_raw_lines(batch, f"{root}/text", batch_id)
+
+    return StatelessStream(spark, lambda: messages().where(in_topics(topics) & F.col("value").isNotNull())
+                           .select(F.col("value").alias("line")), root, print_batch)
+
 
-    tail = StatelessStream(spark, lambda: stream_topics(spark, f"{root}/topics", TAIL_TOPICS), root,
-                           sink=print_batch)
-    replay(tail, feed)
-    return read_text_lines(spark, f"{root}/text").select("line")
+def topic_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw message of several topics printed as text, micro-batch by micro-batch."""
+    root = new_run_dir(spark, "topic_tail")
+    tail_topics(spark, topic_stream(spark, tables_dir), TAIL_TOPICS, root).run()
+    return read_text_lines(spark, f"{root}/text")

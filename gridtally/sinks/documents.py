@@ -1,29 +1,27 @@
-"""Document store in file form.
-
-Documents are Parquet rows ``(batch_id, meter_data)``, where ``meter_data``
-holds the compact JSON object.  Each write unit (a micro-batch, or one run
-of a batch job) owns one folder ``write_id=<id>``, and a replayed unit
-rewrites only its folder.  Within a folder, documents are clustered by
-``batch_id``, so reading one batch skips the rest by row-group statistics.
-Documents are never merged: repeated results stay repeated.
+"""Document store: one compact JSON document per result row, grouped by ``batch_id``.
+
+Repeated results stay separate documents.  A batch that is stored again
+replaces its own documents.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridtally.operators.exports import documents
-from gridtally.sinks.files import replace_partitions
+from gridtally.sinks.batches import BatchStore
+
+
+def _store(spark: SparkSession, folder: str) -> BatchStore:
+    return BatchStore(spark, folder, "batch_id bigint, meter_data string")
 
 
-def append_documents(results: DataFrame, store: str, write_id: int,
-                     batch_col: str = "batch_id") -> None:
-    docs = documents(results, F.col(batch_col).alias("batch_id"))
-    clustered = docs.sortWithinPartitions("batch_id").withColumn("write_id", F.lit(write_id))
-    replace_partitions(clustered, store, "write_id", only_value=write_id)
+def append_documents(results: DataFrame, folder: str) -> None:
+    """Add the documents of whole batches to the store at ``folder``."""
+    _store(results.sparkSession, folder).append(
+        documents(results, "batch_id").sortWithinPartitions("batch_id"))
 
 
-def read_documents(spark: SparkSession, store: str) -> DataFrame:
-    """``batch_id`` and ``meter_data`` of every stored document."""
-    return spark.read.parquet(store).select("batch_id", "meter_data")
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``batch_id`` and ``meter_data`` of every current document."""
+    return _store(spark, folder).read()

@@ -1,32 +1,22 @@
-"""Sending the same rows to several sinks, computing them once.
-
-The rows are persisted, every sink writes from the persisted copy as its
-own Spark job, and the jobs run concurrently so their scheduling and commit
-overheads overlap; the first failure is raised after all have finished.
-"""
+"""Sending stored rows to several sinks at once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
-def fan_out(rows: DataFrame, sinks: list[Callable[[DataFrame], None]],
-            skip_empty: bool = True) -> bool:
-    """Write ``rows`` to every sink; returns False when empty rows were skipped."""
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if skip_empty and rows.isEmpty():
-            return False
-        with ThreadPoolExecutor(max_workers=max(1, len(sinks))) as pool:
-            futures = [pool.submit(sink, rows) for sink in sinks]
-            errors = [f.exception() for f in futures]
-        for err in errors:
-            if err is not None:
-                raise err
-        return True
-    finally:
-        rows.unpersist()
+def fan_out(stored: DataFrame, sinks: list[Callable[[DataFrame], None]]) -> None:
+    """Run every sink over ``stored``, concurrently; the first failure is raised after all ended.
+
+    Pass rows read back from a written table, so that no sink computes them
+    again and a lost executor costs only a re-read.
+    """
+    if not sinks:
+        return
+    with ThreadPoolExecutor(max_workers=len(sinks)) as pool:
+        running = [pool.submit(sink, stored) for sink in sinks]
+    for sink in running:
+        sink.result()

@@ -1,32 +1,16 @@
-"""Partition-replacing writes shared by all sinks, and folder checks."""
+"""Folders on the file systems Spark writes to."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str, fmt: str = "parquet",
-                       only_value: int | None = None) -> None:
-    """Write ``df`` under ``path``, replacing only the partitions it holds.
+def hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system."""
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return name, name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    With ``only_value`` every row belongs to that one partition (a micro-batch
-    or one upsert), which is overwritten directly.  Otherwise the rows are
-    rebalanced on the partition column first, so each output partition gets
-    few, well-sized files; adaptive execution splits a partition value that
-    holds a large share of the rows across tasks and merges small ones.
-    """
-    if only_value is not None:
-        (df.drop(partition_by).write.format(fmt).mode("overwrite")
-           .save(f"{path}/{partition_by}={only_value}"))
-        return
-    (df.hint("rebalance", partition_by).write.format(fmt)
-       .mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_by)
-       .save(path))
 
-
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def create_folder(spark: SparkSession, path: str) -> None:
+    name, files = hadoop_path(spark, path)
+    files.mkdirs(name)

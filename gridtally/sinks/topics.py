@@ -2,78 +2,38 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gridtally.sinks.files import folder_exists
-from gridtally.sources.topics import STORED_SCHEMA, topic_folder
+from gridtally.sources.topics import STORED_SCHEMA, read_topics, topic_folder
 
-# Hidden marker holding the next free offset of a topic folder; readers skip
-# names starting with an underscore.
-LOG_END = "_log_end"
+LOG = logging.getLogger(__name__)
 
 
 def publish(lines: DataFrame, root: str, topic: str, value: str = "value") -> int:
-    """Append each row's ``value`` as one message of ``topic``; returns messages sent.
+    """Append each row's ``value`` as one message of ``topic``; logs and returns how many were sent.
 
-    A message keeps the text unchanged.  Its partition is the writing task,
-    its offset a position unique within the topic folder and increasing
-    within the partition, and its ingestion time the publish time.  A failed
-    write raises and publishes nothing, because the folder commit is atomic
-    per job.  The topic's log-end offset is kept in a small hidden marker,
-    observed from the write itself, so the next publish needs no scan; one
-    writer per topic folder is assumed.
+    A message keeps the text unchanged.  Its partition is the writing task, its
+    offset follows the topic's highest one, and its ingestion time is the publish
+    time.  A failed write raises and publishes nothing.  One job at a time may
+    publish to a topic folder.
     """
-    spark = lines.sparkSession
-    folder = topic_folder(root, topic)
-    base = _next_offset(spark, folder)
-    sent = Observation(f"sent_{topic}")
-    offset = F.lit(base) + F.monotonically_increasing_id()
+    last = read_topics(lines.sparkSession, root, topic).agg(F.max("kafka_offset")).first()[0]
+    offset = F.lit(0 if last is None else last + 1) + F.monotonically_increasing_id()
+    sent = Observation("sent")
     messages = lines.select(
         offset.alias("seq"),
         F.spark_partition_id().alias("kafka_partition"),
         offset.alias("kafka_offset"),
         F.current_timestamp().alias("ingest_ts"),
         F.col(value).cast("string").alias("value"),
-    ).observe(sent, F.count(F.lit(1)).alias("messages"),
-              F.max("kafka_offset").alias("last_offset"))
-    messages.select(*[f.name for f in STORED_SCHEMA.fields]).write.mode("append").parquet(folder)
-    observed = sent.get
-    if observed.get("last_offset") is not None:
-        _write_log_end(spark, folder, int(observed["last_offset"]) + 1)
-    return int(observed.get("messages", 0))
-
-
-def _hadoop_path(spark, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _write_log_end(spark, folder: str, offset: int) -> None:
-    path, fs = _hadoop_path(spark, f"{folder}/{LOG_END}")
-    out = fs.create(path, True)
-    try:
-        out.write(bytearray(str(offset).encode("ascii")))
-    finally:
-        out.close()
-
-
-def _next_offset(spark, folder: str) -> int:
-    marker, fs = _hadoop_path(spark, f"{folder}/{LOG_END}")
-    if fs.exists(marker):
-        stream = fs.open(marker)
-        try:
-            reader = spark.sparkContext._jvm.java.io.BufferedReader(
-                spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-            return int(reader.readLine().strip())
-        finally:
-            stream.close()
-    if not folder_exists(spark, folder):
-        return 0
-    # A folder written without a marker: find its end once by scanning.
-    row = spark.read.schema(STORED_SCHEMA).parquet(folder).agg(F.max("kafka_offset")).first()
-    return 0 if row[0] is None else int(row[0]) + 1
+    ).observe(sent, F.count(F.lit(1)).alias("messages"))
+    messages.select(*STORED_SCHEMA.names).write.mode("append").parquet(topic_folder(root, topic))
+    count = int(sent.get["messages"])
+    LOG.info("sent %d messages to topic %s", count, topic)
+    return count
 
 
 def publish_kafka(lines: DataFrame, bootstrap_servers: str, topic: str,

@@ -1,9 +1,11 @@
-"""Wide-column status store in file form.
+"""Wide-column status store: versioned cells that persist between runs.
 
-Cells already in the store are a table of versioned cells; every upsert adds
-one folder ``write_id=<id>`` of cells whose version is newer than every
-stored cell.  Readers take the newest version per cell.  Rewriting a write
-id replaces its folder, so a replayed batch changes nothing.
+A store's folder holds ``writes/``, the cells of every upsert, and
+``merged/``, whole stores as merges left them.  The newest merge and the
+writes after it make up the current store, and the next merge starts from
+there.  Reading takes the highest version of every cell, so the order in which
+writes arrive doesn't matter and a repeated one changes nothing.  One job at a
+time may write to a store.
 """
 
 from __future__ import annotations
@@ -16,37 +18,64 @@ from pyspark.sql import functions as F
 from gridtally.operators.exports import wide_column_cells, with_row_key
 from gridtally.operators.status_store import CELL_KEY, current_cells, latest_result_per_key
 from gridtally.schemas import STATUS_CELL
-from gridtally.sinks.files import replace_partitions
+from gridtally.sinks.files import create_folder, hadoop_path
 
 
-def newest_version(cells: DataFrame) -> int:
-    """The highest version already stored (one scalar)."""
-    row = cells.agg(F.max("version").alias("v")).first()
-    return int(row["v"]) if row and row["v"] is not None else 0
+class StatusStore:
+    """The status store at ``folder``; ``initial`` cells count until the first merge."""
 
+    def __init__(self, spark: SparkSession, folder: str, initial: DataFrame | None = None):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.initial = initial
+        for part in ("writes", "merged"):
+            create_folder(spark, f"{self.folder}/{part}")
 
-def upsert_results(results: DataFrame, writes: str, write_id: int, version: int) -> None:
-    """Write six cells per row key; the result with the highest (batch_id, seq) wins."""
-    winners = latest_result_per_key(with_row_key(results))
-    cells = wide_column_cells(winners).withColumn("version", F.lit(version).cast("bigint"))
-    replace_partitions(cells.withColumn("write_id", F.lit(write_id).cast("bigint")),
-                       writes, "write_id", only_value=write_id)
+    def next_version(self) -> int:
+        """A version newer than every stored cell and no older than the clock, in milliseconds."""
+        newest = self._all_cells().agg(F.max("version")).first()[0]
+        return max(int(time.time() * 1000), (newest or 0) + 1)
 
+    def upsert(self, results: DataFrame, version: int | None = None,
+               order: tuple[str, ...] = ("batch_id", "seq")) -> None:
+        """Write six cells per row key, from its result that is last in ``order``."""
+        winners = latest_result_per_key(with_row_key(results), order)
+        cells = wide_column_cells(winners).withColumn(
+            "version", F.lit(self.next_version() if version is None else version).cast("bigint"))
+        cells.select(*STATUS_CELL.names).write.parquet(f"{self.folder}/writes/write_id={time.time_ns()}")
 
-def write_version(stored: DataFrame | None) -> int:
-    """A version newer than every stored cell and no older than the clock."""
-    now_ms = int(time.time() * 1000)
-    return max(now_ms, newest_version(stored) + 1) if stored is not None else now_ms
+    def merge(self) -> DataFrame:
+        """Write the current store as one table, from which later runs start; returns it."""
+        at = time.time_ns()
+        path = f"{self.folder}/merged/merge_id={at}"
+        self.cells().write.parquet(path)
+        return self.spark.read.schema(STATUS_CELL).parquet(path)
 
+    def cells(self) -> DataFrame:
+        """The newest value and version of every cell."""
+        return current_cells(self._all_cells())
 
-def read_written_cells(spark: SparkSession, writes: str) -> DataFrame:
-    return spark.read.parquet(writes).select(*[f.name for f in STATUS_CELL.fields])
+    def _all_cells(self) -> DataFrame:
+        since = self._last_merge()
+        written = (self.spark.read.schema(f"{_ddl()}, write_id bigint").parquet(f"{self.folder}/writes")
+                   .where(F.col("write_id") > since).select(*STATUS_CELL.names))
+        if since:
+            written = written.unionByName(
+                self.spark.read.schema(STATUS_CELL).parquet(f"{self.folder}/merged/merge_id={since}"))
+        elif self.initial is not None:
+            written = written.unionByName(self.initial.select(*STATUS_CELL.names))
+        return written
 
+    def _last_merge(self) -> int:
+        path, files = hadoop_path(self.spark, f"{self.folder}/merged")
+        found = [s.getPath() for s in files.listStatus(path)]
+        whole = [p.getName() for p in found if files.exists(hadoop_path(self.spark, f"{p}/_SUCCESS")[0])]
+        return max((int(name.partition("=")[2]) for name in whole), default=0)
 
-def store_view(stored: DataFrame | None, written: DataFrame | None) -> DataFrame:
-    """Current value of every cell across stored cells and later writes."""
-    parts = [d.select(*CELL_KEY, "value", "version") for d in (stored, written) if d is not None]
-    everything = parts[0]
-    for extra in parts[1:]:
-        everything = everything.unionByName(extra)
-    return current_cells(everything).select(*CELL_KEY, "value")
+
+def _ddl() -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STATUS_CELL.fields)
+
+
+def current_values(cells: DataFrame) -> DataFrame:
+    return cells.select(*CELL_KEY, "value")

@@ -1,94 +1,70 @@
 """Every line of every regular file directly inside a directory.
 
-The directory itself is listed on the driver (metadata only) and
-subdirectories are never entered.  Regular files go to Spark's splittable
-text scan.  Spark's file index leaves out names starting with ``_`` or
-``.`` even when they are named explicitly, so those hidden files are read
-by a small Arrow-batched task each, a file per task.  Files that cannot be
-read are skipped and logged (``ignoreCorruptFiles`` for the scan).
+The directory is listed on the driver (names only), and subdirectories are never
+entered.  Each file is read by one task in bounded chunks, which numbers its lines
+and takes hidden files too; Spark's own text source does neither.  A file that
+can't be read is skipped and logged by name.
 """
 
 from __future__ import annotations
 
+import io
 import logging
+from collections.abc import Iterator
+from itertools import islice
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridtally.functions.parsing import strip_line_ending
+from gridtally.sinks.files import hadoop_path
 
 LOG = logging.getLogger(__name__)
-
-
-def is_hidden(path: str) -> bool:
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+LINES_PER_CHUNK = 10_000
+_LINES = "file_path string, line_no int, value string"
 
 
 def list_regular_files(spark: SparkSession, directory: str) -> list[str]:
     """Paths of the regular files directly in ``directory``; raises if it is missing."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(directory)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path) or not fs.getFileStatus(path).isDirectory():
+    path, files = hadoop_path(spark, directory)
+    if not files.exists(path) or not files.getFileStatus(path).isDirectory():
         raise FileNotFoundError(f"directory not found: {directory}")
-    return sorted(str(s.getPath().toString()) for s in fs.listStatus(path) if s.isFile())
-
+    return sorted(str(s.getPath().toString()) for s in files.listStatus(path) if s.isFile())
 
-def _local_uri(path: str) -> str:
-    return "file://" + path[len("file:"):] if path.startswith("file:/") and \
-        not path.startswith("file:///") else path
 
+def _with_authority(path: str) -> str:
+    """``file:/a`` as ``file:///a``, the form that pyarrow takes."""
+    return "file://" + path[len("file:"):] if path.startswith("file:/") and path[6:7] != "/" else path
 
-def _split_lines(text: str) -> list[str]:
-    lines = text.split("\n")
-    if text.endswith("\n"):
-        lines.pop()
-    return [line[:-1] if line.endswith("\r") else line for line in lines]
 
+def read_lines(path: str) -> Iterator[pd.DataFrame]:
+    """The numbered lines of one file, a chunk at a time."""
+    files, name = fs.FileSystem.from_uri(path)
+    with files.open_input_stream(name, compression=None) as source:
+        lines = io.TextIOWrapper(io.BufferedReader(source), "utf-8", "replace", newline="\n")
+        number = 1
+        while chunk := list(islice(lines, LINES_PER_CHUNK)):
+            yield pd.DataFrame({"file_path": path, "line_no": range(number, number + len(chunk)),
+                                "value": [line.removesuffix("\n").removesuffix("\r") for line in chunk]})
+            number += len(chunk)
 
-def _read_whole_files(batches):
-    import pandas as pd
-    import pyarrow.fs as pafs
 
+def _read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        paths, values = [], []
         for path in batch["file_path"]:
             try:
-                fs, inner = pafs.FileSystem.from_uri(path)
-                with fs.open_input_stream(inner) as f:
-                    text = f.read().decode("utf-8", errors="replace")
-            except OSError as err:
-                LOG.warning("skipping unreadable file %s: %s", path, err)
-                continue
-            for line in _split_lines(text):
-                paths.append(path)
-                values.append(line)
-        yield pd.DataFrame({"file_path": paths, "value": values}, dtype=object)
+                yield from read_lines(path)
+            except OSError as error:
+                LOG.warning("skipping unreadable file %s: %s", path, error)
 
 
 def read_text_dir(spark: SparkSession, directory: str) -> DataFrame:
-    """Rows ``(file_path, value)``, one per line of each regular file in ``directory``.
+    """``file_path, line_no, value``: each line of each regular file in ``directory``.
 
-    Lines split at ``\\n`` only and a carriage return ending a line is removed;
-    nothing is trimmed.  ``file_path`` is the file's URI.
+    Lines end at a line feed only, and a carriage return before it belongs to the
+    line ending; nothing else is trimmed.  ``file_path`` is the file's URI, and
+    lines count from 1.
     """
-    files = [_local_uri(p) for p in list_regular_files(spark, directory)]
-    schema = "file_path string, value string"
-    parts = []
-    visible = [p for p in files if not is_hidden(p)]
-    hidden = [p for p in files if is_hidden(p)]
-    if visible:
-        raw = spark.read.option("ignoreCorruptFiles", "true").option("lineSep", "\n").text(visible)
-        parts.append(raw.select(F.col("_metadata.file_path").alias("file_path"),
-                                strip_line_ending(F.col("value")).alias("value")))
-    if hidden:
-        names = spark.createDataFrame([(p,) for p in hidden], "file_path string")
-        parts.append(names.repartition(len(hidden)).mapInPandas(_read_whole_files, schema))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for extra in parts[1:]:
-        out = out.unionByName(extra)
-    return out
+    paths = [(_with_authority(path),) for path in list_regular_files(spark, directory)]
+    names = spark.createDataFrame(paths, "file_path string")
+    return names.repartition(max(1, len(paths))).mapInPandas(_read_files, _LINES)

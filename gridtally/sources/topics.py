@@ -1,25 +1,22 @@
-"""Topics in folder form.
+"""Topics in folder form, and a broker's topics with the same columns.
 
 A topic root holds one folder per topic, ``<root>/topic=<name>/``, of Parquet
-files with the message columns (without ``topic``).  Batch and streaming
-reads subscribe to a list of topic names; repeated names count once and each
-topic is its own stream source with its own offsets in the checkpoint.  On
-a cluster with a broker the same functions take ``format="kafka"`` options
-instead; that path is not exercised here.
+files with the message columns.  Reads subscribe to a list of topic names;
+repeated names count once, and a topic without messages is empty.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridtally.schemas import TOPIC_MESSAGE
+from gridtally.sinks.files import create_folder
 
-MESSAGE_COLUMNS = [f.name for f in TOPIC_MESSAGE.fields]
+MESSAGE_COLUMNS = TOPIC_MESSAGE.names
 STORED_SCHEMA = T.StructType([f for f in TOPIC_MESSAGE.fields if f.name != "topic"])
+_OFFSET_BITS = 44
 
 
 def topic_names(topics: str | list[str]) -> list[str]:
@@ -32,35 +29,37 @@ def topic_folder(root: str, topic: str) -> str:
     return f"{root.rstrip('/')}/topic={topic}"
 
 
-def _with_topic(df: DataFrame, topic: str) -> DataFrame:
-    return df.withColumn("topic", F.lit(topic)).select(*MESSAGE_COLUMNS)
+def in_topics(topics: str | list[str]) -> Column:
+    """Whether a message belongs to a listed topic."""
+    return F.col("topic").isin(topic_names(topics))
 
 
 def read_topics(spark: SparkSession, root: str, topics: str | list[str]) -> DataFrame:
     """All stored messages of the listed topics (batch)."""
-    parts = [_with_topic(spark.read.schema(STORED_SCHEMA).parquet(topic_folder(root, t)), t)
-             for t in topic_names(topics)]
-    return reduce(DataFrame.unionByName, parts)
+    create_folder(spark, root)
+    return spark.read.schema(TOPIC_MESSAGE).parquet(root).where(in_topics(topics)).select(*MESSAGE_COLUMNS)
 
 
 def stream_topics(spark: SparkSession, root: str, topics: str | list[str],
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the listed topics' messages, ``UNION ALL`` across topics."""
-    parts = []
-    for t in topic_names(topics):
-        reader = spark.readStream.schema(STORED_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        parts.append(_with_topic(reader.parquet(topic_folder(root, t)), t))
-    return reduce(DataFrame.unionByName, parts)
+    """A stream of the listed topics' messages, repeated deliveries included."""
+    create_folder(spark, root)
+    reader = spark.readStream.schema(TOPIC_MESSAGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(root).where(in_topics(topics)).select(*MESSAGE_COLUMNS)
+
+
+def broker_seq(partition: Column, offset: Column) -> Column:
+    """A message's identity within its topic: the partition above the lower 44 bits, then the offset."""
+    return F.shiftleft(partition.cast("bigint"), _OFFSET_BITS) + offset
 
 
 def stream_kafka_topics(spark: SparkSession, bootstrap_servers: str, topics: str | list[str],
                         options: dict[str, str] | None = None) -> DataFrame:
-    """The listed topics of a broker as a stream of topic messages.
+    """The listed topics of a broker as a stream of topic messages, without keys.
 
-    The key is dropped; ``seq`` is left null, since a broker identifies a
-    message by (topic, partition, offset).  Needs the Kafka connector on the
+    ``seq`` comes from :func:`broker_seq`.  Needs the Kafka connector on the
     classpath, which this library's tests do not have.
     """
     reader = (spark.readStream.format("kafka")
@@ -68,9 +67,8 @@ def stream_kafka_topics(spark: SparkSession, bootstrap_servers: str, topics: str
               .option("subscribe", ",".join(topic_names(topics))))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    raw = reader.load()
-    return raw.select(F.lit(None).cast("bigint").alias("seq"), "topic",
-                      F.col("partition").alias("kafka_partition"),
-                      F.col("offset").alias("kafka_offset"),
-                      F.col("timestamp").alias("ingest_ts"),
-                      F.col("value").cast("string").alias("value"))
+    return reader.load().select(broker_seq(F.col("partition"), F.col("offset")).alias("seq"), "topic",
+                                F.col("partition").alias("kafka_partition"),
+                                F.col("offset").alias("kafka_offset"),
+                                F.col("timestamp").alias("ingest_ts"),
+                                F.col("value").cast("string").alias("value"))

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gridtally.sinks.files import folder_exists
+from gridtally.sinks.files import create_folder
 
 # Event time of the heartbeat: far beyond any real reading, with room for
 # window arithmetic below the largest timestamp.
@@ -42,14 +42,8 @@ def write_heartbeat(spark: SparkSession, folder: str, schema: T.StructType,
         .write.mode("append").parquet(folder)
 
 
-def open_control(spark: SparkSession, folder: str, schema: T.StructType) -> None:
-    """Create the control folder, empty, so its stream can start before any heartbeat."""
-    if not folder_exists(spark, folder):
-        spark.createDataFrame([], schema).write.mode("append").parquet(folder)
-
-
 def with_control(stream: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     """``stream`` plus the rows of the control folder, which share its schema."""
-    open_control(spark, folder, stream.schema)
+    create_folder(spark, folder)
     control = spark.readStream.schema(stream.schema).parquet(folder)
     return stream.unionByName(control)

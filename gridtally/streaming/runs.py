@@ -1,4 +1,4 @@
-"""Running streaming queries to the end of what has arrived."""
+"""Running streaming queries, live or to the end of what has arrived."""
 
 from __future__ import annotations
 
@@ -7,97 +7,77 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gridtally.sinks.files import create_folder
 
-def start_stream(stream: DataFrame, checkpoint: str,
-                 sink: Callable[[DataFrame, int], None] | None = None,
-                 path: str | None = None, interval: str = "5 seconds",
-                 state_partitions: int | None = None) -> StreamingQuery:
-    """Start a query that runs one micro-batch every ``interval`` until stopped.
-
-    Checkpoint, sinks and state partitions work as in :func:`run_available`.
-    """
-    writer = (stream.writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .trigger(processingTime=interval))
-    writer = writer.foreachBatch(sink) if sink is not None else \
-        writer.format("parquet").option("path", path)
-    spark = stream.sparkSession
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+Sink = Callable[[DataFrame, int], None]
 
 
-def run_available(stream: DataFrame, checkpoint: str,
-                  sink: Callable[[DataFrame, int], None] | None = None,
-                  path: str | None = None, output_mode: str = "append",
-                  name: str | None = None, state_partitions: int | None = None) -> list[dict]:
-    """Process everything that has arrived, then stop; returns the progress reports.
+def start_stream(stream: DataFrame, checkpoint: str, sink: Sink | None = None, path: str | None = None,
+                 interval: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query: one micro-batch every ``interval``, or until the input that has arrived is used up.
 
-    Offsets, watermark and state live in ``checkpoint``, so a later call on
-    the same checkpoint resumes where this one stopped.  ``sink`` is a
-    ``foreachBatch`` function; otherwise rows are appended as Parquet under
-    ``path``.
+    Offsets, watermark and state live in ``checkpoint``, so a later start resumes
+    where this one stopped.  ``sink`` is a ``foreachBatch`` function; otherwise
+    rows are appended as Parquet under ``path``.
 
-    ``state_partitions`` fixes how many partitions the query's stateful
-    operators use; it is recorded in the checkpoint on the first run and
-    kept on every restart.  The default is one per core of the cluster
-    (``defaultParallelism``), which grows with the cluster instead of
-    following the session's batch shuffle setting.
+    ``state_partitions`` is the number of partitions of stateful operators.  The
+    first start records it in the checkpoint for good, so set it to the size the
+    cluster will have.  The default is one per core that is there at the first start.
     """
-    writer = (stream.writeStream.outputMode(output_mode)
-              .option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True))
-    if name:
-        writer = writer.queryName(name)
-    if sink is not None:
-        writer = writer.foreachBatch(sink)
-    else:
-        writer = writer.format("parquet").option("path", path)
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    writer = writer.foreachBatch(sink) if sink else writer.format("parquet").option("path", path)
     spark = stream.sparkSession
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     # The query clones the session's settings when it starts.
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.shuffle.partitions",
+                   str(state_partitions or spark.sparkContext.defaultParallelism))
     try:
-        query: StreamingQuery = writer.start()
+        return writer.start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return [p for p in query.recentProgress]
+
+
+def run_available(stream: DataFrame, checkpoint: str, sink: Sink | None = None, path: str | None = None,
+                  state_partitions: int | None = None) -> list[dict]:
+    """Process everything that has arrived, then stop; returns the report of every micro-batch."""
+    query = start_stream(stream, checkpoint, sink, path, state_partitions=state_partitions)
+    reports: dict[tuple, dict] = {}
+    ended = False
+    while not ended:  # Spark keeps only the latest reports, so collect them while it runs
+        ended = query.awaitTermination(1)
+        reports |= {(report["batchId"], report["timestamp"]): report for report in query.recentProgress}
+    return list(reports.values())
 
 
 def rows_dropped_late(progress: list[dict]) -> int:
     """Rows that stateful operators dropped as late, over all reported batches."""
-    total = 0
-    for report in progress:
-        for op in report.get("stateOperators", []) or []:
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
+    return sum(int(operator["numRowsDroppedByWatermark"] or 0)
+               for report in progress for operator in report["stateOperators"] or [])
 
 
-class StatelessStream:
-    """A stream without state, stored after every run.
+def refuse_drops(progress: list[dict], delay: str) -> None:
+    """Raise if a run that must keep every row dropped one."""
+    if dropped := rows_dropped_late(progress):
+        raise RuntimeError(f"{dropped} rows came later than the watermark delay of {delay}; use a longer one")
 
-    ``stream`` builds the streaming DataFrame; rows go to ``sink``
-    (``foreachBatch``) or are appended as Parquet under ``<root>/output``.
-    """
+
+class StatelessStream:
+    """A stream without state; rows go to ``sink`` or are appended as Parquet under ``<root>/output``."""
 
     def __init__(self, spark: SparkSession, stream: Callable[[], DataFrame], root: str,
-                 sink: Callable[[DataFrame, int], None] | None = None):
+                 sink: Sink | None = None):
         self.spark, self.stream, self.root, self.sink = spark, stream, root, sink
+        self.output = None if sink else f"{root}/output"
 
     def run(self) -> None:
-        run_available(self.stream(), f"{self.root}/checkpoint", sink=self.sink,
-                      path=None if self.sink else f"{self.root}/output")
+        """Process everything that has arrived."""
+        run_available(self.stream(), f"{self.root}/checkpoint", self.sink, self.output)
 
-    def finish(self) -> None:
-        """A stateless stream has nothing left open at end of input."""
+    def start(self, interval: str = "5 seconds") -> StreamingQuery:
+        """Run live until stopped; a later start resumes."""
+        return start_stream(self.stream(), f"{self.root}/checkpoint", self.sink, self.output, interval)
 
     def rows(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/output")
+        create_folder(self.spark, f"{self.root}/output")
+        return self.spark.read.schema(self.stream().schema).parquet(f"{self.root}/output")

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridtally.functions.pricing import TariffPrices, above_average
@@ -21,14 +22,15 @@ from gridtally.operators.readings import (landed_missing_reason, parse_lines, re
                                           valid_landed, valid_lines)
 from gridtally.operators.tariffs import with_cost
 from gridtally.schemas import READING_FIELDS
+from gridtally.sinks.batches import BatchStore
 from gridtally.sinks.documents import append_documents
 from gridtally.sinks.fan_out import fan_out
-from gridtally.sinks.files import replace_partitions
+from gridtally.sinks.files import create_folder
 from gridtally.sinks.text import write_text_lines
-from gridtally.sinks.wide_column import upsert_results
+from gridtally.sinks.wide_column import StatusStore
 from gridtally.streaming.end_of_input import with_control, write_heartbeat
-from gridtally.streaming.runs import run_available, start_stream
-from gridtally.streaming.windows import SALT_BUCKETS, window_peer_average, with_window
+from gridtally.streaming.runs import refuse_drops, run_available, start_stream
+from gridtally.streaming.windows import window_peer_average, with_window
 
 PRICED_COLUMNS = ["seq", *READING_FIELDS, "u_price", "ingest_ts"]
 
@@ -39,7 +41,9 @@ def price_messages(messages: DataFrame, prices: TariffPrices) -> DataFrame:
 
 
 def reject_messages(messages: DataFrame) -> DataFrame:
-    return rejected_lines(parse_lines(messages)).select("seq", "value", "reason")
+    """Invalid messages with their place in the topic and the first check each fails."""
+    return rejected_lines(parse_lines(messages)).select(
+        "seq", "topic", "kafka_partition", "kafka_offset", "value", "reason")
 
 
 def price_landed(readings: DataFrame, prices: TariffPrices) -> DataFrame:
@@ -92,16 +96,6 @@ class JobFolders:
     def quarantine_checkpoint(self) -> str:
         return self._sub("quarantine_checkpoint")
 
-    @property
-    def topics(self) -> str:
-        """Input topic root, when the job replays stored topic messages."""
-        return self._sub("topics")
-
-    @property
-    def landing(self) -> str:
-        """Input landing folder, when the job replays landed readings."""
-        return self._sub("landing")
-
 
 class WindowedUsageStatus:
     """Builds and runs the windowed job over an input stream.
@@ -109,13 +103,16 @@ class WindowedUsageStatus:
     ``source`` returns the raw input stream (topic messages or landed
     readings); ``kind`` says which.  Every :meth:`run` processes what has
     arrived and stops; :meth:`finish` ends a bounded input so every window
-    closes.
+    closes.  With ``keep_all`` a run raises an error if it drops a late row.
+
+    Results, documents, text and cells lie in the job's folders and persist.
+    ``initial_cells`` is the status store to start from.
     """
 
     def __init__(self, spark: SparkSession, folders: JobFolders, source, kind: str,
                  prices: TariffPrices, watermark_delay: str, label: str = "window_start",
-                 write_version: int = 0, salt_buckets: int = SALT_BUCKETS,
-                 stores: bool = True):
+                 stores: bool = True, keep_all: bool = False, salt_buckets: int = 1,
+                 state_partitions: int | None = None, initial_cells: DataFrame | None = None):
         self.spark = spark
         self.folders = folders
         self.source = source
@@ -123,9 +120,13 @@ class WindowedUsageStatus:
         self.prices = prices
         self.delay = watermark_delay
         self.label = label
-        self.write_version = write_version
-        self.salt_buckets = salt_buckets
         self.stores = stores
+        self.keep_all = keep_all
+        self.salt_buckets = salt_buckets
+        self.state_partitions = state_partitions
+        self.cells = StatusStore(spark, folders.cells, initial_cells) if stores else None
+        # Micro-batches come in the order of their windows, so later ones get higher versions.
+        self.first_version = self.cells.next_version() if stores else 0
         self.progress: list = []
 
     def _priced(self) -> DataFrame:
@@ -148,23 +149,34 @@ class WindowedUsageStatus:
             "seq", F.col("window.start").alias(self.label), *READING_FIELDS, "u_price",
             "avg_price", above_average(F.col("u_price"), F.col("avg_price")).alias("exceed_status"))
 
-    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch once in every sink; a replay rewrites the same folders."""
-        sinks = [lambda rows: replace_partitions(rows, self.folders.results, "batch_id",
-                                                 only_value=batch_id)]
-        if self.stores:
-            sinks += [
-                lambda rows: append_documents(rows, self.folders.documents, batch_id),
+    def _result_store(self) -> BatchStore:
+        return BatchStore(self.spark, self.folders.results,
+                          T.StructType([*self.results_stream().schema, T.StructField("batch_id", T.LongType())]))
+
+    def _write_batch(self, store: BatchStore):
+        """A function that stores a micro-batch once and feeds the other sinks from that copy."""
+        def write(batch: DataFrame, batch_id: int) -> None:
+            rows = store.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            if not self.stores or rows.isEmpty():
+                return
+            fan_out(rows, [
+                lambda rows: append_documents(rows, self.folders.documents),
                 lambda rows: write_text_lines(rows, self.folders.text, batch_id),
-                lambda rows: upsert_results(rows, self.folders.cells, batch_id,
-                                            self.write_version + batch_id),
-            ]
-        fan_out(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), sinks)
+                lambda rows: self.cells.upsert(rows, self.first_version + batch_id, (self.label, "seq")),
+            ])
+        return write
 
-    def run(self) -> None:
-        """Price, compare and store everything that has arrived."""
+    def _run_results(self) -> None:
         self.progress += run_available(self.results_stream(), self.folders.checkpoint,
-                                       sink=self._write_batch)
+                                       self._write_batch(self._result_store()),
+                                       state_partitions=self.state_partitions)
+        if self.keep_all:
+            refuse_drops(self.progress, self.delay)
+
+    def run(self) -> None:
+        """Price, compare and store everything that has arrived, and set invalid input aside."""
+        self._run_results()
+        run_available(self._rejected(), self.folders.quarantine_checkpoint, path=self.folders.quarantine)
 
     def start(self, interval: str = "5 seconds") -> list[StreamingQuery]:
         """Run live: results and quarantine queries with one micro-batch per ``interval``.
@@ -173,23 +185,19 @@ class WindowedUsageStatus:
         :meth:`start` or :meth:`run` resumes from the checkpoints.
         """
         return [start_stream(self.results_stream(), self.folders.checkpoint,
-                             sink=self._write_batch, interval=interval),
+                             self._write_batch(self._result_store()), interval=interval,
+                             state_partitions=self.state_partitions),
                 start_stream(self._rejected(), self.folders.quarantine_checkpoint,
                              path=self.folders.quarantine, interval=interval)]
 
-    def set_aside_invalid(self) -> None:
-        """Quarantine invalid input that has arrived (a stateless stream of its own)."""
-        run_available(self._rejected(), self.folders.quarantine_checkpoint,
-                      path=self.folders.quarantine)
-
     def finish(self) -> None:
-        """End of a bounded input: close every open window and flush it."""
+        """End of a bounded input: close every open window and store it."""
         write_heartbeat(self.spark, self.folders.control, self._priced().schema)
-        self.run()
-        self.set_aside_invalid()
+        self._run_results()
 
     def results(self) -> DataFrame:
-        return self.spark.read.parquet(self.folders.results)
+        return self._result_store().read()
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.folders.quarantine)
+        create_folder(self.spark, self.folders.quarantine)
+        return self.spark.read.schema(self._rejected().schema).parquet(self.folders.quarantine)

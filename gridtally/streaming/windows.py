@@ -4,10 +4,10 @@ Per zip code and epoch-aligned 5-second ingestion-time window, the average
 reading cost is a streaming aggregation (partial sums combined map-side,
 one small state row per open window and zip); it is emitted once the
 watermark passes the window end.  Each reading is then joined to its
-window's average with a stream-stream join.  The join key is salted: every
-average row is copied to ``salt_buckets`` buckets and each reading picks one
-bucket from a hash of its identity, so the rows of a very busy zip code are
-spread over that many tasks instead of one.
+window's average with a stream-stream join.  The key includes the window, so it
+holds at most five seconds of a zip code's readings.  Where even that is too much
+for one task, ``salt_buckets`` copies every average to that many buckets, and each
+reading picks one from a hash of its identity.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = "5 seconds"
-SALT_BUCKETS = 16
 
 
 def with_window(stream: DataFrame, event_col: str = "ingest_ts",
@@ -31,7 +30,7 @@ def window_averages(windowed: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def window_peer_average(windowed: DataFrame, keys: list[str], identity: list[str],
-                        salt_buckets: int = SALT_BUCKETS,
+                        salt_buckets: int = 1,
                         event_col: str = "ingest_ts") -> DataFrame:
     """Each reading with ``avg_price`` of its window and keys.
 
@@ -39,6 +38,8 @@ def window_peer_average(windowed: DataFrame, keys: list[str], identity: list[str
     column.  ``identity`` columns pick the salt bucket of a reading.
     """
     averages = window_averages(windowed, keys).drop("readings")
+    if salt_buckets == 1:
+        return windowed.drop(event_col).join(averages, on=["window", *keys], how="inner")
     salted_avgs = averages.withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     readings = (windowed.drop(event_col)

@@ -29,7 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a folder every executor shares")
         root = tempfile.mkdtemp(prefix="gridtally-")
         LOG.warning("spark.checkpoint.dir is not set; using %s on this machine", root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

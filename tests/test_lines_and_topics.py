@@ -3,10 +3,14 @@
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 
 from gridtally.operators.lines import lines_directly_in, non_empty
 from gridtally.sinks.topics import publish
+from gridtally.functions.pricing import TariffPrices
+from gridtally.plans.files import status_of_lines
+from gridtally.sources import text_dir
 from gridtally.sources.text_dir import read_text_dir
 from gridtally.sources.topics import read_topics, topic_names
 
@@ -36,6 +40,31 @@ def test_read_text_dir_reads_hidden_files_but_not_subfolders(spark):
                           (".hidden.csv", "h1"), (".hidden.csv", "h2"), ("_part.csv", "u")])
     assert sorted(r.value for r in non_empty(lines).collect()) == sorted(
         ["a", " ", "b", "h1", "h2", "u"])
+    assert [(r.line_no, r.value) for r in lines.where("file_path LIKE '%/a.csv'").orderBy("line_no").collect()] == [
+        (1, "a"), (2, ""), (3, " "), (4, "b")]
+
+
+def test_unreadable_files_are_skipped_and_long_ones_read_in_chunks(spark, caplog, monkeypatch):
+    root = make_drop_dir()
+    lines = read_text_dir(spark, root)
+    os.rename(os.path.join(root, "a.csv"), os.path.join(root, "archive", "moved.csv"))  # gone after the listing
+    assert sorted(r.value for r in lines.collect()) == ["h1", "h2", "u"]
+    gone = "file://" + os.path.join(root, "a.csv")
+    assert list(text_dir._read_files(iter([pd.DataFrame({"file_path": [gone]})]))) == []
+    assert f"skipping unreadable file {gone}" in caplog.text
+    monkeypatch.setattr(text_dir, "LINES_PER_CHUNK", 2)
+    chunks = list(text_dir.read_lines("file://" + os.path.join(root, "archive", "moved.csv")))
+    assert [list(c["line_no"]) for c in chunks] == [[1, 2], [3, 4]]
+
+
+def test_backfill_of_a_live_directory(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="gridtally-drop-")
+    with open(os.path.join(folder, "in.csv"), "w") as f:
+        f.write("7,standard,t,10,1\nbad\n8,peak,t,10,1\n")
+    rows = status_of_lines(read_text_dir(spark, folder), TariffPrices(2.0, 4.0), f"{scratch}/quarantine").collect()
+    assert {(r.line_no, r.u_price, r.avg_price, r.exceed_status) for r in rows} == {
+        (1, 20.0, 30.0, "N"), (3, 40.0, 30.0, "Y")}
+    assert [r.line_no for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [2]
 
 
 def test_read_text_dir_raises_when_missing(spark):

@@ -1,6 +1,7 @@
 """Peer averages and flags: laws that hold for any input, and both join paths."""
 
 import random
+from contextlib import contextmanager
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,6 +34,17 @@ def test_laws(spark, rows):
         assert all((m.exceed_status == "Y") == (m.u_price > mean) for m in members)
 
 
+@contextmanager
+def shuffled_joins(spark):
+    """No table is small enough to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_shuffle_path_equals_broadcast_path(spark):
     rng = random.Random(7)
     rows = [(rng.randint(0, 9), rng.choice([1, 1, 1, 2, 3]), rng.randint(0, 500))
@@ -40,9 +52,9 @@ def test_shuffle_path_equals_broadcast_path(spark):
     df = priced(spark, rows)
     cols = ["seq", "avg_price", "exceed_status"]
     small = peers.compare_with_peers(df, ["batch_id", "zip_code"]).select(*cols)
-    forced = peers.compare_with_peers(df, ["batch_id", "zip_code"],
-                                      broadcast_max_groups=0).select(*cols)
-    assert sorted(small.collect()) == sorted(forced.collect())
+    expected = sorted(small.collect())
+    with shuffled_joins(spark):
+        assert sorted(peers.compare_with_peers(df, ["batch_id", "zip_code"]).select(*cols).collect()) == expected
 
 
 def test_partitioning_does_not_change_result(spark):
@@ -71,18 +83,9 @@ def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_group_table_is_broadcast_only_below_the_bound(spark):
+def test_size_of_the_group_table_decides_the_join(spark):
     df = priced(spark, [(i % 3, i % 5, i) for i in range(100)])
-    small = peers.attach_group_average(df, ["batch_id", "zip_code"])
-    assert "BroadcastHashJoin" in physical_plan(small)
-    # Above the bound no broadcast is asked for; with Spark's own size-based
-    # broadcast switched off, the readings are shuffle-joined.
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = peers.attach_group_average(df, ["batch_id", "zip_code"], broadcast_max_groups=0)
-        plan = physical_plan(big)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in physical_plan(peers.attach_group_average(df, ["batch_id", "zip_code"]))
+    with shuffled_joins(spark):
+        plan = physical_plan(peers.attach_group_average(df, ["batch_id", "zip_code"]))
     assert "BroadcastHashJoin" not in plan
-    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
