@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions.pricing import TariffPrices
 from gridtally.operators import exports
 from gridtally.operators import peers
 from gridtally.operators.readings import missing_field_rows, valid_landed
@@ -38,13 +39,19 @@ def priced_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_cost(valid_landed(readings), prices)
 
 
-def landed_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+def results_of(readings: DataFrame, prices: TariffPrices) -> DataFrame:
     """Result rows: each valid reading with its batch-and-zip average and flag."""
-    priced = priced_landed(spark, tables_dir)
+    priced = with_cost(valid_landed(readings), prices)
     return peers.flag_above_average(peers.attach_group_average(priced, BATCH_GROUP)).select(
         *RESULT_COLUMNS)
 
 
+def landed_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result rows of the landed readings; prices are read once, first."""
+    prices = resolve_prices(read_table(spark, tables_dir, "tariffs"))
+    return results_of(read_table(spark, tables_dir, "meter_readings"), prices)
+
+
 def price_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost of each valid landed reading: usage x its tariff price."""
     return priced_landed(spark, tables_dir).select("seq", "batch_id", "u_price")

@@ -253,3 +253,51 @@ TAILED_LINES_SQL = """
 SELECT value AS line FROM topic_messages
 WHERE topic IN ('meter-raw', 'meter-east', 'meter-west') AND value IS NOT NULL
 """
+
+METER_COST_STATEMENT_SQL = f"""
+WITH once AS (
+  SELECT * FROM ({LANDED_RESULTS_SQL}) r
+  QUALIFY row_number() OVER (PARTITION BY seq ORDER BY batch_id) = 1
+), registered AS (
+  SELECT TRY_CAST(trim(meter_id, ' ') AS INTEGER) AS meter_id, list_sort(list(DISTINCT user_info)) AS users
+  FROM meter_users
+  WHERE regexp_full_match(trim(meter_id, ' '), '[0-9]+') AND user_info IS NOT NULL GROUP BY 1
+)
+SELECT o.meter_id, count(*) AS readings, CAST(sum(meter_usage) AS BIGINT) AS total_usage,
+       sum(u_price) AS total_cost, count(*) FILTER (WHERE exceed_status = 'Y') AS flagged,
+       coalesce(any_value(r.users), []) AS users
+FROM once o LEFT JOIN registered r ON r.meter_id = o.meter_id GROUP BY o.meter_id
+"""
+
+TOP_EXCEEDERS_BY_ZIP_SQL = f"""
+SELECT zip_code, CAST(row_number() OVER (PARTITION BY zip_code ORDER BY flagged DESC, meter_id) AS INTEGER) AS rank,
+       meter_id, flagged, flagged_cost
+FROM (SELECT zip_code, meter_id, count(*) AS flagged, sum(u_price) AS flagged_cost
+      FROM ({LANDED_RESULTS_SQL}) r WHERE exceed_status = 'Y' GROUP BY 1, 2) f
+QUALIFY rank <= 10
+"""
+
+DROP_FILE_REPORT_SQL = f"""
+SELECT file_path, count(*) AS lines, count(*) FILTER (WHERE value = '') AS empty_lines,
+       count(*) FILTER (WHERE valid) AS valid_lines,
+       count(*) FILTER (WHERE value <> '' AND NOT valid) AS rejected_lines,
+       min(line_no) FILTER (WHERE value <> '' AND NOT valid) AS first_rejected
+FROM (SELECT l.*, u.file_path IS NOT NULL AS valid
+      FROM ({DROP_DIR_LINES_SQL}) l
+      LEFT JOIN (SELECT DISTINCT file_path, line_no FROM ({DROP_DIR_USAGE_STATUS_SQL}) q) u
+        ON u.file_path = l.file_path AND u.line_no = l.line_no) m
+GROUP BY file_path
+"""
+
+FAULTY_MESSAGE_REPORT_SQL = f"""
+SELECT m.topic, m.kafka_partition, r.reason, count(DISTINCT m.kafka_offset) AS messages,
+       min(m.kafka_offset) AS first_offset, max(m.kafka_offset) AS last_offset,
+       min(m.ingest_ts) AS first_ts, max(m.ingest_ts) AS last_ts
+FROM topic_messages m JOIN (SELECT DISTINCT seq, reason FROM ({REJECTED_MESSAGES_SQL}) q) r ON r.seq = m.seq
+GROUP BY 1, 2, 3
+"""
+
+FOLLOWED_MESSAGES_SQL = """
+SELECT ingest_ts, topic, kafka_partition, kafka_offset, value FROM topic_messages
+WHERE topic IN ('meter-raw', 'meter-east', 'meter-west') AND value IS NOT NULL
+"""

@@ -19,6 +19,7 @@ from gridtally.operators.readings import valid_landed
 from gridtally.operators.tariffs import resolve_prices, with_cost
 from gridtally.schemas import LANDED_READING, TOPIC_MESSAGE
 from gridtally.sinks.text import read_text_lines, write_raw_lines
+from gridtally.sinks.wide_column import current_values
 from gridtally.sources.stored_streams import delay_without_drops, stream_table
 from gridtally.sources.topics import in_topics
 from gridtally.streaming.aggregates import WindowedAggregate
@@ -44,23 +45,34 @@ def landed_stream(spark: SparkSession, tables_dir: str) -> Callable[[], DataFram
     return lambda: stream_table(spark, tables_dir, "meter_readings", LANDED_READING)
 
 
-def windowed_results(spark: SparkSession, tables_dir: str, job_name: str, kind: str,
-                     label: str = "window_start", stores: bool = True, output: str | None = None) -> DataFrame:
-    """Run the windowed main job over a whole stored table and return the stored results."""
+def finished_job(spark: SparkSession, tables_dir: str, job_name: str, kind: str, label: str = "window_start",
+                 stores: bool = True, initial_cells: DataFrame | None = None) -> WindowedUsageStatus:
+    """The windowed main job after it went through a whole stored table."""
     name, stream = (("topic_messages", topic_stream) if kind == "messages" else
                     ("meter_readings", landed_stream))
     prices = resolve_prices(read_table(spark, tables_dir, "tariffs"))
     job = WindowedUsageStatus(
-        spark, JobFolders(output or new_run_dir(spark, job_name)), stream(spark, tables_dir), kind, prices,
-        delay_without_drops(read_table(spark, tables_dir, name)), label, stores, keep_all=True)
+        spark, JobFolders(new_run_dir(spark, job_name)), stream(spark, tables_dir), kind, prices,
+        delay_without_drops(read_table(spark, tables_dir, name)), label, stores, keep_all=True,
+        initial_cells=initial_cells)
     job.run()
     job.finish()
-    return job.results()
+    return job
 
 
 def usage_status_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windowed main job over the topic, stored to every sink; returns the stored results."""
-    return windowed_results(spark, tables_dir, "usage_status_windowed", "messages").select(*WINDOWED_COLUMNS)
+    return finished_job(spark, tables_dir, "usage_status_windowed", "messages").results().select(*WINDOWED_COLUMNS)
+
+
+def status_store_after_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status store after the windowed main job upserted its results, micro-batch by micro-batch.
+
+    It starts from the table ``status_cells`` and is merged at the end, for the next run.
+    """
+    job = finished_job(spark, tables_dir, "status_store_after_stream", "messages",
+                       initial_cells=read_table(spark, tables_dir, "status_cells"))
+    return current_values(job.cells.merge())
 
 
 def usage_status_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,20 +82,20 @@ def usage_status_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     flagged, and stored as documents, cells and text; invalid messages are
     quarantined and empty micro-batches write nothing.
     """
-    results = windowed_results(spark, tables_dir, "usage_status_batch", "messages", "batch_start")
-    return results.select(*("batch_start" if c == "window_start" else c for c in WINDOWED_COLUMNS))
+    job = finished_job(spark, tables_dir, "usage_status_batch", "messages", "batch_start")
+    return job.results().select(*("batch_start" if c == "window_start" else c for c in WINDOWED_COLUMNS))
 
 
 def usage_status_windowed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windowed main job over landed readings."""
-    return windowed_results(spark, tables_dir, "usage_status_windowed_readings", "landed",
-                            stores=False).select(*WINDOWED_COLUMNS)
+    return finished_job(spark, tables_dir, "usage_status_windowed_readings", "landed",
+                        stores=False).results().select(*WINDOWED_COLUMNS)
 
 
 def join_window_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed reading joined to its zip's average in its 5-second window."""
-    results = windowed_results(spark, tables_dir, "join_window_average", "landed", stores=False)
-    return results.select("seq", "window_start", "zip_code", "u_price", "avg_price")
+    job = finished_job(spark, tables_dir, "join_window_average", "landed", stores=False)
+    return job.results().select("seq", "window_start", "zip_code", "u_price", "avg_price")
 
 
 def late_drop_report(job: WindowedUsageStatus, messages: DataFrame) -> DataFrame:
@@ -166,6 +178,16 @@ def stream_multi_topic_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _subscribed(spark, tables_dir, "stream_multi_topic_union", UNION_TOPICS, "topic", "seq", "value")
 
 
+def follow_topics(spark: SparkSession, messages: Callable[[], DataFrame], topics: str, root: str) -> StatelessStream:
+    """A follower that stores each message of the listed topics with its broker time and position.
+
+    ``start()`` follows live until the query is stopped, and a later start goes on
+    from the checkpoint under ``root``; ``rows()`` reads what was delivered.
+    """
+    return StatelessStream(spark, lambda: messages().where(in_topics(topics) & F.col("value").isNotNull())
+                           .select("ingest_ts", "topic", "kafka_partition", "kafka_offset", "value"), root)
+
+
 def tail_topics(spark: SparkSession, messages: Callable[[], DataFrame], topics: str, root: str) -> StatelessStream:
     """A tail of several topics that prints every raw message as text under ``<root>/text``.
 

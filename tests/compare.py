@@ -28,6 +28,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, float):
         return repr(v)
     if isinstance(v, bool):

@@ -7,7 +7,7 @@ rows and repeated keys); streaming queries on the small tables.
 import pytest
 
 from compare import diff
-from gridtally.plans import files, landed, messages, streams
+from gridtally.plans import files, landed, messages, reports, streams
 from gridtally.plans import sql_statements as sql
 
 BATCH = [
@@ -32,16 +32,18 @@ BATCH = [
     (files.files_to_topic, sql.LOADED_TOPIC_MESSAGES_SQL),
     (files.sink_topic_publish, sql.REPUBLISHED_AUDIT_MESSAGES_SQL),
     (files.usage_status_files, sql.DROP_DIR_USAGE_STATUS_SQL),
+    (reports.meter_cost_statement, sql.METER_COST_STATEMENT_SQL),
+    (reports.top_exceeders_by_zip, sql.TOP_EXCEEDERS_BY_ZIP_SQL),
+    (reports.drop_file_report, sql.DROP_FILE_REPORT_SQL),
+    (reports.faulty_message_report, sql.FAULTY_MESSAGE_REPORT_SQL),
 ]
 
 STREAMING = [
     (streams.usage_status_windowed, sql.WINDOWED_MESSAGE_RESULTS_SQL),
     (streams.usage_status_batch, sql.BATCH_MESSAGE_RESULTS_SQL),
-    (streams.usage_status_resume, sql.WINDOWED_MESSAGE_RESULTS_SQL),
     (streams.usage_status_windowed_readings, sql.WINDOWED_LANDED_RESULTS_SQL),
     (streams.join_window_average, sql.WINDOW_AVERAGE_PER_READING_SQL),
     (streams.agg_zip_average_window, sql.ZIP_AVERAGE_PER_WINDOW_SQL),
-    (streams.stream_checkpoint_resume, sql.ZIP_AVERAGE_PER_WINDOW_SQL),
     (streams.stream_tumbling_window, sql.READINGS_PER_WINDOW_SQL),
     (streams.stream_micro_batch, sql.MESSAGES_PER_ARRIVAL_BATCH_SQL),
     (streams.stream_topic_source, sql.RAW_TOPIC_MESSAGES_SQL),
