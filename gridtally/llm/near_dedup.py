@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType
 from gridtally.llm.components import connected_components
 from gridtally.llm.order_minhash import (SIMILARITY, aligned_similarity, labelled_shingles, sketch,
                                          text_words)
+from gridtally.llm.row_ids import ids_as_numbers, ids_as_text
 from gridtally.workspace import new_run_dir
 
 #: Members of a bucket that are compared with each other in one task.
@@ -97,8 +98,8 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    sketches = stored("sketches", docs.mapInPandas(
-        _sketch_documents, "doc_id bigint, digest binary, sketch array<bigint>"))
+    sketches = stored("sketches", ids_as_numbers(ids_as_text(docs).mapInPandas(
+        _sketch_documents, "doc_id string, digest binary, sketch array<bigint>")))
     first = sketches.groupBy("digest").agg(F.min("doc_id").alias("id"))
     texts = (sketches.join(first.select("id"), sketches["doc_id"] == first["id"], "left_semi")
              .dropDuplicates(["doc_id"]))

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.llm.row_ids import ids_as_numbers, ids_as_text
 from gridtally.llm.token_files import byte_pair_encoding
 from gridtally.workspace import new_run_dir
 
@@ -20,7 +21,7 @@ END_OF_TEXT = 2
 #: of sequences unfilled, whatever its size.
 GROUP_PIECES = 20_000
 
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+_PIECES = "doc_id string, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
 def cut(tokens: int, capacity: int) -> list[tuple[int, int]]:
@@ -49,7 +50,7 @@ def cut_documents(docs: DataFrame, rank_file: str, capacity: int = CAPACITY,
                          for piece, (start, length) in enumerate(cut(len(ids), capacity))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(tokenise, _PIECES)
+    return ids_as_numbers(ids_as_text(docs.select("doc_id", "text")).mapInPandas(tokenise, _PIECES))
 
 
 def place(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.ndarray]:
@@ -109,6 +110,6 @@ def pack_documents(spark: SparkSession, docs: DataFrame, rank_file: str, capacit
     cut_documents(docs, rank_file, capacity).write.parquet(folder)
     pieces = spark.read.parquet(folder)
     groups = max(1, math.ceil(pieces.count() / group_pieces))
-    return (pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-            .groupBy("pack_group")
-            .applyInPandas(_pack_group(capacity), f"{_PIECES}, sequence_id bigint, offset bigint"))
+    grouped = ids_as_text(pieces).withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    return ids_as_numbers(grouped.groupBy("pack_group").applyInPandas(
+        _pack_group(capacity), f"{_PIECES}, sequence_id bigint, offset bigint"))

@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from gridtally.llm.row_ids import ids_as_numbers, ids_as_text
 from gridtally.llm.token_files import sentencepiece_model
 
 SPACE = "▁"
@@ -132,5 +133,5 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
                 yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "ids": ids,
                                     "decoded": [codec.decode(i) for i in ids]})
 
-    return docs.select("doc_id", "text").mapInPandas(
-        encode, "doc_id bigint, ids array<int>, decoded string")
+    return ids_as_numbers(ids_as_text(docs.select("doc_id", "text")).mapInPandas(
+        encode, "doc_id string, ids array<int>, decoded string"))

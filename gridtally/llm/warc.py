@@ -53,8 +53,12 @@ def find_revisits(pages: DataFrame, least_bytes: int = LEAST_REVISIT_BYTES) -> D
                     F.when(F.col("first_id") < F.col("page_id"), F.col("first_id")).alias("refers_to")))
 
 
-def page_record(page_id: int | None, url: str | None, html: str, refers_to: int | None, date: str) -> bytes:
-    """One WARC record: the response, or a revisit that keeps its HTTP headers and leaves the payload out."""
+def page_record(page_id: int | str | None, url: str | None, html: str, refers_to: int | str | None,
+                date: str) -> bytes:
+    """One WARC record: the response, or a revisit that keeps its HTTP headers and leaves the payload out.
+
+    Page ids may come as text.
+    """
     payload = html.encode("utf-8", "replace")
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     block = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -185,9 +189,9 @@ def read_pages(index: DataFrame) -> DataFrame:
                             payload = payload.decode("utf-8")
                         found.append((_page_of(fields["warc-record-id"]), size, digest, fields["warc-type"],
                                       _page_of(fields.get("warc-refers-to")), payload))
-                frame = pd.DataFrame(found, columns=["page_id", "payload_bytes", "payload_digest",
-                                                     "record_type", "refers_to", "html"])
-                yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
+                # As objects, ids next to missing ones stay whole numbers.
+                yield pd.DataFrame(found, dtype=object, columns=[
+                    "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"])
 
     return index.mapInPandas(read, "page_id bigint, payload_bytes bigint, payload_digest string, "
                                    "record_type string, refers_to bigint, html string")

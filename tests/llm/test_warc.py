@@ -6,8 +6,9 @@ import pytest
 from gridtally.llm.warc import (find_revisits, finished_file, make_folder, normalise_archives, page_record,
                                 read_pages)
 
+LARGE = 2**60 + 1  # more digits than a floating-point number holds
 DATE = "2026-01-01T00:00:00Z"
-PAGES = [(3, "http://a/ü b\r\nX: y", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "http://c", None), (5, "http://d", ""),
+PAGES = [(LARGE, "http://a/ü b\r\nX: y", "<p>é</p>"), (1, None, "<p>é</p>"), (LARGE - 1, "http://c", None), (LARGE + 5, "http://d", ""),
          (4, "http://e", "WARC/1.1\r\n\r\nContent-Length: 3\r\n\r\n"), (6, "http://f", "x" * 3_000_000), (6, "http://f", "x" * 3_000_000)]
 TABLE = "page_id long, url string, html string, digest string, refers_to string"
 
@@ -32,8 +33,8 @@ def test_round_trip_through_the_normaliser(spark, archives, scratch):
                   key=str)
     long = "x" * 3_000_000
     assert rows == sorted([
-        (1, 9, "response", None, "<p>é</p>"), (3, 9, "revisit", 1, None), (2, 0, "response", None, ""),
-        (5, 0, "revisit", 2, None), (4, 33, "response", None, PAGES[4][2]),
+        (1, 9, "response", None, "<p>é</p>"), (LARGE, 9, "revisit", 1, None), (LARGE - 1, 0, "response", None, ""),
+        (LARGE + 5, 0, "revisit", LARGE - 1, None), (4, 33, "response", None, PAGES[4][2]),
         (6, len(long), "response", None, long), (6, len(long), "response", None, long)], key=str)
 
 
