@@ -22,6 +22,15 @@ from gridtally.llm.wordpiece import count_word_pieces
 from gridtally.tables import read_table
 from gridtally.workspace import new_run_dir
 
+#: What :func:`exact_copies` returns, in plain SQL.
+EXACT_COPIES_SQL = """
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = min(doc_id) OVER same AS kept, sha256(content) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\\x20\\x09-\\x0D]+', ' ', 'g') AS content
+      FROM documents) d
+WINDOW same AS (PARTITION BY content)
+"""
+
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
