@@ -18,11 +18,11 @@ SYMBOLS = "#*$%&|<>"
 #: Prose compresses better the longer it is.  Below the first length no limit holds,
 #: because the frame's own bytes outweigh the text.
 BANDS = [
-    (200, 0.35, 1.00),
-    (500, 0.30, 0.90),
-    (1000, 0.25, 0.78),
-    (4000, 0.20, 0.72),
-    (16000, 0.15, 0.70),
+    (200, 0.35, 0.95),
+    (500, 0.30, 0.80),
+    (1000, 0.25, 0.70),
+    (4000, 0.20, 0.65),
+    (16000, 0.15, 0.62),
 ]
 CHUNK_BYTES = 4096
 #: A text fails if this share of its chunks lies outside the limits.
