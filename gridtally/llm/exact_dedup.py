@@ -46,9 +46,11 @@ def group_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without copies: one row per distinct text, all columns as they were."""
+    def row_key(doc_id: str, digest: Column) -> Column:
+        return F.concat_ws(" ", F.col(doc_id), digest)  # a missing id leaves the digest
+
     lost = (group_exact_copies(docs, id_col, text_col).where(~F.col("kept"))
-            .select(F.col("doc_id").alias("_lost_id"), F.col("text_sha256").alias("_lost_sha")))
-    marked = docs.withColumn("_sha", F.sha2(fold_space(F.col(text_col)), 256))
-    left = marked.join(lost, marked[id_col].eqNullSafe(lost["_lost_id"])
-                       & (marked["_sha"] == lost["_lost_sha"]), "left_anti")
-    return left.dropDuplicates([id_col, "_sha"]).drop("_sha")
+            .select(row_key("doc_id", F.col("text_sha256")).alias("_row")))
+    # The join and the removal of repeated rows share one shuffle by this key.
+    marked = docs.withColumn("_row", row_key(id_col, F.sha2(fold_space(F.col(text_col)), 256)))
+    return marked.join(lost, "_row", "left_anti").dropDuplicates(["_row"]).drop("_row")
