@@ -165,7 +165,7 @@ def fit_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Langu
     grams = (sample.select("lang", "text")
              .mapInPandas(count_contexts, "lang string, gram bigint, seen bigint")
              .groupBy("lang", "gram").agg(F.sum("seen").alias("seen")))
-    return build_model(grams.toPandas())
+    return build_model(grams.toArrow().to_pandas())
 
 
 def predict_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
