@@ -34,8 +34,8 @@ def cut_documents(docs: DataFrame, rank_file: str, capacity: int = CAPACITY,
                   end_id: int = END_OF_TEXT) -> DataFrame:
     """The pieces of every document: ``doc_id, piece, start, length, ids_crc32``.
 
-    A document's tokens are those of its whole text, then ``end_id``.  Names of
-    special tokens inside a text are ordinary text.  A null text is empty and
+    A document's tokens are those of its whole text, then ``end_id``.  The name of a
+    special token inside a text is that one token.  A null text is empty and
     gives one piece with the end token alone.
     """
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -44,7 +44,7 @@ def cut_documents(docs: DataFrame, rank_file: str, capacity: int = CAPACITY,
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end)
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end)
                 data = memoryview(ids.astype("<u4").tobytes())
                 rows += [(doc_id, piece, start, length, zlib.crc32(data[4 * start:4 * (start + length)]))
                          for piece, (start, length) in enumerate(cut(len(ids), capacity))]

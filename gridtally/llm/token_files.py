@@ -13,6 +13,9 @@ import tiktoken
 #: with a leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Names that stand for one token of their own wherever a text holds them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 
 def tokenizer_file(name: str) -> str:
     """A file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -24,7 +27,8 @@ def byte_pair_encoding(rank_file: str) -> tiktoken.Encoding:
     """The byte-pair encoding whose file lists one base64 token and its rank per line."""
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens=SPECIAL_TOKENS)
 
 
 @functools.cache

@@ -8,6 +8,7 @@ import pytest
 import tokenizers
 
 from gridtally.llm.packing import cut, pack_documents, place
+from gridtally.llm.token_files import byte_pair_encoding
 
 
 @pytest.mark.parametrize("tokens,expected", [(1, [(0, 1)]), (8, [(0, 8)]), (9, [(0, 1), (1, 8)]),
@@ -48,7 +49,6 @@ def test_pieces_hold_the_tokens_of_whole_documents(spark, make_docs, tokenizer_d
     docs = make_docs(rows)
     pieces = pack_documents(spark, docs, os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), group_pieces=30).collect()
     encoder = tokenizers.Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
-    encoder.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append(p)
@@ -67,6 +67,15 @@ def test_pieces_hold_the_tokens_of_whole_documents(spark, make_docs, tokenizer_d
         assert end <= 1024
 
 
+def test_special_token_names_are_one_token(tokenizer_dir):
+    encoding = byte_pair_encoding(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"))
+    library = tokenizers.Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    assert encoding.encode("a <|endoftext|> b", allowed_special="all") == [64, 220, 50256, 275]
+    for text in ("<|endoftext|>", "a  <|endoftext|><|endoftext|>\n\n b", "<|endoftext|", "<|ENDOFTEXT|> x"):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert encoding.encode(text, allowed_special="all") == ids
+
+
 def test_empty_table(spark, make_docs, tokenizer_dir):
     rank_file = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
     assert pack_documents(spark, make_docs([]), rank_file).count() == 0
