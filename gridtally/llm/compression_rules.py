@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import zstandard
 from pyspark.sql import Column
@@ -14,16 +15,33 @@ from gridtally.llm.words import WORD, count_repeated_lines, count_repeated_windo
 
 SYMBOLS = "#*$%&|<>"
 
-#: (from this many bytes on, lowest ratio, highest ratio) of compressed to plain size.
-#: Prose compresses better the longer it is.  Below the first length no limit holds,
+#: (bytes, lowest ratio, highest ratio) of compressed to plain size, for text in Latin letters.
+#: They enclose clean prose in English, German, French and Spanish with a margin; between two
+#: lengths they change with the logarithm of the length.  Below the first length no limit holds,
 #: because the frame's own bytes outweigh the text.
-BANDS = [
+LIMITS = np.array([
+    (200, 0.570, 0.900),
+    (300, 0.560, 0.780),
+    (500, 0.530, 0.720),
+    (1000, 0.480, 0.640),
+    (2000, 0.450, 0.560),
+    (4000, 0.425, 0.510),
+    (8000, 0.405, 0.470),
+    (16000, 0.385, 0.450),
+    (32000, 0.370, 0.430),
+    (128000, 0.330, 0.420),
+])
+#: The same for scripts whose letters take several bytes.  How far prose compresses differs
+#: much between them, so these limits are wide.
+WIDE_LIMITS = np.array([
     (200, 0.35, 0.95),
     (500, 0.30, 0.80),
     (1000, 0.25, 0.70),
     (4000, 0.20, 0.65),
     (16000, 0.15, 0.62),
-]
+])
+#: From this many bytes a character on, a text is in such a script.
+WIDE_CHARACTER = 1.3
 CHUNK_BYTES = 4096
 #: A text fails if this share of its chunks lies outside the limits.
 CHUNK_SHARE = 0.5
@@ -36,11 +54,13 @@ _RESULT = StructType([
     StructField("kept", BooleanType())])
 
 
-def inside_band(plain: int, packed: int) -> bool:
+def inside_limits(plain: int, packed: int, limits: np.ndarray = LIMITS) -> bool:
     """Whether a text of ``plain`` bytes may compress to ``packed`` bytes."""
-    low, high = next(((lo, hi) for least, lo, hi in reversed(BANDS) if plain >= least),
-                     (0.0, float("inf")))
-    return low * plain <= packed <= high * plain
+    if plain < limits[0, 0]:
+        return True
+    lengths = np.log(limits[:, 0])
+    low, high = (np.interp(np.log(plain), lengths, limits[:, k]) for k in (1, 2))
+    return bool(low * plain <= packed <= high * plain)
 
 
 def judge_text(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
@@ -52,9 +72,10 @@ def judge_text(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     data = text.encode("utf-8", "replace")
     packed = len(compressor.compress(data))
     chunks = [data[i:i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES)]
-    odd = sum(not inside_band(len(c), len(compressor.compress(c))) for c in chunks)
+    limits = WIDE_LIMITS if len(data) >= WIDE_CHARACTER * len(text) else LIMITS
+    odd = sum(not inside_limits(len(c), len(compressor.compress(c)), limits) for c in chunks)
     share = odd / max(1, len(chunks))
-    fits = inside_band(len(data), packed) and share < CHUNK_SHARE
+    fits = inside_limits(len(data), packed, limits) and share < CHUNK_SHARE
     return (len(words), sum(map(len, words)), sum(map(text.count, SYMBOLS)),
             count_repeated_lines(text), repeated, failed, packed / max(1, len(data)), share,
             fits and not failed)

@@ -54,6 +54,23 @@ def test_verdicts_by_kind_of_text():
                        "repetitive": False, "one line again and again": False, "empty": False}
 
 
+@pytest.mark.parametrize("signs,length", [("0123456789abcdef", 4000), ("0123456789abcdef", 40_000),
+                                          ("abcdefghijklmnopqrstuvwxyz", 2000), ("abcdefghijklmnopqrstuvwxyz", 20_000),
+                                          ("0123456789", 12_000)])
+def test_random_signs_are_noise(signs, length):
+    rng = random.Random(length)
+    # Made-up noise, cut into words.
+    noise = " ".join("".join(rng.choices(signs, k=rng.randint(2, 9))) for _ in range(length))[:length]
+    assert not judge_text(noise, COMPRESSOR)[-1]
+
+
+def test_mild_repetition_fails_without_repeated_windows():
+    rng = random.Random(6)
+    text = " ".join(rng.choices(prose(150).split(), k=1500))
+    verdict = judge_text(text, COMPRESSOR)
+    assert not verdict[5] and not verdict[-1]
+
+
 def test_column_counts_whole_texts(make_docs):
     long = prose(30_000)
     docs = make_docs([(1, None), (2, ""), (3, "a # b*\n\na # b*"), (4, long), (5, long)])
