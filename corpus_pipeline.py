@@ -21,14 +21,19 @@ from gridtally.workspace import new_run_dir
 
 #: A document stays if one language is at least this likely.
 LEAST_LANGUAGE_SCORE = 0.5
+#: A document stays if its code is at most this many times as long as usual in its language.
+#: Clean texts reach 2, mostly short ones with many numbers; languages never learned and random
+#: letters lie far above.
+MOST_LANGUAGE_EXCESS = 2.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters or without a clear language."""
+    """Drop documents without letters, without a clear language or in none of the learned ones."""
     model = fit_language_model(docs)
     judged = docs.withColumn("_language", predict_language(spark, model, F.col("text")))
     return judged.where((F.col("_language.lang_pred") != UNDETERMINED)
-                        & (F.col("_language.score") >= LEAST_LANGUAGE_SCORE)).drop("_language")
+                        & (F.col("_language.score") >= LEAST_LANGUAGE_SCORE)
+                        & (F.col("_language.excess") <= MOST_LANGUAGE_EXCESS)).drop("_language")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

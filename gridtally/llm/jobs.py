@@ -55,7 +55,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_language_model(docs.where(~is_held_out()))
     return (docs.select("doc_id", is_held_out().alias("held_out"),
                         predict_language(spark, model, F.col("text")).alias("p"))
-            .select("doc_id", "held_out", "p.*"))
+            .select("doc_id", "held_out", "p.lang_pred", "p.score"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

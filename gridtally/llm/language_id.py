@@ -38,12 +38,14 @@ _START = b"\n" * ORDER
 class LanguageModel:
     """``classes`` numbers the bytes seen in training (0: any other).  ``child[node, class]``
     is the context one byte longer (0: none; node 1 is the empty context), and
-    ``bits[node * classes + class, language]`` a byte's code length after a context."""
+    ``bits[node * classes + class, language]`` a byte's code length after a context.
+    ``usual[language]`` is the average code length of a byte of the language's training texts."""
 
     languages: list[str]
     classes: np.ndarray
     child: np.ndarray
     bits: np.ndarray
+    usual: np.ndarray
 
     def code_lengths(self, text: str) -> np.ndarray:
         """Bits that the text takes in each language."""
@@ -62,13 +64,19 @@ class LanguageModel:
             total += self.bits[longest * width + block[ORDER:]].sum(axis=0, dtype=np.float64)
         return total
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability among the model's languages."""
+    def judge(self, text: str | None) -> tuple[str, float, float]:
+        """The likeliest language, its probability among the model's languages, and how
+        many times the usual length the text's code has in it."""
         if not self.languages or not text or not _LETTER.search(text):
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 0.0
         bits = self.code_lengths(text)
-        odds = np.exp2(bits.min() - bits)
-        return self.languages[int(bits.argmin())], float(1 / odds.sum())
+        best = int(bits.argmin())
+        usual = self.usual[best] * len(text.encode("utf-8", "replace"))
+        return self.languages[best], float(1 / np.exp2(bits[best] - bits).sum()), float(bits[best] / usual)
+
+    def predict(self, text: str | None) -> tuple[str, float]:
+        """The likeliest language and its probability among the model's languages."""
+        return self.judge(text)[:2]
 
 
 def count_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,7 +113,8 @@ def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 def build_model(counts: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> LanguageModel:
     """Freeze the counts (lang, gram, seen) into a context tree with code lengths."""
     if not len(counts):
-        return LanguageModel([], np.zeros(256, np.int32), np.zeros((2, 1), np.int32), np.zeros((2, 0), np.float32))
+        return LanguageModel([], np.zeros(256, np.int32), np.zeros((2, 1), np.int32), np.zeros((2, 0), np.float32),
+                             np.zeros(0))
     languages = sorted(counts["lang"].unique())
     gram = counts["gram"].to_numpy(np.int64)
     seen = counts["seen"].to_numpy(np.float64)
@@ -127,6 +136,7 @@ def build_model(counts: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> Langu
     child = np.zeros((len(kept) + 2, width), np.int32)
     chance = np.zeros((len(kept) + 2, width, len(languages)), np.float32)
     at = np.ones(len(gram), np.int64)  # each gram's context of the current depth, 0: not kept
+    longest = at
     first, names, parents = 1, np.zeros(1, np.int64), np.zeros(1, np.int64)
     for depth in range(ORDER + 1):
         if depth:
@@ -139,6 +149,7 @@ def build_model(counts: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> Langu
             oldest = classes[(names >> 8 * (depth - 1)) & 255]
             child[parents, oldest] = first + np.arange(len(names))
             at = np.where(hit, first + place, 0)
+            longest = np.maximum(longest, at)
         for k in range(len(languages)):
             mine = (lang == k) & (at > 0)
             cell = (at[mine] - first) * width + classes[gram[mine] & 255]
@@ -148,7 +159,9 @@ def build_model(counts: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> Langu
     child[0] = 0
     np.maximum(chance, 1e-12, out=chance)
     bits = np.negative(np.log2(chance, out=chance), out=chance).reshape(-1, len(languages))
-    return LanguageModel(languages, classes, child, bits)
+    spent = seen * bits[longest * width + classes[gram & 255], lang]
+    usual = np.bincount(lang, spent) / np.bincount(lang, seen)
+    return LanguageModel(languages, classes, child, bits, usual)
 
 
 def fit_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
@@ -169,15 +182,19 @@ def fit_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Langu
 
 
 def predict_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """A struct ``lang_pred, score`` for each whole text.
+    """A struct ``lang_pred, score, excess`` for each whole text.
+
+    ``score`` compares the model's languages with each other only.  ``excess`` tells
+    whether the text is in any of them: it is the text's code length in the predicted
+    language over that of as many bytes of its training texts, so about 1 if it is.
 
-    Text that is null or has no letter is ``und`` with score 0.  Between equal
+    Text that is null or has no letter is ``und`` with score and excess 0.  Between equal
     code lengths the alphabetically first language wins.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, excess double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([shared.value.judge(t) for t in texts], columns=["lang_pred", "score", "excess"])
 
     return predict(text)

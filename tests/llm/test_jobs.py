@@ -41,3 +41,17 @@ def test_pipeline_drops_bad_and_repeated_documents_only(spark, make_docs, tmp_pa
     assert sorted(r.doc_id for r in docs.collect()) == [1, 2, 3]
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {1, 2, 3}
+
+
+def test_pipeline_drops_languages_it_never_learned(spark, make_docs):
+    def text(syllables, seed):
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(80))
+
+    # Made-up languages: each has its own syllables.  The third has no labelled text.
+    learned = {"aa": ["ka", "to", "mi", "re"], "bb": ["sch", "ung", "ei", "tz"]}
+    rows = [(i, text(learned[lang], i), lang) for i, lang in enumerate(["aa", "bb"] * 20)]
+    rows += [(100, text(learned["aa"], 100)), (101, text(learned["bb"], 101)), (200, text(["mo", "sat", "ir", "ek"], 200)),
+             (201, text("abcdefghijklmnopqrstuvwxyz", 201)), (202, "сегодня хорошая погода " * 9)]
+    left = corpus_pipeline.keep_known_languages(spark, make_docs(rows), "")
+    assert sorted(r.doc_id for r in left.collect()) == [*range(40), 100, 101]
