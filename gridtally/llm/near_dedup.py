@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType
 
 from gridtally.llm.components import connected_components
-from gridtally.llm.order_minhash import (SIMILARITY, aligned_similarity, labelled_shingles, sketch,
-                                         text_words)
+from gridtally.llm.order_minhash import (SIMILARITY, aligned_similarity, labelled_shingles, remainders,
+                                         sketch, text_words)
 from gridtally.llm.row_ids import ids_as_numbers, ids_as_text
 from gridtally.workspace import new_run_dir
 
@@ -24,11 +24,15 @@ MAP_BITS = 2048
 
 
 def _sketch_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        words = [text_words(text) for text in batch["text"]]
-        yield pd.DataFrame({
-            "doc_id": batch["doc_id"], "digest": [xxhash.xxh3_128_digest(b" ".join(w)) for w in words],
-            "sketch": [sketch(labelled_shingles(w)).view(np.int64) for w in words]})
+    def row(text: str | None) -> tuple:
+        words = text_words(text)
+        elements = labelled_shingles(words)
+        return xxhash.xxh3_128_digest(b" ".join(words)), sketch(elements).view(np.int64), remainders(elements)
+
+    for batch in batches:  # one text's words at a time, as they take far more memory than the text
+        found = pd.DataFrame([row(text) for text in batch["text"]], columns=["digest", "sketch", "remainders"])
+        found.insert(0, "doc_id", batch["doc_id"].to_numpy())
+        yield found
 
 
 @F.pandas_udf(ArrayType(LongType()))
@@ -73,6 +77,25 @@ def _open_pairs(members: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
 
+def _short_pairs(sketches: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that link all similar texts of few elements.
+
+    A text that is itself the remainder of others is similar to all of them.  Texts
+    that share a remainder of eight or more elements and lack one each are similar too,
+    so one of them stands for all.
+    """
+    texts = (sketches.where(F.size("remainders") > 0).groupBy("digest")
+             .agg(F.min("doc_id").alias("b"), F.first("remainders").alias("remainders")).where("b IS NOT NULL"))
+    keys = (texts.select("b", F.size(F.col("remainders")[1]).alias("size"), F.posexplode("remainders").alias("left_out", "keys"))
+            .select("b", "size", "left_out", F.explode("keys").alias("key")))
+    leaders = keys.groupBy("key").agg(
+        F.min(F.when(F.col("left_out") == 0, F.col("b"))).alias("whole"),
+        F.min(F.when((F.col("left_out") == 1) & (F.col("size") >= 9), F.col("b"))).alias("lacking"))
+    return (keys.where("left_out > 0").join(leaders, "key")
+            .where("whole IS NOT NULL OR (left_out = 1 AND lacking != b)")
+            .select(F.coalesce("whole", "lacking").alias("a"), "b").distinct())
+
+
 def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``doc_id, class_id, kept``: the class of near copies of each document.
 
@@ -84,6 +107,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     2. Each bucket of an Order MinHash entry compares all its members with one
        leader, the member that shares the most buckets.  A group of near copies
        mostly joins here, at one comparison per member.
+       Texts of few shingles also join those they share all but one or two with.
     3. Members of a bucket that are still in different classes are compared in
        blocks, so no pair that shares a bucket goes untested.
 
@@ -99,7 +123,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     sketches = stored("sketches", ids_as_numbers(ids_as_text(docs).mapInPandas(
-        _sketch_documents, "doc_id string, digest binary, sketch array<bigint>")))
+        _sketch_documents, "doc_id string, digest binary, sketch array<bigint>, remainders array<array<bigint>>")))
     first = sketches.groupBy("digest").agg(F.min("doc_id").alias("id"))
     texts = (sketches.join(first.select("id"), sketches["doc_id"] == first["id"], "left_semi")
              .dropDuplicates(["doc_id"]))
@@ -108,7 +132,9 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = stored("members", entries.join(shared, "bucket"))
 
-    involved = members.select("id").distinct()
+    short = stored("short-pairs", _short_pairs(sketches))
+
+    involved = members.select("id").union(short.select("a")).union(short.select("b")).distinct()
     elements = stored("elements", docs.join(involved, docs["doc_id"] == involved["id"])
                       .select("id", "text").dropDuplicates(["id"]).select("id", _elements("text").alias("elements")))
 
@@ -120,8 +146,8 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     leaders = (members.join(known, "id").groupBy("bucket")
                .agg(F.max(F.struct("rank", (-F.col("id")).alias("id"))).alias("leader"))
                .select("bucket", (-F.col("leader.id")).alias("a")))
-    stars = (members.join(leaders, "bucket").where("a != id").select("a", F.col("id").alias("b")).distinct())
-    links = stored("leader-links", verified(stars))
+    stars = (members.join(leaders, "bucket").where("a != id").select("a", F.col("id").alias("b")))
+    links = stored("leader-links", verified(stars.union(short).distinct()))
     classes = connected_components(spark, links)
 
     placed = (members.where("members > 2").join(classes, "id", "left")

@@ -10,6 +10,7 @@ order, which is likely only if one becomes the other by few edits.
 from __future__ import annotations
 
 import functools
+import itertools
 import string
 from bisect import bisect_left
 
@@ -17,11 +18,15 @@ import numpy as np
 import xxhash
 
 SHINGLE_WORDS = 5
-#: Sampled elements per entry, and entries per text.  A pair of similarity 0.8 agrees on an
-#: entry with probability 0.8 ** SAMPLED, and misses all of them once in 14,000 times.
+#: Sampled elements per entry, and entries per text.  A pair of long texts of similarity 0.8
+#: agrees on an entry with probability 0.8 ** SAMPLED, and misses all of them once in 14,000
+#: times.  The fewer elements, the more often: once in 1,500 times at 15 elements.
 SAMPLED = 5
 ENTRIES = 24
 SIMILARITY = 0.8
+#: Up to this many elements in both texts together, similar texts differ in two at most, and
+#: :func:`remainders` finds every pair.
+FEW_ELEMENTS = 14
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BLANKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -83,6 +88,32 @@ def sketch(elements: np.ndarray) -> np.ndarray:
     return np.concatenate(result)
 
 
+@functools.cache
+def _choices(size: int, left_out: int) -> np.ndarray:
+    return np.array(list(itertools.combinations(range(size), size - left_out)))
+
+
+def remainders(elements: np.ndarray) -> list[list[int]]:
+    """For a text of few elements, numbers for what remains in text order without 0, 1 and 2 of them.
+
+    Only remainders that a similar text can share are listed.  Longer texts, and those
+    too short to be similar to another one, have none.
+    """
+    size = len(elements)
+    if not 4 <= size <= FEW_ELEMENTS:
+        return []
+    result = []
+    for left_out in range(3):
+        entry = np.zeros(0, np.uint64)
+        if size >= 5 * left_out:
+            chosen = elements[_choices(size, left_out)]
+            entry = np.zeros(len(chosen), np.uint64)
+            for column in chosen.T:
+                entry = _mix(entry + column)
+        result.append(entry.view(np.int64).tolist())
+    return result
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shared elements in one common order, as a share of all elements of both texts.
 

@@ -83,6 +83,20 @@ def test_classes_match_brute_force(spark, make_docs):
     assert all(r.kept == (r.doc_id == r.class_id) for r in got)
 
 
+def test_every_pair_of_short_near_copies_is_found(spark, make_docs):
+    rows, expected = [], {}
+    for n in range(300):
+        base = words(8 + n % 11, 1000 + n)
+        other = [base[:-1], base[1:], base[:-2], base[1:-1], base[:-1] + ["new"], ["new"] + base[1:]][n % 6]
+        rows += [(2 * n, " ".join(base)), (2 * n + 1, " ".join(other))]
+        same = aligned_similarity(elements(base), elements(other)) >= 0.8
+        expected |= {2 * n: 2 * n, 2 * n + 1: 2 * n + (not same)}
+    rows += [(1000 + i, f"one two three four five six seven eight x{i}") for i in range(30)]  # 4 of 6 shared
+    expected |= {1000 + i: 1000 + i for i in range(30)}
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(spark, make_docs(rows)).collect()}
+    assert got == expected
+
+
 def test_blocks_of_a_large_bucket(spark, make_docs, monkeypatch):
     monkeypatch.setattr("gridtally.llm.near_dedup.BLOCK_MEMBERS", 4)
     base = words(150, 9)
