@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 ORDER = 4
 #: About this many labelled documents of each language are read to fit the model.
 SAMPLE_DOCS = 2000
-#: The model keeps this many contexts, the most frequent ones.
-MAX_CONTEXTS = 10_000
+#: The model keeps the most frequent contexts: this many, or so many for each language if
+#: that is more.
+MAX_CONTEXTS = 20_000
+LANGUAGE_CONTEXTS = 5_000
 BLOCK_BYTES = 1 << 20
 UNDETERMINED = "und"
 
@@ -110,7 +112,7 @@ def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(total > 0, blended, shorter)
 
 
-def build_model(counts: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> LanguageModel:
+def build_model(counts: pd.DataFrame) -> LanguageModel:
     """Freeze the counts (lang, gram, seen) into a context tree with code lengths."""
     if not len(counts):
         return LanguageModel([], np.zeros(256, np.int32), np.zeros((2, 1), np.int32), np.zeros((2, 0), np.float32),
@@ -131,7 +133,7 @@ def build_model(counts: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> Langu
         names, where = np.unique(pieces[depth], return_inverse=True)
         sizes.append(pd.DataFrame({"depth": depth, "name": names, "seen": np.bincount(where, seen)}))
     kept = pd.concat(sizes).sort_values(["seen", "depth", "name"], ascending=[False, True, True])
-    kept = kept.head(max_contexts).sort_values(["depth", "name"])
+    kept = kept.head(max(MAX_CONTEXTS, LANGUAGE_CONTEXTS * len(languages))).sort_values(["depth", "name"])
 
     child = np.zeros((len(kept) + 2, width), np.int32)
     chance = np.zeros((len(kept) + 2, width, len(languages)), np.float32)

@@ -71,3 +71,13 @@ def test_code_lengths_follow_the_recursive_definition(training):
             assert sum(table.values()) == pytest.approx(1)
             bits -= np.log2(table.get(raw[i], table[-1]))
         assert model.code_lengths(sample)[k] == pytest.approx(bits, rel=1e-4)
+
+
+@pytest.mark.parametrize("languages,contexts", [(2, 20_000), (6, 30_000)])
+def test_contexts_grow_with_the_languages(languages, contexts):
+    rng = random.Random(3)
+    # Made-up texts of random letters, which have more contexts than any model keeps.
+    frame = pd.DataFrame([(f"l{k}", "".join(rng.choices("abcdefghijklmnopqrst", k=40_000))) for k in range(languages)],
+                         columns=["lang", "text"])
+    model = build_model(pd.concat(count_contexts(iter([frame]))))
+    assert len(model.child) - 2 == contexts
