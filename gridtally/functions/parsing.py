@@ -2,7 +2,7 @@
 
 A line ``meter_id,tariff,timestamp,meter_usage,zip_code`` splits at every
 comma: no quoting, no trimming, no header handling.  Extra trailing fields
-are allowed.  The three integer fields accept ASCII digits with an optional
+are allowed, and empty fields at the end don't count.  The three integer fields accept ASCII digits with an optional
 sign and must fit in 32 bits; anything else (padding, fractions, other
 scripts' digits, overflow) makes the line invalid.
 """
@@ -22,8 +22,8 @@ REASONS = ["null", "too_few_fields", "bad_meter_id", "bad_usage", "bad_zip"]
 
 
 def split_fields(value: Column) -> Column:
-    """All fields of a line; a trailing comma gives a trailing empty field."""
-    return F.split(value, ",", -1)
+    """The fields of a line up to the last one that isn't empty."""
+    return F.split(F.rtrim(value, F.lit(",")), ",", -1)
 
 
 def ascii_int(text: Column) -> Column:

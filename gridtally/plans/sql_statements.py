@@ -135,7 +135,7 @@ SELECT seq, value, reason FROM (
            THEN 'bad_usage'
          WHEN NOT regexp_full_match(f[5], '[+-]?[0-9]+') OR TRY_CAST(f[5] AS INTEGER) IS NULL
            THEN 'bad_zip' END AS reason
-  FROM (SELECT seq, value, string_split(value, ',') AS f FROM topic_messages) s) t
+  FROM (SELECT seq, value, string_split(rtrim(value, ','), ',') AS f FROM topic_messages) s) t
 WHERE reason IS NOT NULL
 """
 

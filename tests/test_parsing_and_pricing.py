@@ -33,7 +33,10 @@ def test_valid_lines_cost(spark, line, cost):
     (None, "null"),
     ("", "too_few_fields"),
     ("1,standard,t,3", "too_few_fields"),
-    ("1,standard,t,3,", "bad_zip"),
+    ("1,standard,t,3,", "too_few_fields"),
+    (",,,,", "too_few_fields"),
+    ("1,standard,t,,,,,", "too_few_fields"),
+    ("1,standard,t,,,x", "bad_usage"),
     ("1,standard,t, 3,7", "bad_usage"),
     ("1,standard,t,1.5,7", "bad_usage"),
     ("2147483648,standard,t,3,7", "bad_meter_id"),

@@ -17,10 +17,10 @@ def as_int(text):
 
 
 def expected(line):
-    """(reason, fields) by the rules: split at every comma, three integer fields."""
+    """(reason, fields) by the rules: split at every comma, no empty fields at the end, three integers."""
     if line is None:
         return "null", None
-    f = line.split(",")
+    f = line.rstrip(",").split(",")
     if len(f) < 5:
         return "too_few_fields", None
     meter_id, usage, zip_code = as_int(f[0]), as_int(f[3]), as_int(f[4])
