@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["topic_messages", "meter_files", "meter_readings", "tariffs", "meter_users",
-          "status_cells", "documents"]
+          "status_cells", "documents", "embeddings", "labels"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
