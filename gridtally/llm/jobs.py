@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.compression_rules import compression_verdict
 from gridtally.llm.exact_dedup import group_exact_copies
+from gridtally.llm.impact_index import build_index, search
 from gridtally.llm.language_id import fit_language_model, predict_language
 from gridtally.llm.near_dedup import near_duplicate_classes
 from gridtally.llm.packing import pack_documents
@@ -31,6 +32,20 @@ FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\\x20\\x09-\\x0D]+', '
 WINDOW same AS (PARTITION BY content)
 """
 
+#: What :func:`nearest_embeddings` returns, in plain SQL.
+NEAREST_EMBEDDINGS_SQL = """
+WITH v AS (
+  SELECT vec_id, [floor(256 * CAST(x AS DOUBLE)) FOR x IN embedding] AS vector FROM embeddings
+  WHERE vec_id IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+  SELECT q.vec_id AS query_id, v.vec_id, CAST(list_inner_product(q.vector, v.vector) AS BIGINT) AS score
+  FROM v q JOIN v ON q.vec_id % 50 = 0 AND q.vec_id <> v.vec_id
+)
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
@@ -97,3 +112,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_rules(spark, statistics.join(labels.where(~is_held_out()), "doc_id"))
     return (statistics.select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings nearest to every fiftieth one, by inner product."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    path = f"{new_run_dir(spark, 'embeddings')}/index"
+    build_index(embeddings).write.parquet(path)
+    return search(spark.read.parquet(path), embeddings.where("vec_id % 50 = 0"), 5)
