@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.compression_rules import compression_verdict
 from gridtally.llm.exact_dedup import group_exact_copies
+from gridtally.llm.filter_audit import FilterCounters, filter_interactions
 from gridtally.llm.impact_index import build_index, search
 from gridtally.llm.language_id import fit_language_model, predict_language
 from gridtally.llm.near_dedup import near_duplicate_classes
@@ -20,9 +21,13 @@ from gridtally.llm.rule_ensemble import document_statistics, fit_rules
 from gridtally.llm.sentencepiece_codec import encode_and_decode
 from gridtally.llm.token_files import tokenizer_file
 from gridtally.llm.wordpiece import count_word_pieces
+from gridtally.sources.stored_streams import stream_table
 from gridtally.tables import read_table
 from gridtally.workspace import new_run_dir
 
+#: Micro-batches that the filter audit cuts a stored table into.
+AUDIT_BATCHES = 4
+
 #: What :func:`exact_copies` returns, in plain SQL.
 EXACT_COPIES_SQL = """
 SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
@@ -46,6 +51,45 @@ SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DE
 FROM scored QUALIFY rank <= 5
 """
 
+#: What :func:`filter_audit` returns, in plain SQL.
+FILTER_AUDIT_SQL = """
+WITH d AS (
+  SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS text,
+         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+  FROM documents
+), failures AS (
+  SELECT part, [CASE WHEN len(words) < 50 THEN 'A' END,
+                CASE WHEN 100 * len(list_distinct(words)) < 65 * len(words) THEN 'B' END,
+                CASE WHEN 100 * len(regexp_extract_all(text, '[A-Z]')) > 5 * length(text) THEN 'C' END,
+                CASE WHEN regexp_matches(text, '[#$%&*|]') THEN 'D' END,
+                CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY text) THEN 'E' END] AS failed,
+         coalesce(quality = 1, false) AS good, coalesce(toxic = 1, false) AS toxic
+  FROM d LEFT JOIN labels USING (doc_id)
+), letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS l),
+orders AS (
+  SELECT a.l || b.l || c.l || d.l || e.l AS filter_order
+  FROM letters a JOIN letters b ON b.l <> a.l JOIN letters c ON c.l NOT IN (a.l, b.l)
+  JOIN letters d ON d.l NOT IN (a.l, b.l, c.l) JOIN letters e ON e.l NOT IN (a.l, b.l, c.l, d.l)
+), counted AS (
+  SELECT part, [l FOR l IN failed IF l IS NOT NULL] AS failed, good, toxic, count(*) AS n
+  FROM failures GROUP BY ALL
+), stepped AS (
+  SELECT part, filter_order, step, n, good, toxic, len(failed) AS failures,
+         list_contains(failed, filter_order[step]) AS own,
+         len([l FOR l IN failed IF instr(filter_order, l) < step]) > 0 AS gone
+  FROM counted CROSS JOIN orders CROSS JOIN range(1, 6) s(step)
+)
+SELECT part, filter_order, CAST(step AS INTEGER) AS step,
+       CAST(coalesce(sum(n) FILTER (WHERE NOT own AND NOT gone), 0) AS BIGINT) AS kept,
+       CAST(coalesce(sum(n) FILTER (WHERE own AND NOT gone), 0) AS BIGINT) AS removed,
+       CAST(coalesce(sum(n) FILTER (WHERE own AND gone), 0) AS BIGINT) AS redundant,
+       CAST(coalesce(sum(n) FILTER (WHERE own AND failures = 1), 0) AS BIGINT) AS unique_fails,
+       CAST(coalesce(sum(n) FILTER (WHERE own AND NOT gone AND good), 0) AS BIGINT) AS good_lost,
+       CAST(coalesce(sum(n) FILTER (WHERE own AND NOT gone AND toxic), 0) AS BIGINT) AS toxic_lost,
+       CAST(sum(removed) OVER (PARTITION BY part, filter_order[step]) AS BIGINT) AS shapley
+FROM stepped GROUP BY part, filter_order, step
+"""
+
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
@@ -120,3 +164,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'embeddings')}/index"
     build_index(embeddings).write.parquet(path)
     return search(spark.read.parquet(path), embeddings.where("vec_id % 50 = 0"), 5)
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, at every step of every order."""
+    docs = read_table(spark, tables_dir, "documents")
+    counters = FilterCounters(spark, new_run_dir(spark, "filter-audit"), read_table(spark, tables_dir, "labels"),
+                              docs.count())
+    files = -(-len(docs.inputFiles()) // AUDIT_BATCHES)
+    counters.run(stream_table(spark, tables_dir, "documents", docs.schema, files))
+    return filter_interactions(spark, counters.counts())
