@@ -20,7 +20,7 @@ from gridtally.llm.vectors import every_tile, highest, in_blocks, integer_vector
 
 #: Rows in a block of the index, and queries that a task compares with it at a time.
 BLOCK_ROWS = 8192
-PART_QUERIES = 8192
+PART_QUERIES = 1024
 #: Segments that a dimension's postings are cut into, by component.
 LEVELS = 8
 #: How often a query looks for proof before it has used all segments that raise a score.
@@ -41,8 +41,8 @@ def build_index(vectors: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """
     usable = (vectors.select("vec_id", integer_vector(F.col("embedding")).alias("vector"))
               .where("vec_id IS NOT NULL AND vector IS NOT NULL"))
-    dealt, blocks = in_blocks(usable, "vec_id", block_rows, "block")
-    return (dealt.repartition(blocks, "block").groupBy("block", "vec_id").agg(F.max("vector").alias("vector"))
+    dealt, _ = in_blocks(usable, "vec_id", block_rows, "block")
+    return (dealt.repartition("block").groupBy("block", "vec_id").agg(F.max("vector").alias("vector"))
             .groupBy("block").applyInPandas(_postings, INDEX))
 
 

@@ -34,10 +34,10 @@ def every_tile(queries: DataFrame, parts: int, rows: DataFrame, blocks: int, sch
     def tile(found_queries: pd.DataFrame, found_rows: pd.DataFrame) -> pd.DataFrame:
         return compare(found_queries, found_rows)
 
-    key, tiles = ["part", "block"], parts * blocks
-    left = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).repartition(tiles, *key)
-    right = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).repartition(tiles, *key)
-    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(tile, schema)
+    left = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    right = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return (left.groupBy("part", "block").cogroup(right.groupBy("part", "block"))
+            .applyInPandas(tile, schema))
 
 
 def matrix(vectors: pd.Series, width: int | None = None) -> np.ndarray:
