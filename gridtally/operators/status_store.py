@@ -1,4 +1,4 @@
-"""The wide-column status store: current cells, typed rows and upserts.
+"""The wide-column status store: typed rows, and the results to write.
 
 The store is a set of versioned cells ``(row_key, family, qualifier, value,
 version)``; the highest version of each (row_key, family, qualifier) is
@@ -16,13 +16,6 @@ from gridtally.functions.encoding import CELL_FAMILY, CELL_QUALIFIERS, bytes_int
 CELL_KEY = ["row_key", "family", "qualifier"]
 
 
-def current_cells(cells: DataFrame) -> DataFrame:
-    """The newest value of every (row_key, family, qualifier)."""
-    return (cells.groupBy(*CELL_KEY)
-            .agg(F.max_by("value", "version").alias("value"),
-                 F.max("version").alias("version")))
-
-
 def status_rows(cells: DataFrame) -> DataFrame:
     """One typed row per row key with a current ``cf`` cell.
 
@@ -44,7 +37,7 @@ def status_rows(cells: DataFrame) -> DataFrame:
 
 
 def latest_result_per_key(results: DataFrame, order: tuple[str, ...] = ("batch_id", "seq")) -> DataFrame:
-    """Of results sharing a row key, the one that is last in ``order``."""
+    """Of results sharing a row key, the one that is last in ``order``, with those columns."""
     fields = ["meter_id", "tariff", "timestamp", "meter_usage", "zip_code", "exceed_status"]
-    winner = F.max_by(F.struct(*fields), F.struct(*order)).alias("w")
+    winner = F.max_by(F.struct(*fields, *order), F.struct(*order)).alias("w")
     return results.groupBy("row_key").agg(winner).select("row_key", "w.*")

@@ -3,9 +3,13 @@
 A store's folder holds ``writes/``, the cells of every upsert, and
 ``merged/``, whole stores as merges left them.  The newest merge and the
 writes after it make up the current store, and the next merge starts from
-there.  Reading takes the highest version of every cell, so the order in which
-writes arrive doesn't matter and a repeated one changes nothing.  One job at a
-time may write to a store.
+there.
+
+Each written cell carries the place of its result: the batch and the ``seq``.
+The last place wins, whenever it was written, so neither the order of writes nor
+the replay of an earlier batch changes the store.  Of writes of one place the
+newest counts, which lets a batch be corrected.  Cells that the store started
+with have no place and lose to every write.  One job at a time may write to a store.
 """
 
 from __future__ import annotations
@@ -14,13 +18,18 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridtally.operators.exports import wide_column_cells, with_row_key
-from gridtally.operators.status_store import CELL_KEY, current_cells, latest_result_per_key
+from gridtally.operators.status_store import CELL_KEY, latest_result_per_key
 from gridtally.schemas import STATUS_CELL
 from gridtally.sinks.files import create_folder, hadoop_path
 
 
+STORED_CELL = T.StructType([*STATUS_CELL.fields, T.StructField("batch", T.LongType()),
+                            T.StructField("seq", T.LongType())])
+
+
 class StatusStore:
     """The status store at ``folder``; ``initial`` cells count until the first merge."""
 
@@ -31,50 +40,49 @@ class StatusStore:
         for part in ("writes", "merged"):
             create_folder(spark, f"{self.folder}/{part}")
 
-    def next_version(self) -> int:
-        """A version newer than every stored cell and no older than the clock, in milliseconds."""
-        newest = self._all_cells().agg(F.max("version")).first()[0]
-        return max(int(time.time() * 1000), (newest or 0) + 1)
-
-    def upsert(self, results: DataFrame, version: int | None = None,
-               order: tuple[str, ...] = ("batch_id", "seq")) -> None:
-        """Write six cells per row key, from its result that is last in ``order``."""
-        winners = latest_result_per_key(with_row_key(results), order)
-        cells = wide_column_cells(winners).withColumn(
-            "version", F.lit(self.next_version() if version is None else version).cast("bigint"))
-        cells.select(*STATUS_CELL.names).write.parquet(f"{self.folder}/writes/write_id={time.time_ns()}")
+    def upsert(self, results: DataFrame, batch: str = "batch_id") -> None:
+        """Write six cells per row key, from its result that is last by ``batch``, then ``seq``."""
+        placed = with_row_key(results).withColumn("batch", F.expr(batch).cast("bigint"))
+        cells = wide_column_cells(latest_result_per_key(placed, ("batch", "seq")), "batch", "seq")
+        written = self._next_id()
+        # Versions are in milliseconds.
+        cells = cells.withColumn("version", F.lit(written // 1_000_000).cast("bigint"))
+        cells.select(*STORED_CELL.names).write.parquet(f"{self.folder}/writes/write_id={written}")
 
     def merge(self) -> DataFrame:
         """Write the current store as one table, from which later runs start; returns it."""
-        at = time.time_ns()
-        path = f"{self.folder}/merged/merge_id={at}"
+        path = f"{self.folder}/merged/merge_id={self._next_id()}"
         self.cells().write.parquet(path)
-        return self.spark.read.schema(STATUS_CELL).parquet(path)
+        return self.spark.read.schema(STORED_CELL).parquet(path)
 
     def cells(self) -> DataFrame:
-        """The newest value and version of every cell."""
-        return current_cells(self._all_cells())
+        """The current value of every cell with its place and version."""
+        last = F.max_by(F.struct("value", "version", "batch", "seq"), F.struct("batch", "seq", "version"))
+        return (self._all_cells().groupBy(*CELL_KEY).agg(last.alias("cell"))
+                .select(*CELL_KEY, "cell.*").select(*STORED_CELL.names))
 
     def _all_cells(self) -> DataFrame:
-        since = self._last_merge()
-        written = (self.spark.read.schema(f"{_ddl()}, write_id bigint").parquet(f"{self.folder}/writes")
-                   .where(F.col("write_id") > since).select(*STATUS_CELL.names))
+        since = max(self._written("merged"), default=0)
+        written = (self.spark.read.schema(T.StructType([*STORED_CELL, T.StructField("write_id", T.LongType())]))
+                   .parquet(f"{self.folder}/writes").where(F.col("write_id") > since).select(*STORED_CELL.names))
         if since:
             written = written.unionByName(
-                self.spark.read.schema(STATUS_CELL).parquet(f"{self.folder}/merged/merge_id={since}"))
+                self.spark.read.schema(STORED_CELL).parquet(f"{self.folder}/merged/merge_id={since}"))
         elif self.initial is not None:
-            written = written.unionByName(self.initial.select(*STATUS_CELL.names))
+            written = written.unionByName(self.initial.select(*STATUS_CELL.names), allowMissingColumns=True)
         return written
 
-    def _last_merge(self) -> int:
-        path, files = hadoop_path(self.spark, f"{self.folder}/merged")
+    def _written(self, part: str) -> list[int]:
+        """The numbers of all completed writes or merges."""
+        path, files = hadoop_path(self.spark, f"{self.folder}/{part}")
         found = [s.getPath() for s in files.listStatus(path)]
         whole = [p.getName() for p in found if files.exists(hadoop_path(self.spark, f"{p}/_SUCCESS")[0])]
-        return max((int(name.partition("=")[2]) for name in whole), default=0)
-
+        return [int(name.partition("=")[2]) for name in whole]
 
-def _ddl() -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STATUS_CELL.fields)
+    def _next_id(self) -> int:
+        """The time in nanoseconds, or a later one if the clock has gone back since the last write."""
+        newest = max([*self._written("writes"), *self._written("merged")], default=0)
+        return max(time.time_ns(), newest + 1_000_000)
 
 
 def current_values(cells: DataFrame) -> DataFrame:

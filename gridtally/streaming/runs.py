@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridtally.sinks.files import create_folder
 
+#: State lies in files beside the executors rather than in their heap, and a checkpoint adds only what changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 Sink = Callable[[DataFrame, int], None]
 
 
@@ -27,15 +35,26 @@ def start_stream(stream: DataFrame, checkpoint: str, sink: Sink | None = None, p
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     writer = writer.foreachBatch(sink) if sink else writer.format("parquet").option("path", path)
-    spark = stream.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    # The query clones the session's settings when it starts.
-    spark.conf.set("spark.sql.shuffle.partitions",
-                   str(state_partitions or spark.sparkContext.defaultParallelism))
-    try:
+    settings = STATE_SETTINGS | {
+        "spark.sql.shuffle.partitions": str(state_partitions or stream.sparkSession.sparkContext.defaultParallelism)}
+    with session_settings(stream.sparkSession, settings):  # the query clones them when it starts
         return writer.start()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Have the session use ``settings`` within the block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_available(stream: DataFrame, checkpoint: str, sink: Sink | None = None, path: str | None = None,

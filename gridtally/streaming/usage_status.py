@@ -125,8 +125,6 @@ class WindowedUsageStatus:
         self.salt_buckets = salt_buckets
         self.state_partitions = state_partitions
         self.cells = StatusStore(spark, folders.cells, initial_cells) if stores else None
-        # Micro-batches come in the order of their windows, so later ones get higher versions.
-        self.first_version = self.cells.next_version() if stores else 0
         self.progress: list = []
 
     def _priced(self) -> DataFrame:
@@ -162,7 +160,7 @@ class WindowedUsageStatus:
             fan_out(rows, [
                 lambda rows: append_documents(rows, self.folders.documents),
                 lambda rows: write_text_lines(rows, self.folders.text, batch_id),
-                lambda rows: self.cells.upsert(rows, self.first_version + batch_id, (self.label, "seq")),
+                lambda rows: self.cells.upsert(rows, f"unix_micros({self.label})"),
             ])
         return write
 

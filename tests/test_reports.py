@@ -49,7 +49,7 @@ def test_streamed_store_equals_one_merge(spark, small_tables, scratch):
     job = streams.finished_job(spark, small_tables, "test", "messages",
                                initial_cells=read_table(spark, small_tables, "status_cells"))
     once = StatusStore(spark, scratch, read_table(spark, small_tables, "status_cells"))
-    once.upsert(job.results(), order=("window_start", "seq"))
+    once.upsert(job.results(), "unix_micros(window_start)")
     as_set = lambda cells: {(r.row_key, r.family, r.qualifier, bytes(r.value)) for r in current_values(cells).collect()}
     assert as_set(job.cells.merge()) == as_set(once.merge())
 

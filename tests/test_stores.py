@@ -5,7 +5,6 @@ from collections import Counter
 
 import pytest
 
-from gridtally.operators.status_store import current_cells
 from gridtally.operators.tariffs import tariff_prices
 from gridtally.plans import landed
 from gridtally.schemas import STATUS_CELL
@@ -64,6 +63,23 @@ def test_merged_store_is_where_the_next_run_starts(spark, scratch):
     assert usage == {"7_t": (30).to_bytes(4, "big"), "8_t": (5).to_bytes(4, "big")}
 
 
+def test_replaying_an_earlier_batch_changes_nothing(spark, scratch):
+    usage = lambda cells: {r.row_key: int.from_bytes(r.value, "big") for r in cells.where("qualifier = 'meter_usage'").collect()}
+    first = results(spark, (1, 1, 7, 10), (2, 1, 8, 5))
+    store = StatusStore(spark, scratch, spark.createDataFrame(
+        [("8_t", "cf", "meter_usage", bytearray(b"old!"), 2**60)], STATUS_CELL))
+    store.upsert(first)
+    store.upsert(results(spark, (3, 2, 7, 20)))
+    before = {tuple(r)[:4] for r in store.cells().collect()}
+    store.upsert(first)
+    assert {tuple(r)[:4] for r in store.cells().collect()} == before
+    assert usage(store.merge()) == {"7_t": 20, "8_t": 5}
+    store.upsert(first)  # also after a merge
+    assert {tuple(r)[:4] for r in store.cells().collect()} == before
+    store.upsert(results(spark, (1, 1, 7, 11), (2, 1, 8, 6)))  # a corrected batch counts where it is the last
+    assert usage(store.cells()) == {"7_t": 20, "8_t": 6}
+
+
 def test_a_job_without_status_cells_table(spark, small_tables, tmp_path):
     for name in ("meter_readings", "tariffs"):
         shutil.copy(f"{small_tables}/{name}.parquet", tmp_path)
@@ -98,5 +114,6 @@ def test_any_named_lookup_collection(spark):
     assert spark.table("zips").count() == 2
 
 
-def test_current_cells_of_nothing(spark):
-    assert current_cells(spark.createDataFrame([], STATUS_CELL)).count() == 0
+def test_an_empty_store(spark, scratch):
+    assert StatusStore(spark, scratch).cells().count() == 0
+    assert StatusStore(spark, scratch, spark.createDataFrame([], STATUS_CELL)).merge().count() == 0
