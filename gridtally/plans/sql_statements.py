@@ -301,3 +301,12 @@ FOLLOWED_MESSAGES_SQL = """
 SELECT ingest_ts, topic, kafka_partition, kafka_offset, value FROM topic_messages
 WHERE topic IN ('meter-raw', 'meter-east', 'meter-west') AND value IS NOT NULL
 """
+
+# Valid messages of the windows that a job with a delay of 30 seconds has open after the last message.
+PENDING_READINGS_SQL = f"""
+SELECT window_start, topic, kafka_partition, CAST(sum(n) AS BIGINT) AS readings, min(kafka_offset) AS first_offset
+FROM (SELECT seq, window_start, count(*) AS n FROM ({PARSED_MESSAGES_SQL}) p
+      WHERE window_start + INTERVAL 35 SECOND > (SELECT max(ingest_ts) FROM topic_messages) GROUP BY ALL) w
+JOIN (SELECT DISTINCT seq, topic, kafka_partition, kafka_offset FROM topic_messages) m ON m.seq = w.seq
+GROUP BY window_start, topic, kafka_partition
+"""

@@ -23,6 +23,7 @@ from gridtally.sinks.wide_column import current_values
 from gridtally.sources.stored_streams import delay_without_drops, stream_table
 from gridtally.sources.topics import in_topics
 from gridtally.streaming.aggregates import WindowedAggregate
+from gridtally.streaming.open_windows import pending_by_partition, readings_in_open_windows
 from gridtally.streaming.runs import StatelessStream, rows_dropped_late
 from gridtally.streaming.usage_status import JobFolders, WindowedUsageStatus, price_messages
 from gridtally.streaming.windows import window_averages, with_window
@@ -32,6 +33,8 @@ from gridtally.workspace import new_run_dir
 TAIL_TOPICS = "meter-raw,meter-east,meter-raw,meter-west"
 UNION_TOPICS = "meter-east,meter-west,meter-east"
 SOURCE_TOPIC = "meter-raw"
+# How long a live job waits for late messages.
+LIVE_DELAY = "30 seconds"
 
 WINDOWED_COLUMNS = ["seq", "window_start", "meter_id", "tariff", "timestamp", "meter_usage",
                     "zip_code", "u_price", "avg_price", "exceed_status"]
@@ -98,6 +101,20 @@ def join_window_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.results().select("seq", "window_start", "zip_code", "u_price", "avg_price")
 
 
+def usage_status_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open windows of the windowed main job after it has read the topic and was stopped.
+
+    One row per window and topic partition: how many readings wait there to be
+    stored, and from which offset on they could be read again.
+    """
+    messages = read_table(spark, tables_dir, "topic_messages")
+    job = WindowedUsageStatus(
+        spark, JobFolders(new_run_dir(spark, "usage_status_pending")), topic_stream(spark, tables_dir), "messages",
+        resolve_prices(read_table(spark, tables_dir, "tariffs")), LIVE_DELAY)
+    job.run()
+    return pending_by_partition(readings_in_open_windows(spark, job.folders.checkpoint), messages)
+
+
 def late_drop_report(job: WindowedUsageStatus, messages: DataFrame) -> DataFrame:
     """How many readings a finished job dropped as late, of the ``messages`` it was given.
 

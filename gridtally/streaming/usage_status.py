@@ -128,9 +128,12 @@ class WindowedUsageStatus:
         self.progress: list = []
 
     def _priced(self) -> DataFrame:
-        raw = self.source()
+        """Priced readings with a watermark that follows everything read, valid or not."""
+        raw = with_control(self.source(), self.spark, self.folders.control).withWatermark("ingest_ts", self.delay)
         if self.kind == "messages":
-            return price_messages(raw, self.prices)
+            # Spark would drop invalid messages before it has seen their times, but for text that depends on the time.
+            timed = F.when(F.col("ingest_ts").isNotNull(), F.col("value"))
+            return price_messages(raw.withColumn("value", timed), self.prices)
         return price_landed(raw, self.prices)
 
     def _rejected(self) -> DataFrame:
@@ -138,9 +141,7 @@ class WindowedUsageStatus:
         return reject_messages(raw) if self.kind == "messages" else reject_landed(raw)
 
     def results_stream(self) -> DataFrame:
-        priced = self._priced()
-        priced = with_control(priced, self.spark, self.folders.control)
-        windowed = with_window(priced.withWatermark("ingest_ts", self.delay))
+        windowed = with_window(self._priced())
         joined = window_peer_average(windowed, ["zip_code"], ["seq", "meter_id", "u_price"],
                                      self.salt_buckets)
         return joined.select(
@@ -190,7 +191,7 @@ class WindowedUsageStatus:
 
     def finish(self) -> None:
         """End of a bounded input: close every open window and store it."""
-        write_heartbeat(self.spark, self.folders.control, self._priced().schema)
+        write_heartbeat(self.spark, self.folders.control, self.source().schema)
         self._run_results()
 
     def results(self) -> DataFrame:

@@ -49,6 +49,7 @@ STREAMING = [
     (streams.stream_topic_source, sql.RAW_TOPIC_MESSAGES_SQL),
     (streams.stream_multi_topic_union, sql.EAST_WEST_MESSAGES_SQL),
     (streams.topic_tail, sql.TAILED_LINES_SQL),
+    (streams.usage_status_pending, sql.PENDING_READINGS_SQL),
 ]
 
 
