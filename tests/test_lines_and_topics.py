@@ -1,10 +1,12 @@
 """Reading a real drop directory and publishing to topic folders."""
 
 import os
+import random
 import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from gridtally.operators.lines import lines_directly_in, non_empty
 from gridtally.sinks.topics import publish
@@ -50,13 +52,34 @@ def test_unreadable_files_are_skipped_and_long_ones_read_in_chunks(spark, caplog
     os.rename(os.path.join(root, "a.csv"), os.path.join(root, "archive", "moved.csv"))  # gone after the listing
     assert sorted(r.value for r in lines.collect()) == ["h1", "h2", "u"]
     gone = "file://" + os.path.join(root, "a.csv")
-    assert list(text_dir._read_files(iter([pd.DataFrame({"file_path": [gone]})]))) == []
-    assert f"skipping unreadable file {gone}" in caplog.text
+    split = pd.DataFrame({"file_path": [gone], "modified_ts": None, "start": 0, "end": 8, "breaks": 0, "size": 9})
+    assert list(text_dir._read_splits(iter([split]))) == []
+    assert [list(c["breaks"]) for c in text_dir._count_splits(iter([split]))] == [[0]]
+    assert caplog.text.count(f"skipping unreadable file {gone}") == 2
     monkeypatch.setattr(text_dir, "LINES_PER_CHUNK", 2)
-    chunks = list(text_dir.read_lines("file://" + os.path.join(root, "archive", "moved.csv")))
+    chunks = list(text_dir.read_lines("file://" + os.path.join(root, "archive", "moved.csv"), 0, 8, 0))
     assert [list(c["line_no"]) for c in chunks] == [[1, 2], [3, 4]]
 
 
+def test_one_file_is_read_by_many_tasks_with_the_numbers_of_one_reader(spark, monkeypatch):
+    pick = random.Random(4)
+    text = b"".join(pick.choice([b"\n", b"\r\n", b"7,standard,t,10,1\n", "\u0663\r x".encode(), b"long " * 30])
+                    for _ in range(400))
+    folder = tempfile.mkdtemp(prefix="gridtally-drop-")
+    for name, content in (("big", text), ("ends-with-a-break", text + b"\n"), ("one-line", b"x" * 300), ("empty", b"")):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(content)
+    monkeypatch.setattr(text_dir, "SPLIT_BYTES", 97)
+    read = read_text_dir(spark, folder)
+    expected = set()
+    for name, content in (("big", text), ("ends-with-a-break", text + b"\n"), ("one-line", b"x" * 300)):
+        lines = content.split(b"\n")[:-1] if content.endswith(b"\n") else content.split(b"\n")
+        expected |= {(name, n, line.removesuffix(b"\r").decode()) for n, line in enumerate(lines, 1)}
+    rows = read.select("file_path", "line_no", "value", F.spark_partition_id().alias("task")).collect()
+    assert {(os.path.basename(r.file_path), r.line_no, r.value) for r in rows} == expected and len(rows) == len(expected)
+    assert len({r.task for r in rows if r.file_path.endswith("/big")}) > 20
+
+
 def test_backfill_of_a_live_directory(spark, scratch):
     folder = tempfile.mkdtemp(prefix="gridtally-drop-")
     with open(os.path.join(folder, "in.csv"), "w") as f:
