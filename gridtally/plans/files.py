@@ -16,6 +16,7 @@ from gridtally.operators import peers
 from gridtally.operators.readings import parse_lines, rejected_lines, valid_lines
 from gridtally.operators.tariffs import resolve_prices, with_cost
 from gridtally.schemas import RESULT_FIELDS
+from gridtally.sinks.new_files import NewFileLoader
 from gridtally.sinks.topics import publish
 from gridtally.sources.text_dir import read_text_dir
 from gridtally.sources.topics import read_topics
@@ -63,6 +64,14 @@ def load_directory_to_topic(spark: SparkSession, directory: str, root: str,
     return publish(dir_lines.non_empty(read_text_dir(spark, directory)), root, topic)
 
 
+def load_new_files(spark: SparkSession, directory: str, folder: str, topic: str = LOAD_TOPIC) -> int:
+    """Loader for a live directory that keeps filling: publish only files that no earlier run has published.
+
+    The topic and the record of published files lie under ``folder``.  Returns the messages sent.
+    """
+    return NewFileLoader(spark, folder, topic).run_directory(directory)
+
+
 def sink_topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Republish the audit topic's message texts to another topic; read it back."""
     messages = read_table(spark, tables_dir, "topic_messages")

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally.operators.lines import lines_directly_in, non_empty
+from gridtally.sinks.new_files import NewFileLoader
 from gridtally.sinks.topics import publish
 from gridtally.functions.pricing import TariffPrices
-from gridtally.plans.files import status_of_lines
+from gridtally.plans.files import load_new_files, status_of_lines
 from gridtally.sources import text_dir
 from gridtally.sources.text_dir import read_text_dir
 from gridtally.sources.topics import read_topics, topic_names
@@ -142,3 +143,42 @@ def test_load_directory_to_topic(spark, scratch):
     assert sent == 6 and back == sorted(["a", " ", "b", "h1", "h2", "u"])
     with pytest.raises(FileNotFoundError):
         load_directory_to_topic(spark, f"{root}/missing", f"{scratch}/topics", "load")
+
+
+def test_offsets_have_no_gaps_in_any_partition(spark, scratch):
+    for texts, tasks in ((range(50), 7), (range(0), 1), (range(30), 3), (["last"], 2)):
+        lines = spark.createDataFrame([(str(t),) for t in texts], "value string").repartition(tasks)
+        assert publish(lines, scratch, "t", partitions=4) == len(texts)
+    found = {}
+    for r in read_topics(spark, scratch, "t").collect():
+        found.setdefault(r.kafka_partition, []).append(r.kafka_offset)
+    assert len(found) == 4 and sum(map(len, found.values())) == 81
+    assert all(sorted(offsets) == list(range(len(offsets))) for offsets in found.values())
+    with pytest.raises(ValueError):
+        publish(lines, scratch, "t", partitions=4, order=("value",))
+
+
+def test_a_filling_directory_is_loaded_file_by_file(spark, scratch, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="gridtally-drop-")
+
+    def drop(name, content, modified):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(content)
+        os.utime(os.path.join(folder, name), (modified, modified))
+
+    topic = lambda: [(r.kafka_offset, r.run, r.value) for r in
+                     NewFileLoader(spark, scratch, "load").messages().orderBy("kafka_offset").collect()]
+    drop("b", "b1\n\nb2\n", 100)
+    drop("a", "a1\n", 200)
+    assert load_new_files(spark, folder, scratch, "load") == 3
+    assert load_new_files(spark, folder, scratch, "load") == 0
+    first = [(0, 1, "b1"), (1, 1, "b2"), (2, 1, "a1")]
+    assert topic() == first
+    drop("c", "c1\n", 50)
+    monkeypatch.setattr("gridtally.sinks.new_files.publish", None)  # the run fails after it has recorded its files
+    with pytest.raises(TypeError):
+        load_new_files(spark, folder, scratch, "load")
+    monkeypatch.undo()
+    assert topic() == first
+    assert load_new_files(spark, folder, scratch, "load") == 1
+    assert topic() == [*first, (3, 4, "c1")]
