@@ -23,8 +23,9 @@ from gridtally.sinks.wide_column import current_values
 from gridtally.sources.stored_streams import delay_without_drops, stream_table
 from gridtally.sources.topics import in_topics
 from gridtally.streaming.aggregates import WindowedAggregate
+from gridtally.streaming.lateness import live_lateness
 from gridtally.streaming.open_windows import pending_by_partition, readings_in_open_windows
-from gridtally.streaming.runs import StatelessStream, rows_dropped_late
+from gridtally.streaming.runs import StoredStream, rows_dropped_late
 from gridtally.streaming.usage_status import JobFolders, WindowedUsageStatus, price_messages
 from gridtally.streaming.windows import window_averages, with_window
 from gridtally.tables import read_table
@@ -179,7 +180,7 @@ def stream_micro_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _subscribed(spark: SparkSession, tables_dir: str, job_name: str, topics: str, *columns: str) -> DataFrame:
-    job = StatelessStream(spark, lambda: topic_stream(spark, tables_dir)().where(in_topics(topics))
+    job = StoredStream(spark, lambda: topic_stream(spark, tables_dir)().where(in_topics(topics))
                           .select(*columns), new_run_dir(spark, job_name))
     job.run()
     return job.rows()
@@ -195,17 +196,25 @@ def stream_multi_topic_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _subscribed(spark, tables_dir, "stream_multi_topic_union", UNION_TOPICS, "topic", "seq", "value")
 
 
-def follow_topics(spark: SparkSession, messages: Callable[[], DataFrame], topics: str, root: str) -> StatelessStream:
+def follow_topics(spark: SparkSession, messages: Callable[[], DataFrame], topics: str, root: str) -> StoredStream:
     """A follower that stores each message of the listed topics with its broker time and position.
 
     ``start()`` follows live until the query is stopped, and a later start goes on
     from the checkpoint under ``root``; ``rows()`` reads what was delivered.
     """
-    return StatelessStream(spark, lambda: messages().where(in_topics(topics) & F.col("value").isNotNull())
+    return StoredStream(spark, lambda: messages().where(in_topics(topics) & F.col("value").isNotNull())
                            .select("ingest_ts", "topic", "kafka_partition", "kafka_offset", "value"), root)
 
 
-def tail_topics(spark: SparkSession, messages: Callable[[], DataFrame], topics: str, root: str) -> StatelessStream:
+def follow_lateness(spark: SparkSession, messages: Callable[[], DataFrame], root: str) -> StoredStream:
+    """A follower that stores how late each message is, to watch while a watermark delay is in use.
+
+    It starts, resumes and is read like :func:`follow_topics`.
+    """
+    return StoredStream(spark, lambda: live_lateness(messages()), root)
+
+
+def tail_topics(spark: SparkSession, messages: Callable[[], DataFrame], topics: str, root: str) -> StoredStream:
     """A tail of several topics that prints every raw message as text under ``<root>/text``.
 
     ``run()`` prints what has arrived and ``start()`` follows live; either resumes
@@ -215,7 +224,7 @@ def tail_topics(spark: SparkSession, messages: Callable[[], DataFrame], topics:
         if not batch.isEmpty():
             write_raw_lines(batch, f"{root}/text", batch_id)
 
-    return StatelessStream(spark, lambda: messages().where(in_topics(topics) & F.col("value").isNotNull())
+    return StoredStream(spark, lambda: messages().where(in_topics(topics) & F.col("value").isNotNull())
                            .select(F.col("value").alias("line")), root, print_batch)
 
 

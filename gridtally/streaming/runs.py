@@ -81,8 +81,8 @@ def refuse_drops(progress: list[dict], delay: str) -> None:
         raise RuntimeError(f"{dropped} rows came later than the watermark delay of {delay}; use a longer one")
 
 
-class StatelessStream:
-    """A stream without state; rows go to ``sink`` or are appended as Parquet under ``<root>/output``."""
+class StoredStream:
+    """A stream whose rows go to ``sink`` or are appended as Parquet under ``<root>/output``."""
 
     def __init__(self, spark: SparkSession, stream: Callable[[], DataFrame], root: str,
                  sink: Sink | None = None):
