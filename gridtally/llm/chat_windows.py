@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Tokens of a window, and of the earlier turns that it repeats, at one token per four bytes.
+#: Tokens of a window, and of the earlier turns that it repeats.
 BUDGET = 1024
 HISTORY = 256
+#: Bytes that count as one token where a text's tokens aren't given.
 TOKEN_BYTES = 4
 
 _END = "\n</turn>\n"
@@ -28,14 +29,17 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\(\\*</?turn)", "$1")
 
 
-def _with_prefix_sums(conversations: DataFrame) -> DataFrame:
+def _with_prefix_sums(conversations: DataFrame, token_count: str | None) -> DataFrame:
     """One row per turn with its written form and running totals within the conversation."""
+    given = F.col(token_count) if token_count else F.lit(None)
     turns = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
-                                 F.coalesce("text", F.lit("")).alias("text"))
+                                 F.coalesce("text", F.lit("")).alias("text"), given.cast("bigint").alias("given"))
+    marks = F.octet_length("written") - F.octet_length("body")
     turns = (turns.withColumn("body", escape(F.col("text")))
              .withColumn("head", F.concat(F.lit("<turn "), F.url_encode("role"), F.lit(">\n")))
              .withColumn("written", F.concat("head", "body", F.lit(_END)))
-             .withColumn("tokens", F.ceil(F.octet_length("written") / TOKEN_BYTES))
+             .withColumn("tokens", F.coalesce(F.col("given") + F.ceil(marks / TOKEN_BYTES),
+                                              F.ceil(F.octet_length("written") / TOKEN_BYTES)))
              .withColumn("chars", F.char_length("written").cast("bigint")))
     so_far = (Window.partitionBy("conv_id").orderBy("turn", "role", "text")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -63,13 +67,15 @@ def _window_starts(talk: Column, room: Column) -> Column:
     return F.aggregate(talk, first, step, lambda state: state["starts"])
 
 
-def format_conversations(conversations: DataFrame, budget: int = BUDGET,
-                         history: int = HISTORY) -> DataFrame:
+def format_conversations(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY,
+                         token_count: str | None = None) -> DataFrame:
     """``conv_id, window, text, repeated, loss``: the windows of every conversation.
 
     A window holds the conversation's opening system turn, the latest earlier
-    turns within ``history`` tokens, and then new turns, all whole.  It exceeds
-    ``budget`` only for a single new turn that is too long by itself.
+    turns within ``history`` tokens, and then new turns, all whole.  Earlier turns
+    give way to new ones, so it exceeds ``budget`` only where the system turn and a
+    single new turn do.  Column ``token_count`` has the tokens of each text; where
+    it is null or not given, and for the marks around a text, bytes are counted.
     ``repeated`` counts the leading turns that an earlier window already had.
     ``loss`` lists (start, length) of each new assistant text, in characters from
     1, so every assistant text is a target once.
@@ -79,7 +85,7 @@ def format_conversations(conversations: DataFrame, budget: int = BUDGET,
     ignored; an empty table gives no windows.  A conversation is read as a
     whole, so each must fit a row.
     """
-    whole = (_with_prefix_sums(conversations).groupBy("conv_id")
+    whole = (_with_prefix_sums(conversations, token_count).groupBy("conv_id")
              .agg(F.sort_array(F.collect_list(F.struct(
                  "number", "role", "written", "tokens", "chars", "end_tokens", "end_chars",
                  F.char_length("head").alias("head_chars"), F.char_length("body").alias("body_chars"))))
@@ -97,9 +103,11 @@ def format_conversations(conversations: DataFrame, budget: int = BUDGET,
              .withColumn("stop", F.coalesce(F.get("starts", F.col("window") + 1), F.size("talk")))
              .withColumn("new", F.slice("talk", F.col("start") + 1, F.col("stop") - F.col("start"))))
     first = F.get("new", F.lit(0))
+    new_tokens = F.coalesce(F.element_at("new", -1)["end_tokens"] - first["end_tokens"] + first["tokens"], F.lit(0))
+    free = F.least(F.lit(history), F.lit(budget) - F.col("system_tokens") - new_tokens)
     recent = F.filter(F.slice("talk", 1, F.col("start")),
                       lambda turn: first["end_tokens"] - first["tokens"]
-                      - turn["end_tokens"] + turn["tokens"] <= history)
+                      - turn["end_tokens"] + turn["tokens"] <= free)
     filled = spans.withColumn("recent", recent).withColumn("shown", F.concat("recent", "new"))
     shown_first = F.get("shown", F.lit(0))
     before = F.col("system_chars") - shown_first["end_chars"] + shown_first["chars"]

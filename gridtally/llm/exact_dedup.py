@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.llm.row_ids import free_name
+
 #: White space to fold: every run that isn't already one space.
 _LOOSE_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
@@ -49,8 +51,9 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def row_key(doc_id: str, digest: Column) -> Column:
         return F.concat_ws(" ", F.col(doc_id), digest)  # a missing id leaves the digest
 
+    row = free_name(docs, "row")
     lost = (group_exact_copies(docs, id_col, text_col).where(~F.col("kept"))
-            .select(row_key("doc_id", F.col("text_sha256")).alias("_row")))
+            .select(row_key("doc_id", F.col("text_sha256")).alias(row)))
     # The join and the removal of repeated rows share one shuffle by this key.
-    marked = docs.withColumn("_row", row_key(id_col, F.sha2(fold_space(F.col(text_col)), 256)))
-    return marked.join(lost, "_row", "left_anti").dropDuplicates(["_row"]).drop("_row")
+    marked = docs.withColumn(row, row_key(id_col, F.sha2(fold_space(F.col(text_col)), 256)))
+    return marked.join(lost, row, "left_anti").dropDuplicates([row]).drop(row)

@@ -20,6 +20,7 @@ from gridtally.llm.packing import pack_documents
 from gridtally.llm.rule_ensemble import document_statistics, fit_rules
 from gridtally.llm.sentencepiece_codec import encode_and_decode
 from gridtally.llm.token_files import tokenizer_file
+from gridtally.llm.warc import find_revisits, make_folder, normalise_archives, read_pages, write_archives
 from gridtally.llm.wordpiece import count_word_pieces
 from gridtally.sources.stored_streams import stream_table
 from gridtally.tables import read_table
@@ -174,3 +175,12 @@ def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = -(-len(docs.inputFiles()) // AUDIT_BATCHES)
     counters.run(stream_table(spark, tables_dir, "documents", docs.schema, files))
     return filter_interactions(spark, counters.counts())
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, digest and record type of every page, archived, normalised and read back."""
+    folder = new_run_dir(spark, "warc")
+    make_folder(f"{folder}/raw")
+    write_archives(find_revisits(read_table(spark, tables_dir, "pages")), f"{folder}/raw").write.parquet(f"{folder}/archives")
+    index = normalise_archives(spark, spark.read.parquet(f"{folder}/archives"), f"{folder}/normalised")
+    return read_pages(index).drop("html")

@@ -32,10 +32,14 @@ LANGUAGE_CONTEXTS = 5_000
 BLOCK_BYTES = 1 << 20
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")  # also fractions and the like
 _START = b"\n" * ORDER
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _LETTER_OR_NUMBER.finditer(text))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``classes`` numbers the bytes seen in training (0: any other).  ``child[node, class]``
@@ -69,7 +73,7 @@ class LanguageModel:
     def judge(self, text: str | None) -> tuple[str, float, float]:
         """The likeliest language, its probability among the model's languages, and how
         many times the usual length the text's code has in it."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not has_letter(text):
             return UNDETERMINED, 0.0, 0.0
         bits = self.code_lengths(text)
         best = int(bits.argmin())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.llm.row_ids import ids_as_numbers, ids_as_text
-from gridtally.llm.token_files import byte_pair_encoding
+from gridtally.llm.token_files import byte_pair_ids
 from gridtally.workspace import new_run_dir
 
 CAPACITY = 1024
@@ -39,12 +39,11 @@ def cut_documents(docs: DataFrame, rank_file: str, capacity: int = CAPACITY,
     gives one piece with the end token alone.
     """
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = byte_pair_encoding(rank_file)
         end = np.array([end_id], "<u4")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end)
+                ids = np.append(byte_pair_ids(rank_file, text or ""), end)
                 data = memoryview(ids.astype("<u4").tobytes())
                 rows += [(doc_id, piece, start, length, zlib.crc32(data[4 * start:4 * (start + length)]))
                          for piece, (start, length) in enumerate(cut(len(ids), capacity))]

@@ -21,15 +21,19 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pandas as pd
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
+#: A task that reads pages hands them on once they have this many characters.
+HELD_CHARS = 8 << 20
 #: Payloads from this size on are stored once; later copies refer to the first.
 LEAST_REVISIT_BYTES = 0
 
@@ -90,6 +94,25 @@ def finished_file(path: str) -> Iterator[BinaryIO]:
     files.move(part, name)
 
 
+def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+    """Write the rows of :func:`find_revisits` as archives that are one gzip stream each, one per partition.
+
+    Returns their paths, column ``archive``.  Store them before use, or the archives are written again.
+    """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        path = f"{folder}/pages-{TaskContext.get().partitionId():06d}.warc.gz"
+        with finished_file(path) as out, gzip.GzipFile(fileobj=out, mode="wb", compresslevel=1) as stream:
+            for batch in batches:
+                for page_id, url, html, refers_to in batch.itertuples(index=False):
+                    stream.write(page_record(page_id, url, html, refers_to, date))
+        yield pd.DataFrame({"archive": [path]})
+
+    as_text = pages.select(F.col("page_id").cast("string"), "url", "html", F.col("refers_to").cast("string"))
+    return as_text.mapInPandas(write, "archive string")
+
+
 def _read_headers(stream: BinaryIO) -> tuple[bytes, dict[str, str]]:
     """The raw header lines up to the empty one, and their fields by lower-case name."""
     raw, fields = [], {}
@@ -161,6 +184,12 @@ def _page_of(field: str | None) -> int | None:
     return int(found[1]) if found else None
 
 
+def _pages(found: list[tuple]) -> pd.DataFrame:
+    # As objects, ids next to missing ones stay whole numbers.
+    return pd.DataFrame(found, dtype=object, columns=[
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"])
+
+
 def read_pages(index: DataFrame) -> DataFrame:
     """The pages behind index rows, each read by itself from its place in the archive.
 
@@ -173,7 +202,7 @@ def read_pages(index: DataFrame) -> DataFrame:
         for batch in batches:
             for archive, rows in batch.groupby("archive"):
                 files, name = fs.FileSystem.from_uri(archive)
-                found = []
+                found, held = [], 0
                 with files.open_input_file(name) as source:
                     for offset, length in zip(rows["offset"], rows["length"]):
                         record = io.BytesIO(gzip.decompress(source.read_at(length, offset)))
@@ -189,9 +218,11 @@ def read_pages(index: DataFrame) -> DataFrame:
                             payload = payload.decode("utf-8")
                         found.append((_page_of(fields["warc-record-id"]), size, digest, fields["warc-type"],
                                       _page_of(fields.get("warc-refers-to")), payload))
-                # As objects, ids next to missing ones stay whole numbers.
-                yield pd.DataFrame(found, dtype=object, columns=[
-                    "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"])
+                        held += len(payload or "")
+                        if held >= HELD_CHARS:
+                            yield _pages(found)
+                            found, held = [], 0
+                yield _pages(found)
 
     return index.mapInPandas(read, "page_id bigint, payload_bytes bigint, payload_digest string, "
                                    "record_type string, refers_to bigint, html string")

@@ -52,6 +52,19 @@ def test_windows_keep_to_the_budget_and_repeat_context(spark):
         assert masked == [t.removeprefix("<turn assistant>\n") for t in new if t.startswith("<turn assistant>")]
 
 
+@pytest.mark.parametrize("system", [0, 30, 110, 300])
+def test_only_a_system_turn_and_one_new_turn_exceed_the_budget(spark, system):
+    rng = random.Random(system)
+    counts = [system] + [rng.choice([1, 20, 60, 120, 400]) for _ in range(60)]
+    # Made-up turns: each text says how many tokens it has.
+    rows = [(1, t, "user" if t else "system", f"{t}:{n}", n) for t, n in enumerate(counts)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, size int")
+    for w in format_conversations(frame, budget=150, history=40, token_count="size").collect():
+        shown = [int(part.rsplit(":", 1)[1]) for part in w.text.split("\n</turn>\n")[:-1]]
+        marks = 6 * len(shown)  # 21 to 23 bytes around each text
+        assert sum(shown) + marks <= 150 or len(shown) - w.repeated == (1 if w.window else 2) and w.repeated <= 1
+
+
 def test_escaping_is_reversible_and_hides_every_mark(spark):
     texts = ["".join(random.Random(i).choices(MARKS, k=6)) for i in range(300)]
     frame = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("hidden", escape(F.col("text")))

@@ -24,11 +24,11 @@ def training():
 def test_held_out_texts_and_odd_texts(spark, make_docs, training):
     model = fit_language_model(make_docs(training + [(900, None, "aa"), (901, "", "bb"), (902, "no label", None)]))
     tests = [(i, text(lang, 8, 1000 + i), lang) for i, lang in enumerate(list(SYLLABLES) * 20)]
-    odd = [(100, None, None), (101, "", None), (102, "12 34 !", None), (103, text("bb", 300_000, 5), "bb")]
+    odd = [(100, None, None), (101, "", None), (102, "12 34 !", None), (104, "½ ² ① _", None), (103, text("bb", 300_000, 5), "bb")]
     docs = make_docs(tests + odd)
     rows = {r.doc_id: r for r in docs.select(
         "doc_id", "lang", predict_language(spark, model, F.col("text")).alias("p")).collect()}
-    assert all(rows[i].p.lang_pred == "und" and rows[i].p.score == 0 for i in (100, 101, 102))
+    assert all(rows[i].p.lang_pred == "und" and rows[i].p.score == 0 for i in (100, 101, 102, 104))
     assert rows[103].p.lang_pred == "bb" and 0 <= rows[103].p.score <= 1
     assert np.mean([rows[i].p.lang_pred == lang for i, _, lang in tests]) >= 0.95
 

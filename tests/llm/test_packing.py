@@ -45,7 +45,7 @@ def test_pieces_hold_the_tokens_of_whole_documents(spark, make_docs, tokenizer_d
     rng = random.Random(2)
     texts = [" ".join(rng.choices(["the", "Größe", "don't", "x1", "\n", "  ", "。", "<|endoftext|>"],
                                   k=rng.randint(0, 900))) for _ in range(40)]
-    rows = [(i, t) for i, t in enumerate(texts)] + [(50, None), (51, ""), (52, "word " * 20_000)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(50, None), (51, ""), (52, "word " * 20_000), (53, "a" + " " * 2_000_000 + "b")]
     docs = make_docs(rows)
     pieces = pack_documents(spark, docs, os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), group_pieces=30).collect()
     encoder = tokenizers.Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))

@@ -3,6 +3,7 @@ import io
 
 import pytest
 
+from gridtally.llm import warc
 from gridtally.llm.warc import (find_revisits, finished_file, make_folder, normalise_archives, page_record,
                                 read_pages)
 
@@ -38,6 +39,12 @@ def test_round_trip_through_the_normaliser(spark, archives, scratch):
         (6, len(long), "response", None, long), (6, len(long), "response", None, long)], key=str)
 
 
+def test_pages_are_handed_on_in_small_groups(spark, archives, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "HELD_CHARS", 10)
+    pages = read_pages(normalise_archives(spark, archives, f"{scratch}/members")).collect()
+    assert sorted(p.page_id for p in pages) == sorted(p[0] for p in PAGES)
+
+
 def test_each_member_stands_alone_and_the_file_stays_a_gzip_file(spark, archives, scratch):
     index = normalise_archives(spark, archives, f"{scratch}/members").orderBy("archive", "offset").collect()
     for archive in {r.archive for r in index}:
