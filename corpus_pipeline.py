@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the stages in order.  Each takes (spark, docs, tables_dir) and
 returns a DataFrame, which is written as Parquet and read again as the next
-stage's documents.
+stage's documents.  All columns of the documents pass through every stage but the
+last, whatever their names.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from gridtally.llm.exact_dedup import drop_exact_copies
 from gridtally.llm.language_id import UNDETERMINED, fit_language_model, predict_language
 from gridtally.llm.near_dedup import drop_near_copies
 from gridtally.llm.packing import pack_documents
+from gridtally.llm.row_ids import free_name
 from gridtally.llm.token_files import tokenizer_file
 from gridtally.tables import read_table
 from gridtally.workspace import new_run_dir
@@ -28,22 +30,25 @@ MOST_LANGUAGE_EXCESS = 2.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters, without a clear language or in none of the learned ones."""
-    model = fit_language_model(docs)
-    judged = docs.withColumn("_language", predict_language(spark, model, F.col("text")))
-    return judged.where((F.col("_language.lang_pred") != UNDETERMINED)
-                        & (F.col("_language.score") >= LEAST_LANGUAGE_SCORE)
-                        & (F.col("_language.excess") <= MOST_LANGUAGE_EXCESS)).drop("_language")
+    """Drop documents without letters, without a clear language or in none of the learned ones.
+
+    Null and empty texts have no letters.  If no document has a language, none is kept.
+    """
+    model, name = fit_language_model(docs), free_name(docs, "language")
+    judged = docs.withColumn(name, predict_language(spark, model, F.col("text")))
+    language = F.col(name)
+    return judged.where((language["lang_pred"] != UNDETERMINED) & (language["score"] >= LEAST_LANGUAGE_SCORE)
+                        & (language["excess"] <= MOST_LANGUAGE_EXCESS)).drop(name)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    judged = docs.withColumn("_verdict", compression_verdict(F.col("text")))
-    return judged.where("_verdict.kept").drop("_verdict")
+    """Drop documents that the quality rules reject, null and empty texts among them."""
+    name = free_name(docs, "verdict")
+    return docs.withColumn(name, compression_verdict(F.col("text"))).where(F.col(name)["kept"]).drop(name)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of equal texts; a null text equals an empty one."""
     return drop_exact_copies(docs)
 
 
