@@ -14,11 +14,14 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType
 from gridtally.llm.components import connected_components
 from gridtally.llm.order_minhash import (SIMILARITY, aligned_similarity, labelled_shingles, remainders,
                                          sketch, text_words)
+from gridtally.llm.rare_elements import rare_keys
 from gridtally.llm.row_ids import ids_as_numbers, ids_as_text
 from gridtally.workspace import new_run_dir
 
 #: Members of a bucket that are compared with each other in one task.
 BLOCK_MEMBERS = 4096
+#: A bucket with more members than this that stays unlike is split by rare elements.
+SPLIT_MEMBERS = 64
 #: Bits of the map that bounds the similarity of two texts from above.
 MAP_BITS = 2048
 
@@ -96,6 +99,27 @@ def _short_pairs(sketches: DataFrame) -> DataFrame:
             .select(F.coalesce("whole", "lacking").alias("a"), "b").distinct())
 
 
+def _with_several_classes(members: DataFrame) -> DataFrame:
+    """The rows of the buckets whose members are in different classes, with the number of ``members``."""
+    split = (members.groupBy("bucket").agg(F.count("*").alias("members"), F.min("class_id").alias("x"), F.max("class_id").alias("y"))
+             .where("x != y").select("bucket", "members"))
+    return members.select("bucket", "id", "class_id").join(split, "bucket")
+
+
+def unsettled_buckets(spark: SparkSession, placed: DataFrame, elements: DataFrame) -> DataFrame:
+    """``bucket, id, class_id, members``: whom to compare, from the buckets ``placed`` (bucket, id, class_id).
+
+    Small buckets stay as they are.  Members of large ones meet in a bucket for each rare
+    element that they share, which all similar pairs do.  So texts with a template in common
+    aren't compared for its sake, and the work grows with their number, not with its square.
+    """
+    unsettled = _with_several_classes(placed)
+    large = unsettled.where(F.col("members") > SPLIT_MEMBERS).select("id", "class_id").distinct()
+    keys = rare_keys(spark, elements.join(large, "id", "left_semi"), SIMILARITY)
+    return (unsettled.where(F.col("members") <= SPLIT_MEMBERS)
+            .unionByName(_with_several_classes(keys.withColumnRenamed("key", "bucket").join(large, "id"))))
+
+
 def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``doc_id, class_id, kept``: the class of near copies of each document.
 
@@ -109,7 +133,8 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
        mostly joins here, at one comparison per member.
        Texts of few shingles also join those they share all but one or two with.
     3. Members of a bucket that are still in different classes are compared in
-       blocks, so no pair that shares a bucket goes untested.
+       blocks, those of a large bucket only if they share a rare element, as all
+       similar texts do.  So no similar pair that shares a bucket goes untested.
 
     Null and empty texts are copies of each other.  Rows that repeat an id share
     its result.  A document without an id joins a class only as an exact copy.
@@ -151,11 +176,11 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     classes = connected_components(spark, links)
 
     placed = (members.where("members > 2").join(classes, "id", "left")
-              .withColumn("class_id", F.coalesce("class_id", "id")))
-    split = placed.groupBy("bucket").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y")).where("x != y")
+              .select("bucket", "id", F.coalesce("class_id", "id").alias("class_id")))
+    unsettled = stored("unsettled", unsettled_buckets(spark, placed, elements))
     maps = elements.select("id", F.size("elements").alias("size"), _bit_map("elements").alias("bits"))
     blocks = F.ceil(F.col("members") / BLOCK_MEMBERS)
-    in_blocks = (placed.join(split.select("bucket"), "bucket", "left_semi").join(maps, "id")
+    in_blocks = (unsettled.join(maps, "id")
                  .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
                  .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
                  .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))

@@ -4,10 +4,12 @@ from difflib import SequenceMatcher
 import numpy as np
 import pytest
 
+from gridtally.llm import near_dedup
 from gridtally.llm.components import connected_components
 from gridtally.llm.near_dedup import drop_near_copies, near_duplicate_classes
 from gridtally.llm.order_minhash import (ENTRIES, aligned_similarity, labelled_shingles, sketch,
                                          text_words)
+from gridtally.llm.rare_elements import SLOTS, rarest
 
 
 def words(count, seed):
@@ -106,6 +108,38 @@ def test_blocks_of_a_large_bucket(spark, make_docs, monkeypatch):
     assert sorted(whole.collect()) == sorted(near_duplicate_classes(spark, docs).collect())
 
 
+def test_pages_of_one_template_are_not_all_compared(spark, make_docs, monkeypatch):
+    template, compared, plain = words(200, 1), [], near_dedup.unsettled_buckets
+
+    def counting(*args):
+        found = plain(*args)
+        members = found.groupBy("bucket").count().select("count").collect()
+        compared.append(sum(r[0] * (r[0] - 1) // 2 for r in members))
+        return found
+
+    monkeypatch.setattr(near_dedup, "unsettled_buckets", counting)
+    monkeypatch.setattr(near_dedup, "SPLIT_MEMBERS", 8)
+    for count in (400, 800):
+        pages = [template + words(100, 10 + i) for i in range(count)]
+        rows = [(i, " ".join(page)) for i, page in enumerate(pages)]
+        rows += [(10_000 + i, " ".join(edited(pages[i], 3, i))) for i in range(0, count, 4)]
+        got = {r.doc_id: r.class_id for r in near_duplicate_classes(spark, make_docs(rows)).collect()}
+        expected = {i: i if i < 10_000 else i - 10_000 for i, _ in rows}
+        assert got == expected
+    assert compared[1] < 3 * compared[0] + 1000 and compared[1] < 20 * 800
+
+
+@pytest.mark.parametrize("size", [1, 4, 5, 9, 100, 301])
+def test_similar_texts_share_a_rare_element(size):
+    rng = np.random.default_rng(size)
+    seen = rng.integers(2, 9, SLOTS)
+    for _ in range(50):
+        a = rng.integers(0, 2**63, size)
+        lost = rng.integers(0, size // 9 + 1)  # as many are new: at least 0.8 stay shared
+        b = np.concatenate([rng.permutation(a)[lost:], rng.integers(0, 2**63, lost)])
+        assert np.intersect1d(rarest(a, seen, 0.8), rarest(b, seen, 0.8)).size
+
+
 def test_empty_table_and_whole_rows(spark, make_docs):
     assert near_duplicate_classes(spark, make_docs([])).count() == 0
     docs = make_docs([(1, "a b c"), (2, "A, b c!"), (3, "other")])
