@@ -16,20 +16,20 @@ from gridtally.llm.words import WORD, count_repeated_lines, count_repeated_windo
 SYMBOLS = "#*$%&|<>"
 
 #: (bytes, lowest ratio, highest ratio) of compressed to plain size, for text in Latin letters.
-#: They enclose clean prose in English, German, French and Spanish with a margin; between two
-#: lengths they change with the logarithm of the length.  Below the first length no limit holds,
-#: because the frame's own bytes outweigh the text.
+#: They enclose stories, news and the drier prose of licences and manuals, which repeats its terms
+#: and so compresses further; between two lengths they change with the logarithm of the length.
+#: Below the first length no limit holds, because the frame's own bytes outweigh the text.
 LIMITS = np.array([
     (200, 0.570, 0.900),
-    (300, 0.560, 0.780),
-    (500, 0.530, 0.720),
-    (1000, 0.480, 0.640),
-    (2000, 0.450, 0.560),
-    (4000, 0.425, 0.510),
-    (8000, 0.405, 0.470),
-    (16000, 0.385, 0.450),
-    (32000, 0.370, 0.430),
-    (128000, 0.330, 0.420),
+    (300, 0.560, 0.800),
+    (500, 0.500, 0.725),
+    (1000, 0.450, 0.645),
+    (2000, 0.400, 0.570),
+    (4000, 0.365, 0.515),
+    (8000, 0.345, 0.480),
+    (16000, 0.335, 0.450),
+    (32000, 0.325, 0.430),
+    (128000, 0.300, 0.420),
 ])
 #: The same for scripts whose letters take several bytes.  How far prose compresses differs
 #: much between them, so these limits are wide.

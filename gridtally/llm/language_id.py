@@ -5,9 +5,10 @@ to ``ORDER`` bytes.  A byte unseen after a long context is predicted from the
 next shorter one at the cost of an escape, so every text has an exact code
 length in every language; the language with the shortest code wins.
 
-The contexts of all languages share one tree.  Escapes are resolved once, when
-the model is built: ``bits`` holds the final code length of every byte after
-every context, and scoring a text only walks the tree and sums.
+Each language has a context tree of its own, so the model grows in proportion to
+its languages, and Spark builds the trees side by side.  Escapes are resolved once, when
+a tree is built: ``bits`` holds the final code length of every byte after every
+context, and scoring a text only walks the trees and sums.
 """
 
 from __future__ import annotations
@@ -25,10 +26,8 @@ from pyspark.sql import functions as F
 ORDER = 4
 #: About this many labelled documents of each language are read to fit the model.
 SAMPLE_DOCS = 2000
-#: The model keeps the most frequent contexts: this many, or so many for each language if
-#: that is more.
-MAX_CONTEXTS = 20_000
-LANGUAGE_CONTEXTS = 5_000
+#: Each language's tree keeps its most frequent contexts, this many unless told otherwise.
+CONTEXTS = 20_000
 BLOCK_BYTES = 1 << 20
 UNDETERMINED = "und"
 
@@ -41,44 +40,57 @@ def has_letter(text: str) -> bool:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """``classes`` numbers the bytes seen in training (0: any other).  ``child[node, class]``
-    is the context one byte longer (0: none; node 1 is the empty context), and
-    ``bits[node * classes + class, language]`` a byte's code length after a context.
-    ``usual[language]`` is the average code length of a byte of the language's training texts."""
+class ContextTree:
+    """``classes`` numbers the bytes seen in a language's training texts (0: any other).
+    ``child[node, class]`` is the context one byte longer (0: none; node 1 is the empty context),
+    and ``bits[node, class]`` a byte's code length after a context.  ``usual`` is the average code
+    length of a byte of the training texts."""
 
-    languages: list[str]
     classes: np.ndarray
     child: np.ndarray
     bits: np.ndarray
-    usual: np.ndarray
+    usual: float
 
-    def code_lengths(self, text: str) -> np.ndarray:
-        """Bits that the text takes in each language."""
-        data = np.frombuffer(_START + text.encode("utf-8", "replace"), np.uint8)
-        total = np.zeros(len(self.languages))
-        width = self.child.shape[1]
-        steps = self.child.ravel()
+    def code_length(self, data: np.ndarray) -> float:
+        """Bits that the bytes after the first ``ORDER`` take."""
+        total, width = 0.0, self.child.shape[1]
+        steps, bits = self.child.ravel(), self.bits.ravel()
         for start in range(ORDER, len(data), BLOCK_BYTES):
             block = self.classes[data[start - ORDER:start + BLOCK_BYTES]]
             size = len(block) - ORDER
-            node = np.ones(size, np.int32)
-            longest = node
+            node = longest = np.ones(size, np.int32)
             for back in range(1, ORDER + 1):
                 node = steps[node * width + block[ORDER - back:ORDER - back + size]]
                 longest = np.maximum(longest, node)  # longer contexts have larger numbers
-            total += self.bits[longest * width + block[ORDER:]].sum(axis=0, dtype=np.float64)
+            total += bits[longest * width + block[ORDER:]].sum(dtype=np.float64)
         return total
 
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The context tree of each language, in alphabetical order."""
+
+    trees: dict[str, ContextTree]
+
+    @property
+    def languages(self) -> list[str]:
+        return list(self.trees)
+
+    def code_lengths(self, text: str) -> np.ndarray:
+        """Bits that the text takes in each language."""
+        data = np.frombuffer(_START + text.encode("utf-8", "replace"), np.uint8)
+        return np.array([tree.code_length(data) for tree in self.trees.values()])
+
     def judge(self, text: str | None) -> tuple[str, float, float]:
         """The likeliest language, its probability among the model's languages, and how
         many times the usual length the text's code has in it."""
-        if not self.languages or not text or not has_letter(text):
+        if not self.trees or not text or not has_letter(text):
             return UNDETERMINED, 0.0, 0.0
         bits = self.code_lengths(text)
         best = int(bits.argmin())
-        usual = self.usual[best] * len(text.encode("utf-8", "replace"))
-        return self.languages[best], float(1 / np.exp2(bits[best] - bits).sum()), float(bits[best] / usual)
+        lang = self.languages[best]
+        usual = self.trees[lang].usual * len(text.encode("utf-8", "replace"))
+        return lang, float(1 / np.exp2(bits[best] - bits).sum()), float(bits[best] / usual)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability among the model's languages."""
@@ -102,80 +114,77 @@ def count_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "seen": np.bincount(where, pairs[1]).astype(np.int64)})
 
 
-def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probabilities after contexts with these byte counts; ``shorter`` has the next shorter
-    contexts' probabilities, which share the escape mass among bytes not seen here."""
+def _blend(counts: np.ndarray, shorter: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The probability of one byte of each class after contexts with these counts.
+
+    ``shorter`` has the next shorter contexts' probabilities, which share the escape mass
+    among bytes not seen here; ``sizes`` is the number of bytes in each class.
+    """
     total = counts.sum(axis=1, keepdims=True)
     seen = counts > 0
-    kinds = seen.sum(axis=1, keepdims=True)
     unseen = np.where(seen, 0, shorter)
-    mass = unseen.sum(axis=1, keepdims=True)
-    escapes = np.where(mass > 0, kinds, 0)
-    weight = np.maximum(total + escapes, 1)
-    blended = counts / weight + unseen * (escapes / weight / np.where(mass > 0, mass, 1))
-    return np.where(total > 0, blended, shorter)
-
-
-def build_model(counts: pd.DataFrame) -> LanguageModel:
-    """Freeze the counts (lang, gram, seen) into a context tree with code lengths."""
-    if not len(counts):
-        return LanguageModel([], np.zeros(256, np.int32), np.zeros((2, 1), np.int32), np.zeros((2, 0), np.float32),
-                             np.zeros(0))
-    languages = sorted(counts["lang"].unique())
-    gram = counts["gram"].to_numpy(np.int64)
-    seen = counts["seen"].to_numpy(np.float64)
-    lang = np.searchsorted(languages, counts["lang"].to_numpy(str))
+    mass = (unseen * sizes).sum(axis=1, keepdims=True)
+    escapes = np.where(mass > 0, seen.sum(axis=1, keepdims=True), 0)
+    return counts / (total + escapes) + unseen * (escapes / (total + escapes) / np.where(mass > 0, mass, 1))
+
+
+def build_tree(gram: np.ndarray, seen: np.ndarray, contexts: int | None = CONTEXTS) -> ContextTree:
+    """Freeze one language's counts into a tree of its ``contexts`` most frequent contexts (None: all)."""
     classes = np.zeros(256, np.int32)
-    known = np.unique(gram & 255)
+    known = np.unique(np.append(gram & 255, _START[0]))
     classes[known] = np.arange(1, len(known) + 1)
     width = len(known) + 1
+    sizes = np.ones(width)
+    sizes[0] = 256 - len(known)
 
     context = gram >> 8  # the newest byte of the context is the lowest
     pieces = [context & ((1 << 8 * depth) - 1) for depth in range(ORDER + 1)]
-    sizes = []
+    found = []
     for depth in range(1, ORDER + 1):
         names, where = np.unique(pieces[depth], return_inverse=True)
-        sizes.append(pd.DataFrame({"depth": depth, "name": names, "seen": np.bincount(where, seen)}))
-    kept = pd.concat(sizes).sort_values(["seen", "depth", "name"], ascending=[False, True, True])
-    kept = kept.head(max(MAX_CONTEXTS, LANGUAGE_CONTEXTS * len(languages))).sort_values(["depth", "name"])
+        found.append(pd.DataFrame({"depth": depth, "name": names, "seen": np.bincount(where, seen)}))
+    kept = pd.concat(found).sort_values(["seen", "depth", "name"], ascending=[False, True, True])
+    kept = kept.head(len(kept) if contexts is None else contexts)
 
     child = np.zeros((len(kept) + 2, width), np.int32)
-    chance = np.zeros((len(kept) + 2, width, len(languages)), np.float32)
-    at = np.ones(len(gram), np.int64)  # each gram's context of the current depth, 0: not kept
-    longest = at
-    first, names, parents = 1, np.zeros(1, np.int64), np.zeros(1, np.int64)
+    chance = np.ones((len(kept) + 2, width), np.float32)
+    at = longest = np.ones(len(gram), np.int64)  # each gram's context of the current depth, 0: not kept
+    first, names, shorter = 1, np.zeros(1, np.int64), np.full((1, width), 1 / 256)
     for depth in range(ORDER + 1):
         if depth:
             first += len(names)
-            names = kept.loc[kept["depth"] == depth, "name"].to_numpy(np.int64)
-            place = np.minimum(np.searchsorted(names, pieces[depth]), max(0, len(names) - 1))
-            hit = (names[place] == pieces[depth]) & (at > 0) if len(names) else np.zeros(len(gram), bool)
+            names = np.sort(kept.loc[kept["depth"] == depth, "name"].to_numpy(np.int64))
+            if not len(names):
+                break
+            place = np.minimum(np.searchsorted(names, pieces[depth]), len(names) - 1)
+            hit = (names[place] == pieces[depth]) & (at > 0)
             parents = np.zeros(len(names), np.int64)
             parents[place[hit]] = at[hit]
-            oldest = classes[(names >> 8 * (depth - 1)) & 255]
-            child[parents, oldest] = first + np.arange(len(names))
+            child[parents, classes[names >> 8 * (depth - 1)]] = first + np.arange(len(names))
             at = np.where(hit, first + place, 0)
             longest = np.maximum(longest, at)
-        for k in range(len(languages)):
-            mine = (lang == k) & (at > 0)
-            cell = (at[mine] - first) * width + classes[gram[mine] & 255]
-            table = np.bincount(cell, seen[mine], len(names) * width).reshape(len(names), width)
-            shorter = chance[parents, :, k] if depth else np.full((1, width), 1 / width)
-            chance[first:first + len(names), :, k] = _blend(table, shorter)
-    child[0] = 0
-    np.maximum(chance, 1e-12, out=chance)
-    bits = np.negative(np.log2(chance, out=chance), out=chance).reshape(-1, len(languages))
-    spent = seen * bits[longest * width + classes[gram & 255], lang]
-    usual = np.bincount(lang, spent) / np.bincount(lang, seen)
-    return LanguageModel(languages, classes, child, bits, usual)
-
-
-def fit_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
+            shorter = chance[parents]
+        here = at > 0
+        cell = (at[here] - first) * width + classes[gram[here] & 255]
+        table = np.bincount(cell, seen[here], len(names) * width).reshape(len(names), width)
+        chance[first:first + len(names)] = _blend(table, shorter, sizes)
+    bits = -np.log2(np.maximum(chance, 1e-12))
+    return ContextTree(classes, child, bits, float(np.average(bits[longest, classes[gram & 255]], weights=seen)))
+
+
+def fit_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS,
+                       contexts: int | None = CONTEXTS) -> LanguageModel:
     """Learn every language in column ``lang`` from about ``sample_docs`` whole documents each.
 
     ``docs`` has ``doc_id, text, lang``.  Rows without text or language are left
-    out.  Without labelled rows the model knows no language.
+    out.  Without labelled rows the model knows no language.  ``contexts`` limits the size
+    of each language's tree; None keeps every context.
     """
+    def build(grams: pd.DataFrame) -> pd.DataFrame:
+        tree = build_tree(grams["gram"].to_numpy(), grams["seen"].to_numpy(), contexts)
+        return pd.DataFrame({"lang": grams["lang"].iloc[:1], "classes": [tree.classes], "child": [tree.child.ravel()],
+                             "bits": [tree.bits.ravel()], "usual": [tree.usual]})
+
     labelled = docs.select("doc_id", "text", "lang").where(
         "lang IS NOT NULL AND text IS NOT NULL AND text != ''")
     share = labelled.groupBy("lang").agg((F.lit(float(sample_docs)) / F.count("*")).alias("share"))
@@ -184,7 +193,12 @@ def fit_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Langu
     grams = (sample.select("lang", "text")
              .mapInPandas(count_contexts, "lang string, gram bigint, seen bigint")
              .groupBy("lang", "gram").agg(F.sum("seen").alias("seen")))
-    return build_model(grams.toArrow().to_pandas())
+    trees = grams.groupBy("lang").applyInPandas(
+        build, "lang string, classes array<int>, child array<int>, bits array<float>, usual double").toPandas()
+    return LanguageModel({
+        row.lang: ContextTree(np.asarray(row.classes), np.reshape(row.child, (-1, max(row.classes) + 1)),
+                              np.reshape(row.bits, (-1, max(row.classes) + 1)), row.usual)
+        for row in trees.sort_values("lang").itertuples()})
 
 
 def predict_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:

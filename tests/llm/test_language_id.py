@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gridtally.llm.language_id import ORDER, build_model, count_contexts, fit_language_model, predict_language
+from gridtally.llm.language_id import (CONTEXTS, ORDER, LanguageModel, build_tree, count_contexts, fit_language_model,
+                                       predict_language)
 
 # Made-up languages: each has its own syllables.
 SYLLABLES = {"aa": ["ka", "to", "mi", "re"], "bb": ["sch", "ung", "ei", "tz"], "cc": ["ção", "lh", "ou", "é"]}
@@ -16,6 +17,12 @@ def text(lang, words, seed):
     return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
 
 
+def learn(frame, contexts=CONTEXTS):
+    counts = pd.concat(count_contexts(iter([frame]))).groupby(["lang", "gram"], as_index=False)["seen"].sum()
+    return LanguageModel({lang: build_tree(rows["gram"].to_numpy(), rows["seen"].to_numpy(), contexts)
+                          for lang, rows in counts.groupby("lang")})
+
+
 @pytest.fixture(scope="module")
 def training():
     return [(i, text(lang, 60, i), lang) for i, lang in enumerate(list(SYLLABLES) * 20)]
@@ -41,8 +48,7 @@ def test_no_labels_means_undetermined(spark, make_docs):
 def test_code_lengths_follow_the_recursive_definition(training):
     """Every byte's cost equals escaping step by step from the longest known context."""
     frame = pd.DataFrame(training, columns=["doc_id", "text", "lang"])[["lang", "text"]]
-    counts = pd.concat(count_contexts(iter([frame]))).reset_index(drop=True)
-    model = build_model(counts)
+    model = learn(frame)
     seen = {}
     for lang, data in frame.itertuples(index=False):
         raw = b"\n" * ORDER + data.encode()
@@ -50,10 +56,9 @@ def test_code_lengths_follow_the_recursive_definition(training):
             for depth in range(ORDER + 1):
                 after = seen.setdefault((lang, raw[i - depth:i]), {})
                 after[raw[i]] = after.get(raw[i], 0) + 1
-    alphabet = sorted({b for key in seen if not key[1] for b in seen[key]})
 
     def chances(lang, context):
-        shorter = chances(lang, context[1:]) if context else dict.fromkeys([*alphabet, -1], 1 / (len(alphabet) + 1))
+        shorter = chances(lang, context[1:]) if context else dict.fromkeys(range(256), 1 / 256)
         after = seen.get((lang, context))
         if not after:
             return shorter
@@ -62,22 +67,26 @@ def test_code_lengths_follow_the_recursive_definition(training):
         return {b: after[b] / (total + kinds) if b in after else kinds / (total + kinds) * p / left
                 for b, p in shorter.items()}
 
-    sample = "kato schung zz"
+    sample = "kato schung zz é ж"
     raw = b"\n" * ORDER + sample.encode()
     for k, lang in enumerate(model.languages):
         bits = 0.0
         for i in range(ORDER, len(raw)):
             table = chances(lang, raw[i - ORDER:i])
             assert sum(table.values()) == pytest.approx(1)
-            bits -= np.log2(table.get(raw[i], table[-1]))
+            bits -= np.log2(table[raw[i]])
         assert model.code_lengths(sample)[k] == pytest.approx(bits, rel=1e-4)
 
 
-@pytest.mark.parametrize("languages,contexts", [(2, 20_000), (6, 30_000)])
-def test_contexts_grow_with_the_languages(languages, contexts):
+def test_the_model_grows_with_its_languages():
     rng = random.Random(3)
-    # Made-up texts of random letters, which have more contexts than any model keeps.
-    frame = pd.DataFrame([(f"l{k}", "".join(rng.choices("abcdefghijklmnopqrst", k=40_000))) for k in range(languages)],
-                         columns=["lang", "text"])
-    model = build_model(pd.concat(count_contexts(iter([frame]))))
-    assert len(model.child) - 2 == contexts
+
+    def size(languages, contexts=CONTEXTS):
+        # Made-up texts of random letters, which have more contexts than a tree keeps.
+        frame = pd.DataFrame([(f"l{k}", "".join(rng.choices("abcdefghijklmnopqrst", k=40_000))) for k in range(languages)],
+                             columns=["lang", "text"])
+        return sum(tree.child.nbytes + tree.bits.nbytes for tree in learn(frame, contexts).trees.values())
+
+    one = size(1)
+    assert size(50) == 50 * one < 2**30
+    assert size(1, None) > one > size(1, 100)

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from pydoc_data.topics import topics
 
 import pytest
 import zstandard
@@ -64,6 +65,18 @@ def test_random_signs_are_noise(signs, length):
     assert not judge_text(noise, COMPRESSOR)[-1]
 
 
+@pytest.mark.parametrize("length", [500, 1000, 2000, 4000, 8000, 16_000])
+def test_manuals_are_ordinary_text(length):
+    """Running sentences of Python's own language reference, which every installation has."""
+    paragraphs = [" ".join(p.split()) for topic in topics.values() for p in re.split(r"\n\s*\n", topic)]
+    sentences = [p for p in dict.fromkeys(paragraphs) if len(p) > 120 and p.endswith(".")
+                 and len(re.findall(r"(?<!\S)[A-Za-z]+[.,;:]?(?!\S)", p)) > 0.85 * len(p.split())]
+    text = "\n\n".join(sentences)
+    verdicts = [judge_text(text[i:i + length], COMPRESSOR) for i in range(0, len(text) - length, length)]
+    good = [v[-1] for v in verdicts if not v[5]]
+    assert good and sum(good) >= 0.95 * len(good)
+
+
 def test_mild_repetition_fails_without_repeated_windows():
     rng = random.Random(6)
     text = " ".join(rng.choices(prose(150).split(), k=1500))
