@@ -24,8 +24,8 @@ from gridtally.workspace import new_run_dir
 #: A document stays if one language is at least this likely.
 LEAST_LANGUAGE_SCORE = 0.5
 #: A document stays if its code is at most this many times as long as usual in its language.
-#: Clean texts reach 2, mostly short ones with many numbers; languages never learned and random
-#: letters lie far above.
+#: Nearly all clean texts stay below 2; a few short ones that are mostly numbers don't.
+#: Languages never learned and random letters lie far above.
 MOST_LANGUAGE_EXCESS = 2.2
 
 
