@@ -182,8 +182,14 @@ def fit_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS,
     """
     def build(grams: pd.DataFrame) -> pd.DataFrame:
         tree = build_tree(grams["gram"].to_numpy(), grams["seen"].to_numpy(), contexts)
-        return pd.DataFrame({"lang": grams["lang"].iloc[:1], "classes": [tree.classes], "child": [tree.child.ravel()],
-                             "bits": [tree.bits.ravel()], "usual": [tree.usual]})
+        return pd.DataFrame({"lang": grams["lang"].iloc[:1], "classes": [tree.classes.tobytes()],
+                             "child": [tree.child.tobytes()], "bits": [tree.bits.tobytes()], "usual": [tree.usual]})
+
+    def tree_of(row: dict) -> ContextTree:
+        classes = np.frombuffer(row["classes"], np.int32)
+        child, bits = np.frombuffer(row["child"], np.int32), np.frombuffer(row["bits"], np.float32)
+        width = int(classes.max()) + 1
+        return ContextTree(classes, child.reshape(-1, width), bits.reshape(-1, width), row["usual"])
 
     labelled = docs.select("doc_id", "text", "lang").where(
         "lang IS NOT NULL AND text IS NOT NULL AND text != ''")
@@ -193,12 +199,10 @@ def fit_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS,
     grams = (sample.select("lang", "text")
              .mapInPandas(count_contexts, "lang string, gram bigint, seen bigint")
              .groupBy("lang", "gram").agg(F.sum("seen").alias("seen")))
+    # As bytes, since the numbers one by one would take many times the memory of the trees.
     trees = grams.groupBy("lang").applyInPandas(
-        build, "lang string, classes array<int>, child array<int>, bits array<float>, usual double").toPandas()
-    return LanguageModel({
-        row.lang: ContextTree(np.asarray(row.classes), np.reshape(row.child, (-1, max(row.classes) + 1)),
-                              np.reshape(row.bits, (-1, max(row.classes) + 1)), row.usual)
-        for row in trees.sort_values("lang").itertuples()})
+        build, "lang string, classes binary, child binary, bits binary, usual double").toArrow()
+    return LanguageModel({row["lang"]: tree_of(row) for row in sorted(trees.to_pylist(), key=lambda row: row["lang"])})
 
 
 def predict_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:

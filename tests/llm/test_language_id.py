@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -90,3 +91,16 @@ def test_the_model_grows_with_its_languages():
     one = size(1)
     assert size(50) == 50 * one < 2**30
     assert size(1, None) > one > size(1, 100)
+
+
+def test_fitting_takes_little_more_memory_than_the_model(make_docs):
+    rng = random.Random(5)
+    # Made-up text of random letters, which has more contexts than a tree keeps.
+    docs = make_docs([(k, "".join(rng.choices("abcdefghijklmnopqrst", k=20_000)), "aa") for k in range(4)])
+    tracemalloc.start()
+    try:
+        tree = fit_language_model(docs).trees["aa"]
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 4 * (tree.child.nbytes + tree.bits.nbytes)
