@@ -28,5 +28,6 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.option("lineSep", "\n").text(folder)
     if "batch" in lines.columns:  # else nothing has been written
         newest = lines.groupBy("batch").agg(F.max("write").alias("write"))
-        lines = lines.join(newest, ["batch", "write"])
+        # One row per batch.  Dealt by batch, all lines of a batch would go to one task.
+        lines = lines.join(F.broadcast(newest), ["batch", "write"])
     return lines.select(F.col("value").alias("line"))

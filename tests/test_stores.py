@@ -4,6 +4,7 @@ import shutil
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridtally.operators.tariffs import tariff_prices
 from gridtally.plans import landed
@@ -14,6 +15,7 @@ from gridtally.sinks.topics import publish
 from gridtally.sinks.wide_column import StatusStore, current_values
 from gridtally.sources.lookups import scan_lookups
 from gridtally.sources.topics import read_topics
+from gridtally.streaming.runs import session_settings
 
 RESULT = ("seq long, batch_id long, meter_id int, tariff string, timestamp string, meter_usage int, "
           "zip_code int, u_price double, avg_price double, exceed_status string")
@@ -117,3 +119,10 @@ def test_any_named_lookup_collection(spark):
 def test_an_empty_store(spark, scratch):
     assert StatusStore(spark, scratch).cells().count() == 0
     assert StatusStore(spark, scratch, spark.createDataFrame([], STATUS_CELL)).merge().count() == 0
+
+
+def test_the_lines_of_one_batch_are_read_by_several_tasks(spark, scratch):
+    write_raw_lines(spark.range(800).selectExpr("cast(id AS string) AS line").repartition(8), scratch, 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):  # as for a text of any size
+        lines = read_text_lines(spark, scratch).withColumn("task", F.spark_partition_id()).collect()
+    assert len(lines) == 800 and len({r.task for r in lines}) > 1
