@@ -21,6 +21,11 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Stru
             .parquet(f"{path[:-1]}[{path[-1]}]"))
 
 
+def fits_one_batch(table: DataFrame, files_per_batch: int = FILES_PER_BATCH) -> bool:
+    """Whether a stream of the stored ``table`` reads all its files in one micro-batch."""
+    return len(table.inputFiles()) <= files_per_batch
+
+
 def delay_without_drops(table: DataFrame, event_col: str = "ingest_ts") -> str:
     """A watermark delay under which a stream of the stored ``table`` drops no row.
 

@@ -103,7 +103,7 @@ class WindowedUsageStatus:
     ``source`` returns the raw input stream (topic messages or landed
     readings); ``kind`` says which.  Every :meth:`run` processes what has
     arrived and stops; :meth:`finish` ends a bounded input so every window
-    closes.  With ``keep_all`` a run raises an error if it drops a late row.
+    closes, and :meth:`run_last` does both at once.  With ``keep_all`` a run raises an error if it drops a late row.
 
     Results, documents, text and cells lie in the job's folders and persist.
     ``initial_cells`` is the status store to start from.
@@ -194,6 +194,15 @@ class WindowedUsageStatus:
         write_heartbeat(self.spark, self.folders.control, self.source().schema)
         self._run_results()
 
+    def run_last(self) -> None:
+        """:meth:`run` and :meth:`finish` in one, for a rest of the input that one micro-batch takes in.
+
+        The end comes with the last rows, so the open windows are gone through once and
+        not once more for each of the two steps.
+        """
+        write_heartbeat(self.spark, self.folders.control, self.source().schema)
+        self.run()
+
     def results(self) -> DataFrame:
         return self._result_store().read()
 
