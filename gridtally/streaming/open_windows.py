@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.operators.peers import materialize_groups
+
 
 def operator_state(spark: SparkSession, checkpoint: str, operator: str, **options: str) -> DataFrame:
     """``key`` and ``value`` of everything that the only stateful ``operator`` of that name holds."""
@@ -34,11 +36,12 @@ def pending_by_partition(pending: DataFrame, messages: DataFrame) -> DataFrame:
     """``window_start, topic, kafka_partition, readings, first_offset`` of the pending readings.
 
     ``first_offset`` is where a job without the checkpoint would have to begin.
-    Only messages from the oldest open window on are read.
+    Only messages from the oldest open window on are read.  The state is read once: what
+    it says about each message is written first.
     """
-    oldest = pending.agg(F.min("window_start")).first()[0]
+    per_message = materialize_groups(pending.groupBy("seq", "window_start").agg(F.count("*").alias("readings")))
+    oldest = per_message.agg(F.min("window_start")).first()[0]
     places = (messages.where(F.col("ingest_ts") >= F.lit(oldest).cast("timestamp"))
               .select("seq", "topic", "kafka_partition", "kafka_offset").distinct())
-    per_message = pending.groupBy("seq", "window_start").agg(F.count("*").alias("readings"))
     return (per_message.join(places, "seq").groupBy("window_start", "topic", "kafka_partition")
             .agg(F.sum("readings").alias("readings"), F.min("kafka_offset").alias("first_offset")))

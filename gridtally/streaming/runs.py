@@ -10,15 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridtally.sinks.files import create_folder
 
-#: State lies in files beside the executors rather than in their heap, and a checkpoint adds only what changed.
+#: State lies in files beside the executors rather than in their heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Else every state partition reserves several megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+#: Live, a checkpoint adds a log of what changed, which suits many small micro-batches.  A few large ones
+#: add files of the state instead: reading the state again would else repeat every change, row by row.
+CHANGE_LOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 Sink = Callable[[DataFrame, int], None]
 
 
@@ -38,6 +41,7 @@ def start_stream(stream: DataFrame, checkpoint: str, sink: Sink | None = None, p
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     writer = writer.foreachBatch(sink) if sink else writer.format("parquet").option("path", path)
     settings = STATE_SETTINGS | {
+        CHANGE_LOG: str(interval is not None).lower(),
         "spark.sql.shuffle.partitions": str(state_partitions or stream.sparkSession.sparkContext.defaultParallelism)}
     with session_settings(stream.sparkSession, settings):  # the query clones them when it starts
         return writer.start()
