@@ -110,14 +110,14 @@ def unsettled_buckets(spark: SparkSession, placed: DataFrame, elements: DataFram
     """``bucket, id, class_id, members``: whom to compare, from the buckets ``placed`` (bucket, id, class_id).
 
     Small buckets stay as they are.  Members of large ones meet in a bucket for each rare
-    element that they share, which all similar pairs do.  So texts with a template in common
-    aren't compared for its sake, and the work grows with their number, not with its square.
+    element that they share, which all similar pairs of different classes do.  So texts with a template
+    in common aren't compared for its sake, and the work grows with their number, not with its square.
     """
     unsettled = _with_several_classes(placed)
     large = unsettled.where(F.col("members") > SPLIT_MEMBERS).select("id", "class_id").distinct()
-    keys = rare_keys(spark, elements.join(large, "id", "left_semi"), SIMILARITY)
+    keys = rare_keys(spark, elements.join(large, "id"), SIMILARITY)
     return (unsettled.where(F.col("members") <= SPLIT_MEMBERS)
-            .unionByName(_with_several_classes(keys.withColumnRenamed("key", "bucket").join(large, "id"))))
+            .unionByName(_with_several_classes(keys.withColumnRenamed("key", "bucket"))))
 
 
 def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:

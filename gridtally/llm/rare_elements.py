@@ -3,6 +3,9 @@
 All elements have one order, from rare to frequent.  Two texts of at least a given
 similarity share one of the first few elements of each, whatever the order is.  Pages
 that share less than that have only their own matter there, and so no key in common.
+
+Texts that are already in one class need no key to meet.  Elements that only one class has
+therefore come first and give no keys, so a large class of near copies adds next to none.
 """
 
 from __future__ import annotations
@@ -27,17 +30,22 @@ def _slots(elements: np.ndarray) -> np.ndarray:
 
 def _count_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     seen = np.zeros(SLOTS, np.int64)
+    low, high = np.full(SLOTS, np.iinfo(np.int64).max), np.full(SLOTS, np.iinfo(np.int64).min)
     for batch in batches:
-        for elements in batch["elements"]:
-            np.add.at(seen, _slots(elements), 1)
+        for class_id, elements in zip(batch["class_id"], batch["elements"]):
+            slots = _slots(elements)
+            np.add.at(seen, slots, 1)
+            low[slots] = np.minimum(low[slots], class_id)
+            high[slots] = np.maximum(high[slots], class_id)
     used = np.flatnonzero(seen)
-    yield pd.DataFrame({"slot": used, "seen": seen[used]})
+    yield pd.DataFrame({"slot": used, "seen": seen[used], "low": low[used], "high": high[used]})
 
 
 def rarest(elements: np.ndarray, seen: np.ndarray, similarity: float) -> np.ndarray:
     """The rare elements of which a text shares one with every text at least this similar.
 
-    An element that no other text has is left out.
+    ``seen`` has the number of texts for each slot, or 1 if they are all in one class.  Such
+    elements are left out.
     """
     size = len(elements)
     counts = seen[_slots(elements)]
@@ -46,13 +54,14 @@ def rarest(elements: np.ndarray, seen: np.ndarray, similarity: float) -> np.ndar
 
 
 def rare_keys(spark: SparkSession, texts: DataFrame, similarity: float) -> DataFrame:
-    """``id, key`` for ``texts`` (id, elements), each element occurring once in a text.
+    """``id, class_id, key`` for ``texts`` (id, class_id, elements), each element occurring once in a text.
 
-    Every two texts that share at least ``similarity`` of their elements have a key in common.
-    Texts without elements have none.
+    Every two texts of different classes that share at least ``similarity`` of their elements
+    have a key in common.  Texts without elements have none.
     """
-    counted = (texts.select("elements").mapInPandas(_count_slots, "slot long, seen long")
-               .groupBy("slot").agg(F.sum("seen").alias("seen")).toArrow())
+    counted = (texts.select("class_id", "elements")
+               .mapInPandas(_count_slots, "slot long, seen long, low long, high long").groupBy("slot")
+               .agg(F.when(F.min("low") < F.max("high"), F.sum("seen")).otherwise(1).alias("seen")).toArrow())
     seen = np.zeros(SLOTS, np.int64)
     seen[counted["slot"].to_numpy()] = counted["seen"].to_numpy()
     shared = spark.sparkContext.broadcast(seen)
@@ -61,4 +70,4 @@ def rare_keys(spark: SparkSession, texts: DataFrame, similarity: float) -> DataF
     def keys(elements: pd.Series) -> pd.Series:
         return pd.Series([rarest(e, shared.value, similarity) for e in elements])
 
-    return texts.select("id", F.explode(keys("elements")).alias("key"))
+    return texts.select("id", "class_id", F.explode(keys("elements")).alias("key"))

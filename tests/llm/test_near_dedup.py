@@ -9,7 +9,7 @@ from gridtally.llm.components import connected_components
 from gridtally.llm.near_dedup import drop_near_copies, near_duplicate_classes
 from gridtally.llm.order_minhash import (ENTRIES, aligned_similarity, labelled_shingles, sketch,
                                          text_words)
-from gridtally.llm.rare_elements import SLOTS, rarest
+from gridtally.llm.rare_elements import SLOTS, rare_keys, rarest
 
 
 def words(count, seed):
@@ -140,6 +140,22 @@ def test_similar_texts_share_a_rare_element(size):
         assert np.intersect1d(rarest(a, seen, 0.8), rarest(b, seen, 0.8)).size
 
 
+def test_a_class_of_near_copies_adds_no_keys_of_its_own(spark):
+    common, own = np.arange(1, 41) << 20, np.arange(101, 261) << 20
+    others = [np.append(common, (np.arange(160) + 1000 * n) << 20) for n in range(1, 4)]
+    partner = np.append(others[0][:-4], np.arange(5001, 5005) << 20)  # similar to the first, in another class
+
+    def keys(copies):
+        texts = [(n, 0, np.append(common, own).tolist()) for n in range(copies)]
+        texts += [(1000 + n, 1000 + n, e.tolist()) for n, e in enumerate([*others, partner])]
+        found = rare_keys(spark, spark.createDataFrame(texts, "id long, class_id long, elements array<long>"), 0.8)
+        return {(r.id, r.key) for r in found.collect()}
+
+    few, many = keys(2), keys(60)
+    assert few == many
+    assert {key for n, key in many if n == 1000} & {key for n, key in many if n == 1003}
+
+
 def test_empty_table_and_whole_rows(spark, make_docs):
     assert near_duplicate_classes(spark, make_docs([])).count() == 0
     docs = make_docs([(1, "a b c"), (2, "A, b c!"), (3, "other")])
