@@ -1,6 +1,6 @@
-"""What a stopped windowed job has read but not yet stored, from the state in its checkpoint.
+"""What a stopped windowed job has read but not yet stored, from its checkpoint.
 
-Reading the state changes nothing, so a job that starts again on the checkpoint
+Reading it changes nothing, so a job that starts again on the checkpoint
 still completes its open windows.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.operators.peers import materialize_groups
+from gridtally.streaming.open_readings import OpenReadings, window_span
 
 
 def operator_state(spark: SparkSession, checkpoint: str, operator: str, **options: str) -> DataFrame:
@@ -22,14 +23,14 @@ def operator_state(spark: SparkSession, checkpoint: str, operator: str, **option
 def readings_in_open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """``seq, window_start`` of each reading that waits for its window to close, repeats included.
 
-    ``checkpoint`` is that of a stopped windowed usage-status job.  Readings of
-    windows that have just closed may still lie in the state, so those count
-    whose average is also still in the making.
+    ``checkpoint`` is that of a stopped windowed usage-status job.  A window is open while its
+    average is still in the making.
     """
-    waiting = operator_state(spark, checkpoint, "symmetricHashJoin", joinSide="left").select("value.*")
-    unfinished = operator_state(spark, checkpoint, "stateStoreSave").select("key.*")
-    return (waiting.join(unfinished, ["window", "zip_code"], "left_semi")
-            .select("seq", F.col("window.start").alias("window_start")))
+    unfinished = materialize_groups(operator_state(spark, checkpoint, "stateStoreSave").select(
+        F.col("key.window.start").alias("window_start"), "key.zip_code"))
+    waiting = OpenReadings(spark, checkpoint, "closed boolean, window_start timestamp, zip_code int, seq long")
+    return (waiting.between(*window_span(unfinished)).join(unfinished, ["window_start", "zip_code"], "left_semi")
+            .select("seq", "window_start"))
 
 
 def pending_by_partition(pending: DataFrame, messages: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ Per 5-second ingestion-time window (the arrival batch of a message) and zip
 code, every valid reading is priced, compared with the window's average
 cost and flagged.  Results go, once per micro-batch, to the result table,
 the document store, the wide-column store and the text output; invalid
-input goes to a quarantine with its seq.  Offsets, the watermark and open
-windows live in the checkpoint, so a stopped job resumes where it stopped.
+input goes to a quarantine with its seq.  Offsets, the watermark, open windows and
+their readings live in the checkpoint, so a stopped job resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridtally.functions.pricing import TariffPrices, above_average
+from gridtally.operators.peers import materialize_groups
 from gridtally.operators.readings import (landed_missing_reason, parse_lines, rejected_lines,
                                           valid_landed, valid_lines)
 from gridtally.operators.tariffs import with_cost
@@ -29,8 +30,9 @@ from gridtally.sinks.files import create_folder
 from gridtally.sinks.text import write_text_lines
 from gridtally.sinks.wide_column import StatusStore
 from gridtally.streaming.end_of_input import with_control, write_heartbeat
+from gridtally.streaming.open_readings import OpenReadings, window_span
 from gridtally.streaming.runs import refuse_drops, run_available, start_stream
-from gridtally.streaming.windows import window_peer_average, with_window
+from gridtally.streaming.windows import readings_and_averages, with_peer_average, with_window
 
 PRICED_COLUMNS = ["seq", *READING_FIELDS, "u_price", "ingest_ts"]
 
@@ -111,8 +113,8 @@ class WindowedUsageStatus:
 
     def __init__(self, spark: SparkSession, folders: JobFolders, source, kind: str,
                  prices: TariffPrices, watermark_delay: str, label: str = "window_start",
-                 stores: bool = True, keep_all: bool = False, salt_buckets: int = 1,
-                 state_partitions: int | None = None, initial_cells: DataFrame | None = None):
+                 stores: bool = True, keep_all: bool = False, state_partitions: int | None = None,
+                 initial_cells: DataFrame | None = None):
         self.spark = spark
         self.folders = folders
         self.source = source
@@ -122,7 +124,6 @@ class WindowedUsageStatus:
         self.label = label
         self.stores = stores
         self.keep_all = keep_all
-        self.salt_buckets = salt_buckets
         self.state_partitions = state_partitions
         self.cells = StatusStore(spark, folders.cells, initial_cells) if stores else None
         self.progress: list = []
@@ -140,23 +141,32 @@ class WindowedUsageStatus:
         raw = self.source()
         return reject_messages(raw) if self.kind == "messages" else reject_landed(raw)
 
-    def results_stream(self) -> DataFrame:
-        windowed = with_window(self._priced())
-        joined = window_peer_average(windowed, ["zip_code"], ["seq", "meter_id", "u_price"],
-                                     self.salt_buckets)
-        return joined.select(
-            "seq", F.col("window.start").alias(self.label), *READING_FIELDS, "u_price",
+    def stream(self) -> DataFrame:
+        """Priced readings as they come, and the averages of windows as they close."""
+        return readings_and_averages(with_window(self._priced()), ["zip_code"])
+
+    def _compared(self, readings: DataFrame, averages: DataFrame) -> DataFrame:
+        return with_peer_average(readings, averages, ["zip_code"]).select(
+            "seq", F.col("window_start").alias(self.label), *READING_FIELDS, "u_price",
             "avg_price", above_average(F.col("u_price"), F.col("avg_price")).alias("exceed_status"))
 
     def _result_store(self) -> BatchStore:
+        rows = self.spark.createDataFrame([], self.stream().schema)
         return BatchStore(self.spark, self.folders.results,
-                          T.StructType([*self.results_stream().schema, T.StructField("batch_id", T.LongType())]))
+                          T.StructType([*self._compared(rows, rows).schema, T.StructField("batch_id", T.LongType())]))
+
+    def _write_batch(self, stream: DataFrame):
+        """A function that stores the results of a micro-batch once and feeds the other sinks from that copy."""
+        store, waiting = self._result_store(), OpenReadings(self.spark, self.folders.checkpoint, stream.schema)
 
-    def _write_batch(self, store: BatchStore):
-        """A function that stores a micro-batch once and feeds the other sinks from that copy."""
         def write(batch: DataFrame, batch_id: int) -> None:
-            rows = store.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-            if not self.stores or rows.isEmpty():
+            averages = materialize_groups(waiting.add(batch, batch_id))
+            first, last = window_span(averages)
+            if first is None:  # no window has closed
+                return
+            compared = self._compared(waiting.between(first, last), averages)
+            rows = store.append(compared.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            if not self.stores:
                 return
             fan_out(rows, [
                 lambda rows: append_documents(rows, self.folders.documents),
@@ -166,8 +176,8 @@ class WindowedUsageStatus:
         return write
 
     def _run_results(self) -> None:
-        self.progress += run_available(self.results_stream(), self.folders.checkpoint,
-                                       self._write_batch(self._result_store()),
+        stream = self.stream()
+        self.progress += run_available(stream, self.folders.checkpoint, self._write_batch(stream),
                                        state_partitions=self.state_partitions)
         if self.keep_all:
             refuse_drops(self.progress, self.delay)
@@ -183,8 +193,8 @@ class WindowedUsageStatus:
         Returns both running queries; stop them to end the job, and a later
         :meth:`start` or :meth:`run` resumes from the checkpoints.
         """
-        return [start_stream(self.results_stream(), self.folders.checkpoint,
-                             self._write_batch(self._result_store()), interval=interval,
+        stream = self.stream()
+        return [start_stream(stream, self.folders.checkpoint, self._write_batch(stream), interval=interval,
                              state_partitions=self.state_partitions),
                 start_stream(self._rejected(), self.folders.quarantine_checkpoint,
                              path=self.folders.quarantine, interval=interval)]

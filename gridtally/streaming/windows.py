@@ -3,11 +3,10 @@
 Per zip code and epoch-aligned 5-second ingestion-time window, the average
 reading cost is a streaming aggregation (partial sums combined map-side,
 one small state row per open window and zip); it is emitted once the
-watermark passes the window end.  Each reading is then joined to its
-window's average with a stream-stream join.  The key includes the window, so it
-holds at most five seconds of a zip code's readings.  Where even that is too much
-for one task, ``salt_buckets`` copies every average to that many buckets, and each
-reading picks one from a hash of its identity.
+watermark passes the window end.  Readings wait for it in files rather than in
+the state, which would take them in and give them back row by row.  The few
+averages of a micro-batch are then joined to them as tables, so a zip code with very
+many readings costs no more than any other.
 """
 
 from __future__ import annotations
@@ -29,19 +28,20 @@ def window_averages(windowed: DataFrame, keys: list[str]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("u_price").alias("avg_price")))
 
 
-def window_peer_average(windowed: DataFrame, keys: list[str], identity: list[str],
-                        salt_buckets: int = 1,
-                        event_col: str = "ingest_ts") -> DataFrame:
-    """Each reading with ``avg_price`` of its window and keys.
+def readings_and_averages(windowed: DataFrame, keys: list[str], event_col: str = "ingest_ts") -> DataFrame:
+    """Each reading as it comes and each average when its window closes, in one stream.
 
-    ``windowed`` must carry a watermark on ``event_col`` and a ``window``
-    column.  ``identity`` columns pick the salt bucket of a reading.
+    ``windowed`` must carry a watermark on ``event_col`` and a ``window`` column.  Rows have
+    ``window_start`` and ``keys``; ``closed`` is true for averages, which have ``avg_price``
+    and no other column of a reading.
     """
-    averages = window_averages(windowed, keys).drop("readings")
-    if salt_buckets == 1:
-        return windowed.drop(event_col).join(averages, on=["window", *keys], how="inner")
-    salted_avgs = averages.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    readings = (windowed.drop(event_col)
-                .withColumn("_salt", F.pmod(F.xxhash64(*identity), F.lit(salt_buckets)).cast("int")))
-    return readings.join(salted_avgs, on=["window", *keys, "_salt"], how="inner").drop("_salt")
+    start = F.col("window.start").alias("window_start")
+    averages = window_averages(windowed, keys).select(F.lit(True).alias("closed"), start, *keys, "avg_price")
+    readings = windowed.select(F.lit(False).alias("closed"), start,
+                               *(c for c in windowed.columns if c not in ("window", event_col)))
+    return readings.unionByName(averages, allowMissingColumns=True)
+
+
+def with_peer_average(readings: DataFrame, averages: DataFrame, keys: list[str]) -> DataFrame:
+    """Each reading with ``avg_price`` of its window and keys, from rows of :func:`readings_and_averages`."""
+    return readings.drop("avg_price").join(averages.select("window_start", *keys, "avg_price"), ["window_start", *keys])
