@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.workspace import new_run_dir
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has one link down, or only links up: then its neighbour names its component."""
+    ends = (links.select(F.col("a").alias("id"), F.lit(1).alias("down"), F.lit(0).alias("up"))
+            .union(links.select("b", F.lit(0), F.lit(1))))
+    nodes = ends.groupBy("id").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return not nodes.agg(F.bool_or(F.expr("down > 1 OR (down = 1 AND up = 1)"))).first()[0]
+
+
 def _towards_larger(links: DataFrame) -> DataFrame:
     """Tie every node's larger neighbours to the smallest node it knows."""
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -28,18 +38,18 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """``id, class_id`` for every linked id but the smallest of each component, which names it.
 
     ``links`` has two id columns, in any order and with repeats.  The rounds needed
-    grow with the logarithm of the longest chain.  Each round's links are
-    written, so that a lost executor doesn't set the work back.
+    grow with the logarithm of the longest chain.  The links are written after each
+    step, so that a lost executor doesn't set the work back and plans stay short.
     """
-    folder = new_run_dir(spark, "components")
-    links = links.toDF("a", "b").where("a != b").distinct()
-    before, rounds = None, 0
-    while True:
-        path = f"{folder}/{rounds}"
-        links.write.parquet(path)
-        links = spark.read.parquet(path)
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("class_id"))
-        before, rounds = state, rounds + 1
-        links = _towards_smaller(_towards_larger(links))
+    folder, steps = new_run_dir(spark, "components"), itertools.count()
+
+    def stored(frame: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(steps)}"
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
+
+    links = links.toDF("a", "b").where("a != b")
+    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while not _all_stars(links):
+        links = stored(_towards_smaller(stored(_towards_larger(links))))
+    return links.select(F.col("a").alias("id"), F.col("b").alias("class_id"))

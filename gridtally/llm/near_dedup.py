@@ -106,14 +106,13 @@ def _with_several_classes(members: DataFrame) -> DataFrame:
     return members.select("bucket", "id", "class_id").join(split, "bucket")
 
 
-def unsettled_buckets(spark: SparkSession, placed: DataFrame, elements: DataFrame) -> DataFrame:
-    """``bucket, id, class_id, members``: whom to compare, from the buckets ``placed`` (bucket, id, class_id).
+def unsettled_buckets(spark: SparkSession, unsettled: DataFrame, elements: DataFrame) -> DataFrame:
+    """``bucket, id, class_id, members``: whom to compare, from the same columns of buckets with several classes.
 
     Small buckets stay as they are.  Members of large ones meet in a bucket for each rare
     element that they share, which all similar pairs of different classes do.  So texts with a template
     in common aren't compared for its sake, and the work grows with their number, not with its square.
     """
-    unsettled = _with_several_classes(placed)
     large = unsettled.where(F.col("members") > SPLIT_MEMBERS).select("id", "class_id").distinct()
     keys = rare_keys(spark, elements.join(large, "id"), SIMILARITY)
     return (unsettled.where(F.col("members") <= SPLIT_MEMBERS)
@@ -177,7 +176,8 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     placed = (members.where("members > 2").join(classes, "id", "left")
               .select("bucket", "id", F.coalesce("class_id", "id").alias("class_id")))
-    unsettled = stored("unsettled", unsettled_buckets(spark, placed, elements))
+    several = stored("several-classes", _with_several_classes(placed))
+    unsettled = stored("unsettled", unsettled_buckets(spark, several, elements))
     maps = elements.select("id", F.size("elements").alias("size"), _bit_map("elements").alias("bits"))
     blocks = F.ceil(F.col("members") / BLOCK_MEMBERS)
     in_blocks = (unsettled.join(maps, "id")
@@ -188,7 +188,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rest = in_blocks.groupBy("bucket", "low", "high").applyInPandas(_open_pairs, "a bigint, b bigint").distinct()
     more = stored("other-links", verified(rest))
     if not more.isEmpty():
-        classes = connected_components(spark, links.union(more))
+        classes = connected_components(spark, classes.union(more))
 
     return (sketches.select("doc_id", "digest").join(first, "digest").join(classes, "id", "left")
             .select("doc_id", F.coalesce("class_id", "id").alias("class_id"))

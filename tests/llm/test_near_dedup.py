@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from gridtally.llm import near_dedup
+from gridtally.llm import components
 from gridtally.llm.components import connected_components
 from gridtally.llm.near_dedup import drop_near_copies, near_duplicate_classes
 from gridtally.llm.order_minhash import (ENTRIES, aligned_similarity, labelled_shingles, sketch,
@@ -170,3 +171,10 @@ def test_components_of_a_long_chain(spark):
     found = {r.id: r.class_id for r in connected_components(spark, spark.createDataFrame(links, "x long, y long")).collect()}
     expected = {n: min(part) for part in (names[:40], names[40:]) for n in part if n != min(part)}
     assert found == expected
+
+
+def test_finished_components_take_no_further_round(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(components, "new_run_dir", lambda spark, job: str(tmp_path))
+    links = spark.createDataFrame([(1, 5), (5, 1), (6, 1), (2, 3), (4, 4)], "x long, y long")
+    assert {tuple(r) for r in connected_components(spark, links).collect()} == {(5, 1), (6, 1), (3, 2)}
+    assert [path.name for path in tmp_path.iterdir()] == ["0"]
