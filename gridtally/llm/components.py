@@ -46,7 +46,7 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     def stored(frame: DataFrame) -> DataFrame:
         path = f"{folder}/{next(steps)}"
         frame.write.parquet(path)
-        return spark.read.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
 
     links = links.toDF("a", "b").where("a != b")
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())

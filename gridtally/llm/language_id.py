@@ -14,6 +14,7 @@ context, and scoring a text only walks the trees and sums.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ SAMPLE_DOCS = 2000
 #: Each language's tree keeps its most frequent contexts, this many unless told otherwise.
 CONTEXTS = 20_000
 BLOCK_BYTES = 1 << 20
+#: Tasks that build the trees, so that few languages share one.
+BUILD_TASKS = 64
 UNDETERMINED = "und"
 
 _LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")  # also fractions and the like
@@ -172,24 +175,18 @@ def build_tree(gram: np.ndarray, seen: np.ndarray, contexts: int | None = CONTEX
     return ContextTree(classes, child, bits, float(np.average(bits[longest, classes[gram & 255]], weights=seen)))
 
 
-def fit_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS,
-                       contexts: int | None = CONTEXTS) -> LanguageModel:
-    """Learn every language in column ``lang`` from about ``sample_docs`` whole documents each.
+def context_trees(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, contexts: int | None = CONTEXTS) -> DataFrame:
+    """One row per language with its tree as compressed bytes, built by tasks of their own.
 
-    ``docs`` has ``doc_id, text, lang``.  Rows without text or language are left
-    out.  Without labelled rows the model knows no language.  ``contexts`` limits the size
-    of each language's tree; None keeps every context.
+    The driver needs one piece of memory for all that a task returns, so this bounds what it
+    must find at once, however many languages there are.  The numbers one by one would take many
+    times the memory of the trees.
     """
     def build(grams: pd.DataFrame) -> pd.DataFrame:
         tree = build_tree(grams["gram"].to_numpy(), grams["seen"].to_numpy(), contexts)
         return pd.DataFrame({"lang": grams["lang"].iloc[:1], "classes": [tree.classes.tobytes()],
-                             "child": [tree.child.tobytes()], "bits": [tree.bits.tobytes()], "usual": [tree.usual]})
-
-    def tree_of(row: dict) -> ContextTree:
-        classes = np.frombuffer(row["classes"], np.int32)
-        child, bits = np.frombuffer(row["child"], np.int32), np.frombuffer(row["bits"], np.float32)
-        width = int(classes.max()) + 1
-        return ContextTree(classes, child.reshape(-1, width), bits.reshape(-1, width), row["usual"])
+                             "child": [zlib.compress(tree.child.tobytes(), 1)],
+                             "bits": [zlib.compress(tree.bits.tobytes(), 1)], "usual": [tree.usual]})
 
     labelled = docs.select("doc_id", "text", "lang").where(
         "lang IS NOT NULL AND text IS NOT NULL AND text != ''")
@@ -199,9 +196,26 @@ def fit_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS,
     grams = (sample.select("lang", "text")
              .mapInPandas(count_contexts, "lang string, gram bigint, seen bigint")
              .groupBy("lang", "gram").agg(F.sum("seen").alias("seen")))
-    # As bytes, since the numbers one by one would take many times the memory of the trees.
-    trees = grams.groupBy("lang").applyInPandas(
-        build, "lang string, classes binary, child binary, bits binary, usual double").toArrow()
+    return grams.repartition(BUILD_TASKS, "lang").groupBy("lang").applyInPandas(
+        build, "lang string, classes binary, child binary, bits binary, usual double")
+
+
+def fit_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS,
+                       contexts: int | None = CONTEXTS) -> LanguageModel:
+    """Learn every language in column ``lang`` from about ``sample_docs`` whole documents each.
+
+    ``docs`` has ``doc_id, text, lang``.  Rows without text or language are left
+    out.  Without labelled rows the model knows no language.  ``contexts`` limits the size
+    of each language's tree; None keeps every context.
+    """
+    def tree_of(row: dict) -> ContextTree:
+        classes = np.frombuffer(row["classes"], np.int32)
+        child = np.frombuffer(zlib.decompress(row["child"]), np.int32)
+        bits = np.frombuffer(zlib.decompress(row["bits"]), np.float32)
+        width = int(classes.max()) + 1
+        return ContextTree(classes, child.reshape(-1, width), bits.reshape(-1, width), row["usual"])
+
+    trees = context_trees(docs, sample_docs, contexts).toArrow()
     return LanguageModel({row["lang"]: tree_of(row) for row in sorted(trees.to_pylist(), key=lambda row: row["lang"])})
 
 

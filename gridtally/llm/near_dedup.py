@@ -144,7 +144,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     def stored(name: str, frame: DataFrame) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
     sketches = stored("sketches", ids_as_numbers(ids_as_text(docs).mapInPandas(
         _sketch_documents, "doc_id string, digest binary, sketch array<bigint>, remainders array<array<bigint>>")))

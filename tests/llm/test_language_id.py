@@ -6,8 +6,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gridtally.llm.language_id import (CONTEXTS, ORDER, LanguageModel, build_tree, count_contexts, fit_language_model,
-                                       predict_language)
+from gridtally.llm.language_id import (CONTEXTS, ORDER, LanguageModel, build_tree, context_trees, count_contexts,
+                                       fit_language_model, predict_language)
 
 # Made-up languages: each has its own syllables.
 SYLLABLES = {"aa": ["ka", "to", "mi", "re"], "bb": ["sch", "ung", "ei", "tz"], "cc": ["ção", "lh", "ou", "é"]}
@@ -104,3 +104,11 @@ def test_fitting_takes_little_more_memory_than_the_model(make_docs):
     finally:
         tracemalloc.stop()
     assert most < 4 * (tree.child.nbytes + tree.bits.nbytes)
+
+
+def test_no_task_hands_the_whole_model_to_the_driver(make_docs, training):
+    docs = make_docs(training)
+    model = sum(tree.child.nbytes + tree.bits.nbytes for tree in fit_language_model(docs).trees.values())
+    returned = (context_trees(docs).groupBy(F.spark_partition_id())
+                .agg(F.sum(F.length("child") + F.length("bits")).alias("size")).toPandas())
+    assert len(returned) == len(SYLLABLES) and returned["size"].max() < model / 4
